@@ -69,16 +69,12 @@ def has_usable_time(raw: Column | str) -> Column:
 def file_minute_millis(file_path: Column | str) -> Column:
     """Epoch milliseconds of the minute encoded in an archive key ``YYYY/MM/DD/HH/mm.json``.
 
-    Null when the key does not follow that layout.
+    Null when the key does not follow that layout or names an impossible time.
     """
-    m = F.regexp_extract(_col(file_path), r"(?:^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/([0-9]{2})\.json$", 0)
-    parts = F.regexp_extract_all(m, F.lit("[0-9]+"), 0)
-    ts = F.try_make_timestamp_ntz(
+    m = F.regexp_extract(_col(file_path), r"(?:^|/)([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[0-9]{2})\.json$", 1)
+    parts = F.split(m, "/")
+    ts = F.try_make_timestamp(
         F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 2).cast("int"),
-        F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int"), F.lit(0),
-    ) if hasattr(F, "try_make_timestamp_ntz") else F.make_timestamp_ntz(
-        F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 2).cast("int"),
-        F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int"), F.lit(0),
+        F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int"), F.lit(0), F.lit("UTC"),
     )
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.when(m != "", F.timestampdiff("MILLISECOND", epoch, ts))
+    return F.when(m != "", F.unix_millis(ts))

@@ -135,7 +135,7 @@ def complete_posts(records: DataFrame) -> DataFrame:
     return records.filter(is_complete_post("record"))
 
 
-def post_doc_columns(day_format: str | None = None, day_col: str = "ttimes") -> list[Column]:
+def post_doc_columns(day_format: str | None = None, day_col: str = "ttimes", with_post_id: bool = True) -> list[Column]:
     """Document columns of a complete-post record."""
     ts = time_string("record")
     day = utc_day(ts)
@@ -144,13 +144,14 @@ def post_doc_columns(day_format: str | None = None, day_col: str = "ttimes") ->
             day = F.date_format(day, day_format)
         else:
             day = format_day_us(day)
-    return [
+    cols = [
         get_long("record", "user.id").alias("usr_id"),
         get_string("record", "text").alias("ttext"),
         day.alias(day_col),
         F.col("post_id"),
         millis_or_null(ts).alias("ts_ms"),
     ]
+    return cols if with_post_id else cols[:3] + cols[4:]
 
 
 def post_docs(records: DataFrame, day_format: str | None = None, day_col: str = "ttimes", keep: Sequence[str] = ("file_path", "line_no")) -> DataFrame:

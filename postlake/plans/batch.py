@@ -16,9 +16,12 @@ from postlake.functions import json as fjson
 from postlake.functions import text as ftext
 from postlake.functions import time as ftime
 from postlake.operators import aggregates as agg
+from postlake.operators import graph as graph_ops
+from postlake.operators import language as lang_ops
+from postlake.operators import neardup as neardup_ops
+from postlake.operators import quality, reports, search, sketches
 from postlake.operators import records as rec
-from postlake.operators import search
-from postlake.sources import tables
+from postlake.sources import archive, tables
 
 # Parameters the search jobs use by default.
 FLAGSHIP_TEXT = "With UND"
@@ -215,3 +218,157 @@ def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25-hit search answered through postings built from the collection in the same plan."""
     docs = _collection(spark, data_dir)
     return search.search_postings(spark, docs, search.build_postings(docs), DOC_SEARCH_TEXT, DOC_SEARCH_SINCE)
+
+
+# ---- reports ------------------------------------------------------------------------------
+
+
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 20160301
+HEAVY_HITTER_COUNTERS = 2000
+HOLD_OUT_MOD = 10
+
+
+def _deduped(spark: SparkSession, data_dir: str, extras: bool = True) -> DataFrame:
+    return reports.dedupe_post_versions(_records(spark, data_dir), extras=extras)
+
+
+def daily_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_feed_activity(_records(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_arrival_report(_records(spark, data_dir))
+
+
+def top_terms_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_terms_per_day(_deduped(spark, data_dir, extras=False))
+
+
+def hashtag_counts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hashtag_counts_per_day(_deduped(spark, data_dir))
+
+
+def geo_posts_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.geo_posts_per_place(_deduped(spark, data_dir))
+
+
+def mutual_retweeters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.mutual_retweeters(_edges(spark, data_dir))
+
+
+def top_reposted_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_reposted_authors(_edges(spark, data_dir, with_day=True))
+
+
+def listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.listing_audit(tables.read_table(spark, data_dir, tables.LISTING), tables.archive_lines(spark, data_dir))
+
+
+def first_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.first_files(tables.read_table(spark, data_dir, tables.LISTING), 9)
+
+
+def kv_hash_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    sums = agg.retweeter_id_sum(_edges(spark, data_dir)).filter(F.col("author_id").isNotNull() & F.col("id_sum").isNotNull())
+    computed = sums.select(F.col("author_id").cast("string").alias("field"), F.col("id_sum").cast("string").alias("computed"))
+    stored = tables.read_table(spark, data_dir, tables.KV).filter(F.col("namespace") == "retweet_sums").select(
+        "field", F.col("value").alias("stored")
+    )
+    return quality.kv_hash_drift(computed, stored)
+
+
+def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive.profile_schema(spark, _records(spark, data_dir))
+
+
+def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's records as a nested table with a schema inferred over all of them."""
+    return archive.records_as_table(_records(spark, data_dir))
+
+
+# ---- sketches and samples --------------------------------------------------------------------
+
+
+def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_per_group(_docs(spark, data_dir), "ttimes", "usr_id", "users")
+
+
+def approx_repost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    per_author = (
+        _edges(spark, data_dir, with_day=True)
+        .filter(F.col("author_id").isNotNull())
+        .groupBy("day", "author_id")
+        .agg(F.count(F.lit(1)).alias("reposts"))
+    )
+    q = sketches.approx_quantiles_per_group(per_author, "day", "reposts")
+    return q.select("day", F.col("_n").alias("authors"), "p50", "p90", "p99", F.col("_max").alias("max_reposts"))
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+    """Terms occurring in more than 1/1000 of all token occurrences, found with Misra-Gries summaries.
+
+    With ``k`` = 2000 counters the estimate is at most N/2001 below the exact
+    count, so keeping estimates above N/2000 returns every term above N/1000
+    and none at or below N/2000.
+    """
+    tokens = _docs(spark, data_dir).select(F.explode(ftext.tokenize("ttext")).alias("term"))
+    cand, n = sketches.heavy_hitters(tokens, "term", k)
+    return cand.filter(F.col("est") * 2000 > n).select(F.col("item").alias("term"), F.col("est").cast("bigint").alias("est"))
+
+
+def sample_docs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sample_rows(_collection(spark, data_dir).select(*rec.DOC_COLUMNS), SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+# ---- graphs ----------------------------------------------------------------------------------
+
+
+def retweet_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.retweet_components(_edges(spark, data_dir).checkpoint(eager=True))
+
+
+def retweet_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.pagerank(_edges(spark, data_dir).checkpoint(eager=True))
+
+
+def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = _deduped(spark, data_dir).select("post_id", "reply_to").checkpoint(eager=True)
+    return graph_ops.thread_roots(posts)
+
+
+# ---- models ------------------------------------------------------------------------------------
+
+
+def doc_language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes language labels for the stored documents, trained on the archive's tags.
+
+    Posts whose id is divisible by 10 are held out; the held-out accuracy is
+    logged.
+    """
+    import logging
+
+    posts = _deduped(spark, data_dir).filter(
+        ~F.col("is_repost") & F.col("ttext").isNotNull() & F.col("lang").isNotNull() & (F.col("lang") != "und")
+    ).select("post_id", F.col("ttext").alias("text"), F.col("lang").alias("label")).checkpoint(eager=True)
+    held = F.col("post_id") % HOLD_OUT_MOD == 0
+    grams, langs = lang_ops.train(posts.filter(~held))
+    grams = grams.checkpoint(eager=True)
+    test = posts.filter(held)
+    acc = lang_ops.accuracy(lang_ops.predict(test, grams, langs), test.select("post_id", "label"))
+    logging.getLogger(__name__).info("language model held-out accuracy %.4f", acc)
+    docs = _collection(spark, data_dir).filter(F.col("ttext").isNotNull() & F.col("post_id").isNotNull())
+    docs = docs.select(F.monotonically_increasing_id().alias("_row"), "post_id", F.col("ttext").alias("text")).checkpoint(eager=True)
+    pred = lang_ops.predict(docs, grams, langs, id_col="_row")
+    return docs.join(pred, "_row").select("post_id", "lang")
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-copy groups over the stored documents and the archive's documents together."""
+    stored = _collection(spark, data_dir).select(F.lit("doc_index").alias("source"), "post_id", "usr_id", "ttext", "ttimes")
+    fresh = _docs(spark, data_dir).select(F.lit("feed_lines").alias("source"), "post_id", "usr_id", "ttext", "ttimes")
+    docs = stored.unionByName(fresh).filter(F.col("ttext").isNotNull()).withColumn(
+        "doc_id", F.monotonically_increasing_id()
+    ).checkpoint(eager=True)
+    groups = neardup_ops.near_duplicate_groups(docs)
+    return docs.join(groups, "doc_id").select("group_id", "group_size", "doc_id", "source", "post_id", "usr_id", "ttimes", "ttext")
