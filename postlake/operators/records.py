@@ -314,3 +314,10 @@ def bad_line_reason(rec: Column | str = "record") -> Column:
 def tokens_of(col: str = "ttext") -> Column:
     """Search tokens of a text column."""
     return tokenize(col)
+
+
+def deleted_post_ids(records: DataFrame) -> DataFrame:
+    """Post ids named by delete notices (``delete.status.id``), whatever their time or file."""
+    return records.filter(F.col("is_delete")).select(get_long("record", "delete.status.id").alias("post_id")).filter(
+        F.col("post_id").isNotNull()
+    )

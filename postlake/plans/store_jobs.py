@@ -189,3 +189,42 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, log_path: str, table: s
     else:
         collection.ensure_doc_table(spark, table, location)
     return docs
+
+
+def latest_docs_per_post(lines: DataFrame) -> DataFrame:
+    """Documents of the lines reduced to one per non-null post id (the line last in file order).
+
+    Documents with a null post id are kept unchanged. The reduction is a
+    ``max_by`` aggregate, combined map-side, so a post delivered many times
+    ships one candidate per task.
+    """
+    docs = rec.post_docs(rec.parse_posts(lines))
+    keyed_docs = docs.filter(F.col("post_id").isNotNull()).groupBy("post_id").agg(
+        F.max_by(F.struct(*[c for c in rec.DOC_COLUMNS if c != "post_id"]), F.struct("file_path", "line_no")).alias("d")
+    ).select("d.usr_id", "d.ttext", "d.ttimes", "post_id", "d.ts_ms")
+    return keyed_docs.unionByName(docs.filter(F.col("post_id").isNull()).select(*rec.DOC_COLUMNS))
+
+
+def merge_into(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Merge the archive's documents into a collection by post id; reruns never duplicate a post.
+
+    The merged collection is written as a complete new version, and the table
+    is switched to it only after the write succeeded.
+    """
+    return collection.merge_docs_by_post(spark, table, latest_docs_per_post(lines), session.work_path(spark, "docs-version"))
+
+
+def purge_deleted(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Drop every post a delete notice names from a collection, rewriting only affected days."""
+    deleted = rec.deleted_post_ids(rec.parse_posts(lines))
+    collection.purge_posts(spark, table, deleted, session.work_path(spark, "purge-staging"))
+    return collection.scan_docs(spark, table)
+
+
+def append_and_refresh_postings(spark: SparkSession, lines: DataFrame, table: str, postings_path: str) -> DataFrame:
+    """Append the lines' documents to a collection and rebuild the postings of the touched days only."""
+    batch = month_docs(lines).checkpoint(eager=True)
+    collection.append_docs(batch, table)
+    days = [r["ttimes"] for r in batch.select("ttimes").distinct().collect()]
+    stores.refresh_postings_days(spark, collection.scan_docs(spark, table), days, postings_path)
+    return spark.read.parquet(postings_path).select("term", "ttimes", "text_hash")

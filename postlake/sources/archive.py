@@ -118,6 +118,8 @@ def records_as_table(records: DataFrame, col: str = "record") -> DataFrame:
     schema text reaches the driver.
     """
     ddl = infer_record_type(records, col)
+    # keys only ever seen as null, and empty objects, are kept as strings
+    ddl = re.sub(r"\bVOID\b", "STRING", ddl).replace("STRUCT<>", "STRING")
     return records.filter(F.col(col).isNotNull()).select(F.try_variant_get(col, "$", ddl).alias("r")).select("r.*")
 
 
