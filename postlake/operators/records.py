@@ -321,3 +321,30 @@ def deleted_post_ids(records: DataFrame) -> DataFrame:
     return records.filter(F.col("is_delete")).select(get_long("record", "delete.status.id").alias("post_id")).filter(
         F.col("post_id").isNotNull()
     )
+
+
+def scan_posts_typed(records: DataFrame) -> DataFrame:
+    """Records projected to the declared post schema, with presence kept apart from null.
+
+    Scalars of another JSON type than their column (or integers beyond 64
+    bits) are null, never an error. ``has_user_id``, ``has_time`` and
+    ``has_text`` tell whether the key exists, even with a null value.
+    """
+    return records.filter(F.col("record").isNotNull()).select(
+        "file_path",
+        "line_no",
+        F.col("post_id").alias("id"),
+        get_string("record", "created_at").alias("created_at"),
+        get_long("record", "user.id").alias("user_id"),
+        get_string("record", "timestamp_ms").alias("timestamp_ms"),
+        get_string("record", "text").alias("text"),
+        get_long("record", "retweeted_status.user.id").alias("author_id"),
+        get_as("record", "geo", _GEO_TYPE).alias("geo"),
+        get_as("record", "coordinates", _GEO_TYPE).alias("coordinates"),
+        get_as("record", "place.bounding_box.coordinates", "array<array<array<double>>>").alias("bbox"),
+        get_long("record", "delete.status.id").alias("deleted_id"),
+        get_long("record", "delete.status.user_id").alias("deleted_user_id"),
+        present("record", "user.id").alias("has_user_id"),
+        present("record", "timestamp_ms").alias("has_time"),
+        present("record", "text").alias("has_text"),
+    )

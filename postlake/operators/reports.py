@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.record import get_as, get_long, get_string, present
 from postlake.functions.text import distinct_tokens
-from postlake.functions.time import file_minute_millis, millis_or_null, utc_day
+from postlake.functions.time import day_of_seconds, file_minute_millis, millis_or_null, utc_day
 from postlake.operators.records import (
     is_complete_post,
     post_doc_columns,
@@ -114,7 +114,7 @@ def arrival_lag(records: DataFrame) -> DataFrame:
     )
     base = base.filter(F.col("ts_ms").isNotNull())
     return base.withColumn("lag_ms", F.col("file_minute") + MINUTE_MS - F.col("ts_ms")).withColumn(
-        "arrival_day", F.to_date(F.timestamp_millis("file_minute").cast("timestamp_ntz"))
+        "arrival_day", day_of_seconds(F.floor(F.col("file_minute") / 1000))
     )
 
 

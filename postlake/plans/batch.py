@@ -96,6 +96,10 @@ def project_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.project_post_fields(_records(spark, data_dir))
 
 
+def scan_posts_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rec.scan_posts_typed(_records(spark, data_dir))
+
+
 def preview_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.preview_ids(_records(spark, data_dir))
 
