@@ -37,11 +37,14 @@ def shingles(tokens_col: str = "tokens", k: int = SHINGLE):
     return F.when(n > 0, F.array_distinct(windows))
 
 
+def _salted_hash(i: int):
+    # a one-argument lambda: Spark reads a second parameter as the element index
+    return lambda s: F.xxhash64(F.lit(i), s)
+
+
 def minhash_signature(shingle_col: str = "sh"):
     """``NUM_HASHES`` MinHash values of a shingle set, as an array of BIGINT."""
-    return F.array(
-        *[F.array_min(F.transform(F.col(shingle_col), lambda s, i=i: F.xxhash64(F.lit(i), s))) for i in range(NUM_HASHES)]
-    )
+    return F.array(*[F.array_min(F.transform(F.col(shingle_col), _salted_hash(i))) for i in range(NUM_HASHES)])
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "ttext") -> DataFrame:

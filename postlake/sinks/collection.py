@@ -113,13 +113,26 @@ def purge_posts(spark: SparkSession, name: str, deleted_ids: DataFrame, staging_
     return days
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_q(name)}").collect()
+    for r in rows:
+        if r["col_name"] == "Location":
+            return r["data_type"]
+    raise ValueError(f"table {name} has no location")
+
+
 def _overwrite_days(spark: SparkSession, name: str, rows: DataFrame, days: Sequence) -> None:
-    """Replace the given day partitions of a table with ``rows`` (which hold only those days).
+    """Replace the given day folders of a table with ``rows`` (which hold only those days).
 
-    A day that ends up with no rows is dropped from the table.
+    Written to the table's location with dynamic partition overwrite, so day
+    folders without rows in ``rows`` are left alone; a day that ends up with
+    no rows is dropped from the table.
     """
-    table_cols = [f.name for f in spark.table(name).schema.fields]
-    rows.select(*table_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+    loc = table_location(spark, name)
+    rows.select(*DOC_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "ttimes"
+    ).parquet(loc)
     present = {r["ttimes"] for r in rows.select("ttimes").distinct().collect()}
     for d in days:
         if d not in present:
