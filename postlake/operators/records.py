@@ -161,9 +161,27 @@ def post_docs(records: DataFrame, day_format: str | None = None, day_col: str =
     UTC day of the time's first ten digits, ``post_id`` = top-level id and
     ``ts_ms`` = the whole time string as a number when it is all digits.
     ``day_format='MM/dd/yyyy'`` gives the older string form of the day.
+
+    The few record fields needed are extracted once per line behind a
+    generator, so the completeness test and the projection share them.
     """
     keep = [c for c in keep if c in records.columns]
-    return complete_posts(records).select(*keep, *post_doc_columns(day_format, day_col))
+    fields = _once(
+        records.filter(F.col("record").isNotNull()),
+        keep + ["post_id"],
+        usr_id=get_long("record", "user.id"),
+        _has_user=present("record", "user.id"),
+        ttext=get_string("record", "text"),
+        _has_text=present("record", "text"),
+        _ts=time_string("record"),
+    )
+    complete = fields.filter(F.col("_has_user") & F.col("_has_text") & has_usable_time("_ts"))
+    day = utc_day("_ts")
+    if day_format == "MM/dd/yyyy":
+        day = format_day_us(day)
+    elif day_format is not None:
+        day = F.date_format(day, day_format)
+    return complete.select(*keep, "usr_id", "ttext", day.alias(day_col), "post_id", millis_or_null("_ts").alias("ts_ms"))
 
 
 def documents(lines: DataFrame, keep: Sequence[str] = ("file_path", "line_no")) -> DataFrame:

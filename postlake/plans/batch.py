@@ -23,6 +23,40 @@ from postlake.operators import quality, reports, search, sketches
 from postlake.operators import records as rec
 from postlake.sources import archive, tables
 
+# DuckDB statements of what some jobs return, over the tables registered as
+# views under their own names; the tests compare the jobs with them.
+SINCE_DATE_SQL = """
+SELECT usr_id, ttext, ttimes, post_id, ts_ms FROM doc_index WHERE ttimes >= DATE '2016-02-15'
+"""
+LIMIT_HITS_SQL = """
+SELECT usr_id, ttext, ttimes, post_id, ts_ms FROM doc_index
+ORDER BY ttimes ASC NULLS LAST, post_id ASC NULLS LAST, usr_id ASC NULLS LAST, ttext ASC NULLS LAST, ts_ms ASC NULLS LAST
+LIMIT 25
+"""
+SELECT_FIELDS_SQL = """
+SELECT usr_id, ttext, ttimes FROM doc_index
+"""
+SPLIT_WORDS_SQL = """
+SELECT usr_id, ttext, string_split(ttext, ' ') AS pieces FROM doc_index
+"""
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count FROM (SELECT unnest(string_split(value, ' ')) AS word FROM feed_lines) GROUP BY word
+"""
+FIRST_FILES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY path) AS INTEGER) AS file_no, path, size
+FROM bucket_listing ORDER BY path LIMIT 9
+"""
+LISTING_AUDIT_SQL = """
+WITH per_file AS (
+  SELECT file_path, count(*) AS lines, sum(strlen(value) + 1) AS line_bytes FROM feed_lines GROUP BY file_path
+)
+SELECT l.path, l.size, coalesce(p.lines, 0) AS lines, coalesce(p.line_bytes, 0) AS line_bytes,
+       CASE WHEN NOT suffix(l.path, '.json') THEN 'partial'
+            WHEN l.size = 0 THEN 'empty'
+            WHEN l.size <> coalesce(p.line_bytes, 0) THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM bucket_listing l LEFT JOIN per_file p ON p.file_path = l.path
+"""
 # Parameters the search jobs use by default.
 FLAGSHIP_TEXT = "With UND"
 FLAGSHIP_SINCE = dt.date(2016, 3, 15)
@@ -188,7 +222,8 @@ def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.limit_hits(_collection(spark, data_dir).select(*rec.DOC_COLUMNS), search.HIT_ORDER, 25)
+    """The first 25 documents in hit order; the time breaks exact ties so reruns agree."""
+    return search.limit_hits(_collection(spark, data_dir).select(*rec.DOC_COLUMNS), search.HIT_ORDER + ("ts_ms",), 25)
 
 
 def search_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,15 +57,18 @@ def ingest_into(spark: SparkSession, docs: DataFrame, name: str, location: str)
 def ingest_month_docs(spark: SparkSession, data_dir: str, glob: str = MONTH_GLOB) -> DataFrame:
     """Archive lines of the files matching ``glob`` into a new day-partitioned collection."""
     lines = tables.archive_lines(spark, data_dir, glob)
-    ingest_into(spark, month_docs(lines), _table_name("docs"), session.work_path(spark, "docs"))
-    return month_docs(lines)
+    name = _table_name("docs")
+    ingest_into(spark, month_docs(lines), name, session.work_path(spark, "docs"))
+    # the collection is new, so its rows are exactly the rows appended
+    return collection.scan_docs(spark, name)
 
 
 def ingest_first_docs_per_user_day(spark: SparkSession, data_dir: str, glob: str | None = None) -> DataFrame:
     """The first post of each user and day among the files of ``glob`` (default all), appended."""
     lines = tables.archive_lines(spark, data_dir, glob)
-    ingest_into(spark, first_docs_per_user_day(lines), _table_name("firsts"), session.work_path(spark, "firsts"))
-    return first_docs_per_user_day(lines)
+    name = _table_name("firsts")
+    ingest_into(spark, first_docs_per_user_day(lines), name, session.work_path(spark, "firsts"))
+    return collection.scan_docs(spark, name)
 
 
 def ingest_first_nine_files(spark: SparkSession, data_dir: str, n: int = FIRST_FILES) -> DataFrame:

@@ -41,4 +41,17 @@ def archive_lines(spark: SparkSession, data_dir: str, glob: str | None = None) -
         from postlake.sources.archive import glob_to_regex
 
         lines = lines.filter(lines["file_path"].rlike(glob_to_regex(glob)))
-    return lines
+    return spread_small_scan(lines)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all slots.
+
+    JSON parsing dominates every archive job, and a table stored as a single
+    Parquet row group would otherwise be parsed by one task. A large table
+    already scans as many splits, and is returned unchanged (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
