@@ -29,8 +29,9 @@ def validate_archive_files(records_with_value: DataFrame) -> DataFrame:
     """Per archive file: lines, corrupt, incomplete, posts, deletes, repeated and late lines.
 
     ``repeated`` counts lines whose exact text occurs earlier in the same file;
-    it is computed from a per-(file, line digest) count, so only a 32-byte
-    SHA-256 digest of each line is shuffled, not the line. ``late`` counts
+    it is computed from a per-(file, line digest) count, so only a 16-byte MD5
+    digest of each line is shuffled, not the line (equal digests are taken as
+    equal lines). ``late`` counts
     complete posts whose time is over two minutes before the end of the file's
     minute.
     """
@@ -40,7 +41,7 @@ def validate_archive_files(records_with_value: DataFrame) -> DataFrame:
     lag = file_minute_millis("file_path") + MINUTE_MS - ts_ms
     per_line = records_with_value.select(
         "file_path",
-        F.sha2(F.col("value"), 256).alias("digest"),
+        F.unhex(F.md5(F.col("value"))).alias("digest"),
         r.isNull().cast("int").alias("corrupt"),
         complete.cast("int").alias("posts"),
         (r.isNotNull() & ~complete & F.col("is_delete")).cast("int").alias("deletes"),

@@ -130,12 +130,17 @@ def late_arrival_report(records: DataFrame) -> DataFrame:
 
 
 def top_terms_per_day(deduped: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` terms found in the most distinct posts per day; ties by term (code-point order)."""
+    """The ``k`` terms found in the most distinct posts per day; ties by term (code-point order).
+
+    ``deduped`` holds one row per post id and each text contributes its
+    distinct tokens once, so a plain count is the number of distinct posts and
+    the aggregation combines map-side without a distinct step.
+    """
     per = (
         deduped.filter(F.col("ttext").isNotNull())
-        .select("ttimes", "post_id", F.explode(distinct_tokens("ttext")).alias("term"))
+        .select("ttimes", F.explode(distinct_tokens("ttext")).alias("term"))
         .groupBy("ttimes", "term")
-        .agg(F.count_distinct("post_id").alias("posts"))
+        .agg(F.count(F.lit(1)).alias("posts"))
     )
     w = Window.partitionBy("ttimes").orderBy(F.desc("posts"), F.asc("term"))
     return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
