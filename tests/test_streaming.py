@@ -107,9 +107,38 @@ def test_first_text_and_kv_and_alerts(spark, small_dir, landing, tmp_path):
     assert jobs.read_alerts(spark, a).count() == m.select("request_id", "post_id").distinct().count()
 
 
-def test_windowed_activity_counts(spark, small_dir, landing, tmp_path):
-    out, ck = str(tmp_path / "w"), str(tmp_path / "wck")
+def test_windowed_activity_within_lateness_bound(spark, small_dir, landing, tmp_path):
+    import collections
+    import datetime as dt
+
+    import brute
+
+    out, ck = str(tmp_path / "w2"), str(tmp_path / "w2ck")
     run_twice(spark, landing, lambda s: jobs.windowed_activity(s, out, ck))
-    got = {r["window_start"]: (r["posts"], r["users"]) for r in jobs.read_windowed(spark, out).collect()}
-    assert got
-    assert all(p >= u for p, u in got.values())
+    got = {r["window_start"].replace(tzinfo=None): (r["posts"], r["users"]) for r in jobs.read_windowed(spark, out).collect()}
+    # exact counts, and per window the posts that arrived over an hour behind the largest time seen before them
+    posts = collections.Counter()
+    users = collections.defaultdict(set)
+    late = collections.Counter()
+    max_seen = None
+    lines = sorted(brute.read_lines(small_dir), key=lambda r: (r["file_path"], r["line_no"]))
+    for row in lines:
+        r = brute.parse(row["value"])
+        if not brute.is_complete(r):
+            continue
+        secs = int(r["timestamp_ms"][:10])
+        w = secs - secs % 600
+        posts[w] += 1
+        uid = brute.as_long(brute.get(r, "user.id"))
+        if uid is not None:
+            users[w].add(uid)
+        if max_seen is not None and secs < max_seen - 3600:
+            late[w] += 1
+        max_seen = secs if max_seen is None else max(max_seen, secs)
+    for w, n in posts.items():
+        start = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=w)
+        if late[w] == 0:
+            assert got[start] == (n, len(users[w]))
+        elif start in got:
+            p, u = got[start]
+            assert 0 <= n - p <= late[w] and 0 <= len(users[w]) - u <= late[w]
