@@ -36,17 +36,6 @@ def present(rec: Column | str, path: str) -> Column:
     return F.coalesce(node(rec, path).isNotNull(), F.lit(False))
 
 
-def present_non_null(rec: Column | str, path: str) -> Column:
-    """True when the key exists and its value is not JSON null."""
-    n = node(rec, path)
-    return F.coalesce(n.isNotNull() & ~F.is_variant_null(n), F.lit(False))
-
-
-def json_type(rec: Column | str, path: str) -> Column:
-    """Spark's name for the type of the value at ``path`` (``BIGINT``, ``STRING``, ``VOID``...)."""
-    return F.schema_of_variant(node(rec, path))
-
-
 def get_long(rec: Column | str, path: str) -> Column:
     """The value as BIGINT when it is a JSON integer that fits in 64 bits, else null."""
     n = node(rec, path)
@@ -68,9 +57,3 @@ def get_bool(rec: Column | str, path: str) -> Column:
 def get_as(rec: Column | str, path: str, spark_type: str) -> Column:
     """The value cast to a Spark type, null when absent, null or not castable."""
     return F.try_variant_get(_col(rec), _json_path(path), spark_type)
-
-
-def get_text(rec: Column | str, path: str) -> Column:
-    """Any scalar value as its JSON text with strings unquoted; null for JSON null."""
-    n = node(rec, path)
-    return F.when(~F.is_variant_null(n), F.try_variant_get(n, "$", "string"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_GRAM = 3
+MAX_LABELS = 1000
 
 
 def char_grams(text_col: str = "text", max_n: int = MAX_GRAM):
@@ -63,7 +64,9 @@ def predict(docs: DataFrame, grams: DataFrame, langs: DataFrame, id_col: str = "
     n_grams = per_doc.groupBy("_id").agg(F.sum("k").alias("n"))
     seen = per_doc.join(grams, "gram").groupBy("_id", "label").agg(F.sum(F.col("k") * F.col("delta")).alias("s"))
     # the language list is as small as the label set; it is inlined as a constant
-    lang_list = [(r["label"], r["base"], r["unseen"]) for r in langs.collect()]
+    lang_list = [(r["label"], r["base"], r["unseen"]) for r in langs.limit(MAX_LABELS + 1).collect()]
+    if len(lang_list) > MAX_LABELS:
+        raise ValueError(f"more than {MAX_LABELS} labels; this model expects a language tag set")
     base_cols = F.array(*[F.struct(F.lit(l).alias("label"), F.lit(b).alias("base"), F.lit(u).alias("unseen")) for l, b, u in lang_list])
     base = n_grams.select("_id", "n", F.explode(base_cols).alias("L")).select(
         "_id", F.col("L.label").alias("label"), (F.col("L.base") + F.col("n") * F.col("L.unseen")).alias("b")

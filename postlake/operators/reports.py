@@ -17,8 +17,6 @@ from postlake.functions.time import day_of_seconds, file_minute_millis, millis_o
 from postlake.operators.records import (
     is_complete_post,
     post_doc_columns,
-    raw_time,
-    retweet_edges,
     time_string,
 )
 
@@ -86,16 +84,24 @@ def event_days(records: DataFrame) -> DataFrame:
 
 
 def daily_feed_activity(records: DataFrame) -> DataFrame:
-    """Per UTC day: post lines, repost lines, delete notices, distinct authors and posts."""
+    """Per UTC day: post lines, repost lines, delete notices, distinct authors and posts.
+
+    Each record yields a post event on its post day and/or a delete event on
+    its notice's day, from one pass over the parsed lines.
+    """
     ev = event_days(records)
-    posts = ev.filter("is_post").select(
-        F.col("post_day").alias("day"), F.lit(1).alias("p"), F.col("is_repost").cast("int").alias("r"), F.lit(0).alias("d"), "usr_id", "post_id"
-    )
-    deletes = ev.filter("is_delete").select(
-        F.col("delete_day").alias("day"), F.lit(0).alias("p"), F.lit(0).alias("r"), F.lit(1).alias("d"),
-        F.lit(None).cast("bigint").alias("usr_id"), F.lit(None).cast("bigint").alias("post_id"),
-    )
-    both = posts.unionByName(deletes).filter(F.col("day").isNotNull())
+    nul = F.lit(None).cast("bigint")
+    events = F.array(
+        F.when(F.col("is_post"), F.struct(
+            F.col("post_day").alias("day"), F.lit(1).alias("p"), F.col("is_repost").cast("int").alias("r"),
+            F.lit(0).alias("d"), F.col("usr_id").alias("usr_id"), F.col("post_id").alias("post_id"),
+        )),
+        F.when(F.col("is_delete"), F.struct(
+            F.col("delete_day").alias("day"), F.lit(0).alias("p"), F.lit(0).alias("r"),
+            F.lit(1).alias("d"), nul.alias("usr_id"), nul.alias("post_id"),
+        )),
+    )
+    both = ev.select(F.inline(F.filter(events, lambda e: e.isNotNull()))).filter(F.col("day").isNotNull())
     return both.groupBy("day").agg(
         F.sum("p").cast("bigint").alias("posts"),
         F.sum("r").cast("bigint").alias("reposts"),
@@ -199,11 +205,3 @@ def top_reposted_authors(edges_with_day: DataFrame, k: int = 20) -> DataFrame:
     return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "day", F.col("rank").cast("int").alias("rank"), "author_id", "reposts", "reposters"
     )
-
-
-def repost_edges_by_day(records: DataFrame) -> DataFrame:
-    return retweet_edges(records, with_day=True)
-
-
-def raw_times(records: DataFrame) -> DataFrame:
-    return records.select("file_path", "line_no", raw_time("record").alias("raw"))

@@ -61,7 +61,7 @@ def _misra_gries(k: int, col: str):
     return summarize
 
 
-def heavy_hitters(items: DataFrame, col: str, k: int) -> DataFrame:
+def heavy_hitters(items: DataFrame, col: str, k: int) -> tuple[DataFrame, int]:
     """Mergeable Misra-Gries summaries of a string column.
 
     Returns ``(candidates, n)``: one row per candidate item with its summed

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings a job session should carry: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast conversion from measured sizes).
@@ -18,11 +18,27 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # shuffle partitions of about 128 MB after coalescing; splits of the same size on read
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 
 
+def configure(builder, shuffle_partitions: int | None = None, **extra: str):
+    """Apply the recommended settings to a ``SparkSession.builder``.
+
+    ``shuffle_partitions`` is the starting number of shuffle partitions before
+    adaptive coalescing; size it to the largest shuffle (about input bytes of
+    the largest stage / 128 MB), since coalescing can only merge partitions.
+    """
+    for k, v in {**RECOMMENDED_CONF, **extra}.items():
+        builder = builder.config(k, v)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when none is configured."""
     d = spark.sparkContext.getCheckpointDir()
@@ -38,12 +54,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/postlake-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the path's own Hadoop file system."""
     jvm = spark.sparkContext._jvm

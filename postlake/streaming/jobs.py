@@ -32,7 +32,6 @@ from postlake.operators.quality import quarantine_bad_lines
 from postlake.sinks import keyed, stores
 
 LINES_SCHEMA = "file_path string, line_no bigint, value string"
-DOC_SCHEMA = "usr_id bigint, ttext string, ttimes date, post_id bigint, ts_ms bigint"
 KV_BUCKETS = 64
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +134,23 @@ def test_since_date_prunes_partitions(spark, small_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(ttimes" in plan
     exp = sum(1 for d in brute.read_table(small_dir, "doc_index") if d["ttimes"] >= dt.date(2016, 2, 15))
     assert df.count() == exp
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_tokens_json_and_preview_on_tables(spark, data_root, folder):
+    import json
+    import os
+
+    from postlake.plans import batch
+
+    d = os.path.join(data_root, folder)
+    docs = brute.read_table(d, "doc_index")
+    got = sorted((r["ttext"], tuple(r["tokens"]) if r["tokens"] is not None else None) for r in batch.tokenize(spark, d).collect()
+                 if r["ttext"] is not None)
+    exp = sorted((x["ttext"], tuple(brute.tokens(x["ttext"]))) for x in docs if x["ttext"] is not None)
+    assert got == exp
+    back = sorted((tuple(json.loads(r["json"])[k] for k in ("usr_id", "ttext", "ttimes", "post_id", "ts_ms")) for r in batch.docs_to_json(spark, d).collect()), key=repr)
+    assert back == sorted(((x["usr_id"], x["ttext"], x["ttimes"].isoformat(), x["post_id"], x["ts_ms"]) for x in docs), key=repr)
+    ids = [r["id"] for r in batch.preview_ids(spark, d).collect()]
+    all_ids = [brute.as_long(brute.get(r, "id")) if r is not None else None for _, _, r, _ in brute.records(d)]
+    assert ids == sorted(all_ids, key=lambda v: (v is None, v or 0))[:20]

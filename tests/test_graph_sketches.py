@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import collections
-import datetime as dt
 import os
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 import brute

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import collections
 import os
-from decimal import Decimal
 
 import pytest
 
 import brute
-from postlake.functions import time as ftime
 from postlake.operators import aggregates as agg
 from postlake.operators import records as rec
 from postlake.operators import reports

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import collections
 import json
-import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from postlake.operators import records as rec
