@@ -18,11 +18,15 @@ from postlake.operators.search import match_text, since_date
 
 
 def nulls_last_key(*cols: str) -> Column:
-    """A struct that sorts like ``cols`` ascending with nulls last in each column."""
+    """A struct that sorts like ``cols`` ascending with nulls last in each column.
+
+    Each column ``c`` appears as a null flag ``n_c`` followed by the value
+    itself under its own name, so the struct both orders and carries the values.
+    """
     fields = []
-    for i, c in enumerate(cols):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
+    for c in cols:
+        fields.append(F.col(c).isNull().alias(f"n_{c}"))
+        fields.append(F.col(c).alias(c))
     return F.struct(*fields)
 
 
@@ -33,21 +37,20 @@ def texts_per_user_day(docs: DataFrame) -> DataFrame:
     """All texts of each (user, UTC day) in (ts_ms, post_id, ttext) order, nulls last.
 
     Null texts and repeated lines stay in the list; a null user id is its own
-    group. Texts are collected inside structs because a bare null would be
-    skipped by ``collect_list``.
+    group. Texts are collected inside their ordering structs, because a bare
+    null would be skipped by ``collect_list``.
     """
-    key = nulls_last_key(*DOC_ORDER)
-    agg = docs.groupBy("usr_id", "ttimes").agg(F.collect_list(F.struct(key.alias("k"), F.col("ttext").alias("t"))).alias("_l"))
-    return agg.select("usr_id", "ttimes", F.transform(F.array_sort("_l"), lambda x: x["t"]).alias("texts"))
+    agg = docs.groupBy("usr_id", "ttimes").agg(F.collect_list(nulls_last_key(*DOC_ORDER)).alias("_l"))
+    return agg.select("usr_id", "ttimes", F.transform(F.array_sort("_l"), lambda x: x["ttext"]).alias("texts"))
 
 
 def first_text_per_user_day(docs: DataFrame) -> DataFrame:
     """The first document of each (user, UTC day): smallest (ts_ms, post_id, ttext), nulls last.
 
-    A single ``min`` over a struct, so no list is built and the reduction is
-    combined map-side.
+    A single ``min`` over the ordering struct, so no list is built and the
+    reduction is combined map-side.
     """
-    first = F.min(F.struct(nulls_last_key(*DOC_ORDER).alias("k"), F.col("ttext"), F.col("post_id"), F.col("ts_ms")))
+    first = F.min(nulls_last_key(*DOC_ORDER))
     return docs.groupBy("usr_id", "ttimes").agg(first.alias("_f")).select(
         "usr_id", "ttimes", F.col("_f.ttext").alias("ttext"), F.col("_f.post_id").alias("post_id"), F.col("_f.ts_ms").alias("ts_ms")
     )
@@ -63,11 +66,21 @@ def retweeter_id_sum(edges: DataFrame) -> DataFrame:
 
 
 def retweeters_per_author(edges: DataFrame, distinct: bool = False) -> DataFrame:
-    """Per author, the reposters' ids ascending (repeats kept unless ``distinct``) and their count."""
-    coll = F.collect_set if distinct else F.collect_list
+    """Per author, the reposters' ids ascending (repeats kept unless ``distinct``) and their count.
+
+    Edges are first counted per (author, reposter), so a reposter who reposts
+    the same author thousands of times ships one row per task, not one per
+    edge; the list is then rebuilt with each id repeated its count.
+    """
+    pairs = edges.groupBy("author_id", "retweeter_id").agg(F.count(F.lit(1)).alias("k"))
+    rid = F.col("retweeter_id")
+    if distinct:
+        piece = F.when(rid.isNotNull(), F.array(rid))
+    else:
+        piece = F.when(rid.isNotNull(), F.array_repeat(rid, F.col("k").cast("int")))
     return (
-        edges.groupBy("author_id")
-        .agg(F.array_sort(coll("retweeter_id")).alias("retweeters"))
+        pairs.groupBy("author_id")
+        .agg(F.array_sort(F.flatten(F.collect_list(piece))).alias("retweeters"))
         .select("author_id", "retweeters", F.size("retweeters").alias("n"))
     )
 

@@ -203,3 +203,13 @@ def test_listing_audit(spark, folder):
         n, b = lines.get(row["path"], [0, 0])
         status = "partial" if not row["path"].endswith(".json") else "empty" if row["size"] == 0 else "mismatch" if row["size"] != b else "ok"
         assert got[row["path"]] == (n, b, status)
+
+
+def test_retweeter_lists_with_and_without_repeats(spark):
+    edges = spark.createDataFrame(
+        [(1, 5), (1, 3), (1, 5), (1, None), (2, None), (None, 7), (None, 7)], "author_id bigint, retweeter_id bigint"
+    )
+    rep = {r["author_id"]: (list(r["retweeters"]), r["n"]) for r in agg.retweeters_per_author(edges).collect()}
+    dis = {r["author_id"]: (list(r["retweeters"]), r["n"]) for r in agg.retweeters_per_author(edges, distinct=True).collect()}
+    assert rep == {1: ([3, 5, 5], 3), 2: ([], 0), None: ([7, 7], 2)}
+    assert dis == {1: ([3, 5], 2), 2: ([], 0), None: ([7], 1)}
