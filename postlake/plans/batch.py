@@ -382,11 +382,14 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes language labels for the stored documents, trained on the archive's tags.
 
-    Posts whose id is divisible by 10 are held out; the held-out accuracy is
-    logged.
+    Posts whose id is divisible by 10 are held out. The held-out accuracy is
+    logged and written as a one-row report table next to the job's other
+    outputs (``accuracy``, ``held_out``, ``labels``).
     """
     import logging
 
+    from postlake import session
+
     posts = _deduped(spark, data_dir).filter(
         ~F.col("is_repost") & F.col("ttext").isNotNull() & F.col("lang").isNotNull() & (F.col("lang") != "und")
     ).select("post_id", F.col("ttext").alias("text"), F.col("lang").alias("label")).checkpoint(eager=True)
@@ -395,7 +398,10 @@ def doc_language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     grams = grams.checkpoint(eager=True)
     test = posts.filter(held)
     acc = lang_ops.accuracy(lang_ops.predict(test, grams, langs), test.select("post_id", "label"))
-    logging.getLogger(__name__).info("language model held-out accuracy %.4f", acc)
+    report = spark.createDataFrame([(float(acc), test.count(), langs.count())], "accuracy double, held_out bigint, labels bigint")
+    report_path = session.work_path(spark, "language-report")
+    report.write.mode("errorifexists").parquet(report_path)
+    logging.getLogger(__name__).info("language model held-out accuracy %.4f (report %s)", acc, report_path)
     docs = _collection(spark, data_dir).filter(F.col("ttext").isNotNull() & F.col("post_id").isNotNull())
     docs = docs.select(F.monotonically_increasing_id().alias("_row"), "post_id", F.col("ttext").alias("text")).checkpoint(eager=True)
     pred = lang_ops.predict(docs, grams, langs, id_col="_row")
