@@ -1,9 +1,9 @@
 """Graph jobs over the repost graph and reply links, as iterated DataFrame joins.
 
 Each algorithm runs a loop of joins and aggregations on the driver's plan,
-with one small action per round to test convergence. Every few rounds the
-working table is checkpointed to the session's shared checkpoint folder, so the
-lineage stays short and a lost executor recomputes at most a few rounds.
+with one small action per round to test convergence. Each round's node table
+is checkpointed to the session's shared checkpoint folder, so plans and
+lineage stay one round deep and a lost executor recomputes at most one round.
 
 * ``connected_components``: min-label propagation with pointer jumping.
 * ``pagerank``: weighted PageRank with uniform teleport and dangling mass.
@@ -16,13 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
+# rank vectors up to this many nodes (16 bytes each) are broadcast to the edges
+BROADCAST_NODES = 2_000_000
 
 
 def _checkpoint(df: DataFrame, i: int) -> DataFrame:
-    if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-        return df.checkpoint(eager=True)
-    return df.persist()
+    """Materialise one round's node table in the shared checkpoint folder.
+
+    Every round reads the previous table twice (a self-join or a join plus a
+    lookup), so without a cut each round would double the plan; the table has
+    one row per node, far smaller than the edges it is joined with.
+    """
+    return df.checkpoint(eager=True)
 
 
 def repost_graph_edges(edges: DataFrame) -> DataFrame:
@@ -53,6 +58,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 2
     Returns ``user_id, component``.
     """
     labels = nodes.select("user_id", F.col("user_id").alias("component")).checkpoint(eager=True)
+    # the edge list is hash-partitioned by source once and kept, so each round
+    # shuffles only the labels to meet it
+    links = links.repartition("src").persist()
     for i in range(max_rounds):
         nbr = links.join(labels.withColumnRenamed("user_id", "src"), "src").groupBy("dst").agg(
             F.min("component").alias("m")
@@ -101,14 +109,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
     )
     out_w = w.groupBy("src").agg(F.sum("w").alias("out"))
-    trans = w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).persist()
+    # hash-partitioned by source once and kept: each round then shuffles only
+    # the rank vector to meet the edges, never the edge table
+    trans = w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).repartition("src").persist()
     has_out = out_w.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out"))
     ranks = nodes.join(has_out, "user_id", "left").select(
         "user_id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     ).persist()
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    # the rank vector has one row per node; with a counted size under the
+    # bound it is broadcast to the edges, otherwise it is shuffled to them
+    small = n <= BROADCAST_NODES
     for i in range(max_rounds):
-        contrib = trans.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src").groupBy("dst").agg(
+        vec = ranks.select(F.col("user_id").alias("src"), "rank")
+        contrib = trans.join(F.broadcast(vec) if small else vec, "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("c")
         )
         base = (1.0 - damping) / n + damping * dangling / n
