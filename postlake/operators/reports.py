@@ -205,3 +205,25 @@ def top_reposted_authors(edges_with_day: DataFrame, k: int = 20) -> DataFrame:
     return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "day", F.col("rank").cast("int").alias("rank"), "author_id", "reposts", "reposters"
     )
+
+
+def heavy_posters_per_day(docs: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC day, the ``k`` users with the most complete-post lines and their share of the day.
+
+    Finds relay accounts and bots that dominate a day (and so skew per-user
+    groupings). Counts are combined map-side and checkpointed once, so the day
+    totals and the ranking both read the small per-user table instead of the
+    archive; the ranking keeps only each task's top candidates before the
+    shuffle. Ties rank by user id; null user ids are not ranked.
+    """
+    per_user = (
+        docs.filter(F.col("usr_id").isNotNull()).groupBy("ttimes", "usr_id").agg(F.count(F.lit(1)).alias("posts"))
+        .checkpoint(eager=True)
+    )
+    totals = per_user.groupBy("ttimes").agg(F.sum("posts").alias("day_posts"))
+    w = Window.partitionBy("ttimes").orderBy(F.desc("posts"), F.asc("usr_id"))
+    top = per_user.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return top.join(totals, "ttimes").select(
+        "ttimes", F.col("rank").cast("int").alias("rank"), "usr_id", "posts",
+        (F.col("posts") / F.col("day_posts")).alias("share"),
+    )

@@ -276,6 +276,11 @@ def daily_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_feed_activity(_records(spark, data_dir))
 
 
+def heavy_posters_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the most complete posts per day, with their share of the day's posts."""
+    return reports.heavy_posters_per_day(_docs(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_arrival_report(_records(spark, data_dir))
 

@@ -213,3 +213,19 @@ def test_retweeter_lists_with_and_without_repeats(spark):
     dis = {r["author_id"]: (list(r["retweeters"]), r["n"]) for r in agg.retweeters_per_author(edges, distinct=True).collect()}
     assert rep == {1: ([3, 5, 5], 3), 2: ([], 0), None: ([7, 7], 2)}
     assert dis == {1: ([3, 5], 2), 2: ([], 0), None: ([7], 1)}
+
+
+def test_heavy_posters(records, folder):
+    got = {(r["ttimes"], r["rank"]): (r["usr_id"], r["posts"], r["share"]) for r in reports.heavy_posters_per_day(rec.post_docs(records)).collect()}
+    per = collections.defaultdict(collections.Counter)
+    for d in brute.docs(folder):
+        if d["usr_id"] is not None:
+            per[d["ttimes"]][d["usr_id"]] += 1
+    exp = {}
+    for day, cnt in per.items():
+        total = sum(cnt.values())
+        for i, (u, n) in enumerate(sorted(cnt.items(), key=lambda kv: (-kv[1], kv[0]))[:10]):
+            exp[(day, i + 1)] = (u, n, n / total)
+    assert got.keys() == exp.keys()
+    for k, (u, n, share) in exp.items():
+        assert got[k][:2] == (u, n) and abs(got[k][2] - share) < 1e-12
