@@ -197,15 +197,20 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, log_path: str, table: s
 def latest_docs_per_post(lines: DataFrame) -> DataFrame:
     """Documents of the lines reduced to one per non-null post id (the line last in file order).
 
-    Documents with a null post id are kept unchanged. The reduction is a
-    ``max_by`` aggregate, combined map-side, so a post delivered many times
-    ships one candidate per task.
+    Documents with a null post id are kept unchanged: each is its own group,
+    keyed by its line. One ``max_by`` aggregate over one parse does both, and
+    it combines map-side, so a post delivered many times ships one candidate
+    per task.
     """
     docs = rec.post_docs(rec.parse_posts(lines))
-    keyed_docs = docs.filter(F.col("post_id").isNotNull()).groupBy("post_id").agg(
-        F.max_by(F.struct(*[c for c in rec.DOC_COLUMNS if c != "post_id"]), F.struct("file_path", "line_no")).alias("d")
-    ).select("d.usr_id", "d.ttext", "d.ttimes", "post_id", "d.ts_ms")
-    return keyed_docs.unionByName(docs.filter(F.col("post_id").isNull()).select(*rec.DOC_COLUMNS))
+    pid = F.col("post_id")
+    key = F.when(pid.isNotNull(), F.struct(pid.alias("p"), F.lit(None).cast("string").alias("f"), F.lit(None).cast("bigint").alias("l"))).otherwise(
+        F.struct(F.lit(None).cast("bigint").alias("p"), F.col("file_path").alias("f"), F.col("line_no").alias("l"))
+    )
+    latest = docs.groupBy(key.alias("_k")).agg(
+        F.max_by(F.struct(*rec.DOC_COLUMNS), F.struct("file_path", "line_no")).alias("d")
+    )
+    return latest.select(*[F.col(f"d.{c}").alias(c) for c in rec.DOC_COLUMNS])
 
 
 def merge_into(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:

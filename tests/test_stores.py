@@ -59,8 +59,11 @@ def test_merge_by_post_is_idempotent(spark, small_dir, loaded):
     second = _rows(store_jobs.merge_into(spark, lines, name))
     assert first == second
     ids = collections.Counter(r[3] for r in first if r[3] is not None)
-    new_ids = {d["post_id"] for d in brute.docs(small_dir) if d["post_id"] is not None}
+    feed = brute.docs(small_dir)
+    new_ids = {d["post_id"] for d in feed if d["post_id"] is not None}
     assert all(ids[i] == 1 for i in new_ids)
+    kept = [d for d in brute.read_table(small_dir, "doc_index") if d["post_id"] is None or d["post_id"] not in new_ids]
+    assert len(first) == len(kept) + len(new_ids) + sum(1 for d in feed if d["post_id"] is None)
 
 
 def test_purge_removes_deleted_ids_only(spark, small_dir, loaded):
