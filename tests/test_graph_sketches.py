@@ -166,3 +166,19 @@ def test_near_duplicates_group_prefixed_copies(spark):
     )
     got = {r["doc_id"]: r["group_id"] for r in neardup.near_duplicate_groups(docs).collect()}
     assert got == {0: 0, 1: 0, 2: 0, 5: 0}
+
+
+def test_top_terms_bounds_on_archive(spark, data_root):
+    from postlake.plans import batch
+
+    d = os.path.join(data_root, "sf0.01")
+    got = {r["term"]: r["est"] for r in batch.approx_top_terms(spark, d).collect()}
+    exact = collections.Counter(t for x in brute.docs(d) if x["ttext"] is not None for t in brute.tokens(x["ttext"]))
+    n = sum(exact.values())
+    for t, c in exact.items():
+        if c > n / 1000:
+            assert t in got
+        if c <= n / 2000:
+            assert t not in got
+    for t, e in got.items():
+        assert exact[t] - n / 2000 <= e <= exact[t]
