@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.time import file_minute_millis, millis_or_null
-from postlake.operators.records import bad_line_reason, is_complete_post, time_string
+from postlake.operators.records import REC, bad_line_reason, is_complete_post, time_string
 
 LATE_MS = 120_000
 MINUTE_MS = 60_000
@@ -20,7 +20,7 @@ def quarantine_bad_lines(records_with_value: DataFrame) -> DataFrame:
     line is kept unchanged.
     """
     return (
-        records_with_value.select("file_path", "line_no", bad_line_reason("record").alias("reason"), "value")
+        records_with_value.select("file_path", "line_no", bad_line_reason(REC).alias("reason"), "value")
         .filter(F.col("reason").isNotNull())
     )
 
@@ -35,9 +35,9 @@ def validate_archive_files(records_with_value: DataFrame) -> DataFrame:
     complete posts whose time is over two minutes before the end of the file's
     minute.
     """
-    r = F.col("record")
-    complete = is_complete_post("record")
-    ts_ms = millis_or_null(time_string("record"))
+    r = F.col(REC)
+    complete = is_complete_post(REC)
+    ts_ms = millis_or_null(time_string(REC))
     lag = file_minute_millis("file_path") + MINUTE_MS - ts_ms
     per_line = records_with_value.select(
         "file_path",

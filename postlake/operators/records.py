@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.record import get_as, get_long, get_string, node, present
-from postlake.functions.text import tokenize
 from postlake.functions.time import (
     format_day_us,
     has_usable_time,
@@ -35,6 +34,14 @@ REJECT_KEY = "000"
 _OBJECT_START = r"^[ \t\r\n]*\{"
 _OBJECT_END = r"\}[ \t\r\n]*$"
 
+# Records carry the line parsed as a one-element array; fields are read below $[0].
+REC = "_rec"
+
+
+def at(path: str) -> str:
+    """The JSON path of a dotted record field inside the parsed one-element array."""
+    return "$[0]." + path
+
 
 def _once(df: DataFrame, keep: Sequence[str], **exprs: Column) -> DataFrame:
     """Evaluate ``exprs`` exactly once per row, behind a generator boundary."""
@@ -54,7 +61,11 @@ def parse_posts(lines: DataFrame, strict: bool = False, keep_value: bool = False
     element, instead of being silently ignored.
 
     Output: the input columns (``value`` only with ``keep_value``) plus
-    ``corrupt``, ``is_delete``, ``post_id`` and ``record VARIANT``.
+    ``corrupt``, ``is_delete``, ``post_id``, ``record VARIANT`` (the object)
+    and ``_rec``, the same line as the parsed one-element array. The other
+    operators read fields through ``_rec`` with paths under ``$[0]``, which
+    avoids copying each object out of the array; ``record`` is computed only
+    when a caller selects it.
     """
     passthrough = [c for c in lines.columns if c != "value"]
     wrapped = _once(
@@ -68,24 +79,26 @@ def parse_posts(lines: DataFrame, strict: bool = False, keep_value: bool = False
         & F.col("_w").isNotNull()
         & F.try_variant_get("_w", "$[1]", "variant").isNull()
     )
-    rec = _once(
+    parsed = _once(
         wrapped,
         passthrough + (["value"] if keep_value else []),
-        record=F.when(F.coalesce(single_object, F.lit(False)), F.try_variant_get("_w", "$[0]", "variant")),
+        **{REC: F.when(F.coalesce(single_object, F.lit(False)), F.col("_w"))},
     )
-    corrupt = F.col("record").isNull()
+    corrupt = F.col(REC).isNull()
     if strict:
         corrupt = F.when(
             corrupt,
             F.raise_error(F.concat(F.lit("corrupt archive line "), F.col("file_path"), F.lit(":"), F.col("line_no").cast("string"))),
         ).otherwise(F.lit(False))
     out_cols = passthrough + (["value"] if keep_value else [])
-    return rec.select(
+    return parsed.select(
         *out_cols,
         corrupt.alias("corrupt"),
-        present("record", "delete").alias("is_delete"),
-        get_long("record", "id").alias("post_id"),
-        "record",
+        present(REC, at("delete")).alias("is_delete"),
+        get_long(REC, at("id")).alias("post_id"),
+        # the object itself is only materialised when a caller selects it
+        F.try_variant_get(REC, "$[0]", "variant").alias("record"),
+        REC,
     )
 
 
@@ -96,32 +109,32 @@ def filter_present(records: DataFrame, paths: Sequence[str], non_null: bool = Fa
     present key with a JSON null value passes unless ``non_null`` is set.
     Corrupt lines never pass.
     """
-    cond = F.col("record").isNotNull()
+    cond = F.col(REC).isNotNull()
     for p in paths:
-        n = node("record", p)
+        n = node(REC, at(p))
         cond = cond & n.isNotNull()
         if non_null:
             cond = cond & ~F.is_variant_null(n)
     return records.filter(cond)
 
 
-def time_string(rec: Column | str = "record") -> Column:
+def time_string(rec: Column | str = REC) -> Column:
     """The top-level ``timestamp_ms`` when it is a string."""
-    return get_string(rec, "timestamp_ms")
+    return get_string(rec, at("timestamp_ms"))
 
 
-def raw_time(rec: Column | str = "record") -> Column:
+def raw_time(rec: Column | str = REC) -> Column:
     """``timestamp_ms``, or ``delete.timestamp_ms`` of a delete notice, when a string."""
-    return F.coalesce(get_string(rec, "timestamp_ms"), get_string(rec, "delete.timestamp_ms"))
+    return F.coalesce(get_string(rec, at("timestamp_ms")), get_string(rec, at("delete.timestamp_ms")))
 
 
-def is_complete_post(rec: Column | str = "record") -> Column:
+def is_complete_post(rec: Column | str = REC) -> Column:
     """User id, time and text present, and a time whose first ten characters are digits."""
     r = F.col(rec) if isinstance(rec, str) else rec
     return (
         r.isNotNull()
-        & present(r, "user.id")
-        & present(r, "text")
+        & present(r, at("user.id"))
+        & present(r, at("text"))
         & has_usable_time(time_string(r))
     )
 
@@ -132,12 +145,12 @@ def complete_posts(records: DataFrame) -> DataFrame:
     Values may be null. Reposts stay; delete notices have none of these keys and
     drop out (they never remove the post they name).
     """
-    return records.filter(is_complete_post("record"))
+    return records.filter(is_complete_post(REC))
 
 
 def post_doc_columns(day_format: str | None = None, day_col: str = "ttimes", with_post_id: bool = True) -> list[Column]:
     """Document columns of a complete-post record."""
-    ts = time_string("record")
+    ts = time_string(REC)
     day = utc_day(ts)
     if day_format is not None:
         if day_format != "MM/dd/yyyy":
@@ -145,8 +158,8 @@ def post_doc_columns(day_format: str | None = None, day_col: str = "ttimes", wit
         else:
             day = format_day_us(day)
     cols = [
-        get_long("record", "user.id").alias("usr_id"),
-        get_string("record", "text").alias("ttext"),
+        get_long(REC, at("user.id")).alias("usr_id"),
+        get_string(REC, at("text")).alias("ttext"),
         day.alias(day_col),
         F.col("post_id"),
         millis_or_null(ts).alias("ts_ms"),
@@ -167,13 +180,13 @@ def post_docs(records: DataFrame, day_format: str | None = None, day_col: str =
     """
     keep = [c for c in keep if c in records.columns]
     fields = _once(
-        records.filter(F.col("record").isNotNull()),
+        records.filter(F.col(REC).isNotNull()),
         keep + ["post_id"],
-        usr_id=get_long("record", "user.id"),
-        _has_user=present("record", "user.id"),
-        ttext=get_string("record", "text"),
-        _has_text=present("record", "text"),
-        _ts=time_string("record"),
+        usr_id=get_long(REC, at("user.id")),
+        _has_user=present(REC, at("user.id")),
+        ttext=get_string(REC, at("text")),
+        _has_text=present(REC, at("text")),
+        _ts=time_string(REC),
     )
     complete = fields.filter(F.col("_has_user") & F.col("_has_text") & has_usable_time("_ts"))
     day = utc_day("_ts")
@@ -184,11 +197,6 @@ def post_docs(records: DataFrame, day_format: str | None = None, day_col: str =
     return complete.select(*keep, "usr_id", "ttext", day.alias(day_col), "post_id", millis_or_null("_ts").alias("ts_ms"))
 
 
-def documents(lines: DataFrame, keep: Sequence[str] = ("file_path", "line_no")) -> DataFrame:
-    """Archive lines straight to documents (parse, complete posts, projection)."""
-    return post_docs(parse_posts(lines), keep=keep)
-
-
 def fallback_docs(records: DataFrame, raw_time: bool = False) -> DataFrame:
     """One document per record with a ``user.id`` key.
 
@@ -197,16 +205,16 @@ def fallback_docs(records: DataFrame, raw_time: bool = False) -> DataFrame:
     ``raw_time`` the raw ``timestamp_ms`` string is added as ``time`` for
     records with ``created_at``.
     """
-    has_created = present("record", "created_at")
+    has_created = present(REC, at("created_at"))
     cols = [
         "file_path",
         "line_no",
-        get_long("record", "user.id").alias("usr_id"),
-        F.when(has_created, get_string("record", "text")).otherwise(F.lit("")).alias("ttext"),
+        get_long(REC, at("user.id")).alias("usr_id"),
+        F.when(has_created, get_string(REC, at("text"))).otherwise(F.lit("")).alias("ttext"),
     ]
     if raw_time:
-        cols.append(F.when(has_created, time_string("record")).alias("time"))
-    return records.filter(F.col("record").isNotNull() & present("record", "user.id")).select(*cols)
+        cols.append(F.when(has_created, time_string(REC)).alias("time"))
+    return records.filter(F.col(REC).isNotNull() & present(REC, at("user.id"))).select(*cols)
 
 
 _DOC_STRUCT = "struct<usr_id:bigint,ttext:string,ttimes:string>"
@@ -220,14 +228,14 @@ def key_by_user(records: DataFrame) -> DataFrame:
     day written ``MM/dd/yyyy``. Every other record gives the key ``'000'`` and
     an empty list. Corrupt lines give no row.
     """
-    ok = is_complete_post("record")
-    uid = get_long("record", "user.id")
+    ok = is_complete_post(REC)
+    uid = get_long(REC, at("user.id"))
     doc = F.struct(
         uid.alias("usr_id"),
-        get_string("record", "text").alias("ttext"),
-        format_day_us(utc_day(time_string("record"))).alias("ttimes"),
+        get_string(REC, at("text")).alias("ttext"),
+        format_day_us(utc_day(time_string(REC))).alias("ttimes"),
     )
-    return records.filter(F.col("record").isNotNull()).select(
+    return records.filter(F.col(REC).isNotNull()).select(
         "file_path",
         "line_no",
         F.when(ok, uid.cast("string")).otherwise(F.lit(REJECT_KEY)).alias("user_key"),
@@ -235,13 +243,13 @@ def key_by_user(records: DataFrame) -> DataFrame:
     )
 
 
-def is_repost_edge(rec: Column | str = "record") -> Column:
+def is_repost_edge(rec: Column | str = REC) -> Column:
     """Both user ids present (null values allowed) and a usable time; no text needed."""
     r = F.col(rec) if isinstance(rec, str) else rec
     return (
         r.isNotNull()
-        & present(r, "user.id")
-        & present(r, "retweeted_status.user.id")
+        & present(r, at("user.id"))
+        & present(r, at("retweeted_status.user.id"))
         & has_usable_time(time_string(r))
     )
 
@@ -256,12 +264,12 @@ def retweet_edges(records: DataFrame, with_day: bool = False) -> DataFrame:
     cols = [
         "file_path",
         "line_no",
-        get_long("record", "retweeted_status.user.id").alias("author_id"),
-        get_long("record", "user.id").alias("retweeter_id"),
+        get_long(REC, at("retweeted_status.user.id")).alias("author_id"),
+        get_long(REC, at("user.id")).alias("retweeter_id"),
     ]
     if with_day:
-        cols.append(utc_day(time_string("record")).alias("day"))
-    return records.filter(is_repost_edge("record")).select(*cols)
+        cols.append(utc_day(time_string(REC)).alias("day"))
+    return records.filter(is_repost_edge(REC)).select(*cols)
 
 
 _GEO_TYPE = "struct<type:string,coordinates:array<double>>"
@@ -270,8 +278,8 @@ _GEO_TYPE = "struct<type:string,coordinates:array<double>>"
 def project_geo(records: DataFrame) -> DataFrame:
     """The ``geo`` point of every record that has both a ``created_at`` and a ``geo`` key."""
     return records.filter(
-        F.col("record").isNotNull() & present("record", "created_at") & present("record", "geo")
-    ).select("file_path", "line_no", get_as("record", "geo", _GEO_TYPE).alias("geo"))
+        F.col(REC).isNotNull() & present(REC, at("created_at")) & present(REC, at("geo"))
+    ).select("file_path", "line_no", get_as(REC, at("geo"), _GEO_TYPE).alias("geo"))
 
 
 def project_coordinates(records: DataFrame) -> DataFrame:
@@ -281,25 +289,25 @@ def project_coordinates(records: DataFrame) -> DataFrame:
     ``bbox`` the polygon rings, each in source order. Rows with all three null
     are dropped.
     """
-    out = records.filter(F.col("record").isNotNull()).select(
+    out = records.filter(F.col(REC).isNotNull()).select(
         "file_path",
         "line_no",
-        get_as("record", "coordinates.coordinates", "array<double>").alias("point"),
-        get_as("record", "geo.coordinates", "array<double>").alias("geo_point"),
-        get_as("record", "place.bounding_box.coordinates", "array<array<array<double>>>").alias("bbox"),
+        get_as(REC, at("coordinates.coordinates"), "array<double>").alias("point"),
+        get_as(REC, at("geo.coordinates"), "array<double>").alias("geo_point"),
+        get_as(REC, at("place.bounding_box.coordinates"), "array<array<array<double>>>").alias("bbox"),
     )
     return out.filter(F.col("point").isNotNull() | F.col("geo_point").isNotNull() | F.col("bbox").isNotNull())
 
 
 def project_post_fields(records: DataFrame) -> DataFrame:
     """Post id, user id, raw time string and text of records with a ``created_at`` key."""
-    return records.filter(F.col("record").isNotNull() & present("record", "created_at")).select(
+    return records.filter(F.col(REC).isNotNull() & present(REC, at("created_at"))).select(
         "file_path",
         "line_no",
         F.col("post_id"),
-        get_long("record", "user.id").alias("usr_id"),
-        time_string("record").alias("timestamp_ms"),
-        get_string("record", "text").alias("text"),
+        get_long(REC, at("user.id")).alias("usr_id"),
+        time_string(REC).alias("timestamp_ms"),
+        get_string(REC, at("text")).alias("text"),
     )
 
 
@@ -313,7 +321,7 @@ def preview_ids(records: DataFrame, n: int = 20) -> DataFrame:
     return records.select(F.col("post_id").alias("id")).orderBy(F.asc_nulls_last("id")).limit(n)
 
 
-def bad_line_reason(rec: Column | str = "record") -> Column:
+def bad_line_reason(rec: Column | str = REC) -> Column:
     """Why a line cannot be ingested, or null for complete posts and delete notices.
 
     The first that applies of ``corrupt``, ``no_user``, ``no_time``, ``no_text``.
@@ -322,21 +330,16 @@ def bad_line_reason(rec: Column | str = "record") -> Column:
     return (
         F.when(r.isNull(), F.lit("corrupt"))
         .when(is_complete_post(r), F.lit(None))
-        .when(present(r, "delete"), F.lit(None))
-        .when(~present(r, "user.id"), F.lit("no_user"))
+        .when(present(r, at("delete")), F.lit(None))
+        .when(~present(r, at("user.id")), F.lit("no_user"))
         .when(~has_usable_time(time_string(r)), F.lit("no_time"))
-        .when(~present(r, "text"), F.lit("no_text"))
+        .when(~present(r, at("text")), F.lit("no_text"))
     )
 
 
-def tokens_of(col: str = "ttext") -> Column:
-    """Search tokens of a text column."""
-    return tokenize(col)
-
-
 def deleted_post_ids(records: DataFrame) -> DataFrame:
     """Post ids named by delete notices (``delete.status.id``), whatever their time or file."""
-    return records.filter(F.col("is_delete")).select(get_long("record", "delete.status.id").alias("post_id")).filter(
+    return records.filter(F.col("is_delete")).select(get_long(REC, at("delete.status.id")).alias("post_id")).filter(
         F.col("post_id").isNotNull()
     )
 
@@ -348,21 +351,21 @@ def scan_posts_typed(records: DataFrame) -> DataFrame:
     bits) are null, never an error. ``has_user_id``, ``has_time`` and
     ``has_text`` tell whether the key exists, even with a null value.
     """
-    return records.filter(F.col("record").isNotNull()).select(
+    return records.filter(F.col(REC).isNotNull()).select(
         "file_path",
         "line_no",
         F.col("post_id").alias("id"),
-        get_string("record", "created_at").alias("created_at"),
-        get_long("record", "user.id").alias("user_id"),
-        get_string("record", "timestamp_ms").alias("timestamp_ms"),
-        get_string("record", "text").alias("text"),
-        get_long("record", "retweeted_status.user.id").alias("author_id"),
-        get_as("record", "geo", _GEO_TYPE).alias("geo"),
-        get_as("record", "coordinates", _GEO_TYPE).alias("coordinates"),
-        get_as("record", "place.bounding_box.coordinates", "array<array<array<double>>>").alias("bbox"),
-        get_long("record", "delete.status.id").alias("deleted_id"),
-        get_long("record", "delete.status.user_id").alias("deleted_user_id"),
-        present("record", "user.id").alias("has_user_id"),
-        present("record", "timestamp_ms").alias("has_time"),
-        present("record", "text").alias("has_text"),
+        get_string(REC, at("created_at")).alias("created_at"),
+        get_long(REC, at("user.id")).alias("user_id"),
+        get_string(REC, at("timestamp_ms")).alias("timestamp_ms"),
+        get_string(REC, at("text")).alias("text"),
+        get_long(REC, at("retweeted_status.user.id")).alias("author_id"),
+        get_as(REC, at("geo"), _GEO_TYPE).alias("geo"),
+        get_as(REC, at("coordinates"), _GEO_TYPE).alias("coordinates"),
+        get_as(REC, at("place.bounding_box.coordinates"), "array<array<array<double>>>").alias("bbox"),
+        get_long(REC, at("delete.status.id")).alias("deleted_id"),
+        get_long(REC, at("delete.status.user_id")).alias("deleted_user_id"),
+        present(REC, at("user.id")).alias("has_user_id"),
+        present(REC, at("timestamp_ms")).alias("has_time"),
+        present(REC, at("text")).alias("has_text"),
     )

@@ -15,6 +15,8 @@ from postlake.functions.record import get_as, get_long, get_string, present
 from postlake.functions.text import distinct_tokens
 from postlake.functions.time import day_of_seconds, file_minute_millis, millis_or_null, utc_day
 from postlake.operators.records import (
+    REC,
+    at,
     is_complete_post,
     post_doc_columns,
     time_string,
@@ -27,14 +29,14 @@ LATE_MS = 120_000
 def post_extras() -> dict[str, Column]:
     """Fields of a post record used by the reports, typed."""
     return {
-        "retweet_count": get_long("record", "retweet_count"),
-        "favorite_count": get_long("record", "favorite_count"),
-        "is_repost": present("record", "retweeted_status"),
-        "lang": get_string("record", "lang"),
-        "reply_to": get_long("record", "in_reply_to_status_id"),
-        "country_code": get_string("record", "place.country_code"),
-        "point": get_as("record", "coordinates.coordinates", "array<double>"),
-        "hashtags": F.transform(get_as("record", "entities.hashtags", "array<struct<text:string>>"), lambda h: h["text"]),
+        "retweet_count": get_long(REC, at("retweet_count")),
+        "favorite_count": get_long(REC, at("favorite_count")),
+        "is_repost": present(REC, at("retweeted_status")),
+        "lang": get_string(REC, at("lang")),
+        "reply_to": get_long(REC, at("in_reply_to_status_id")),
+        "country_code": get_string(REC, at("place.country_code")),
+        "point": get_as(REC, at("coordinates.coordinates"), "array<double>"),
+        "hashtags": F.transform(get_as(REC, at("entities.hashtags"), "array<struct<text:string>>"), lambda h: h["text"]),
     }
 
 
@@ -51,11 +53,11 @@ def dedupe_post_versions(records: DataFrame, extras: bool = False) -> DataFrame:
     the chosen line are kept too.
     """
     extra = post_extras() if extras else {
-        "retweet_count": get_long("record", "retweet_count"),
-        "favorite_count": get_long("record", "favorite_count"),
+        "retweet_count": get_long(REC, at("retweet_count")),
+        "favorite_count": get_long(REC, at("favorite_count")),
     }
     doc_cols = post_doc_columns(with_post_id=False)
-    base = records.filter(is_complete_post("record") & F.col("post_id").isNotNull()).select(
+    base = records.filter(is_complete_post(REC) & F.col("post_id").isNotNull()).select(
         "post_id", "file_path", "line_no", *doc_cols, *[v.alias(k) for k, v in extra.items()]
     )
     value_cols = [c for c in base.columns if c != "post_id"]
@@ -71,14 +73,14 @@ def dedupe_post_versions(records: DataFrame, extras: bool = False) -> DataFrame:
 
 def event_days(records: DataFrame) -> DataFrame:
     """Per record line: the post day (complete posts) and the delete-notice day."""
-    complete = is_complete_post("record")
-    return records.filter(F.col("record").isNotNull()).select(
-        F.when(complete, utc_day(time_string("record"))).alias("post_day"),
-        F.when(F.col("is_delete"), utc_day(get_string("record", "delete.timestamp_ms"))).alias("delete_day"),
+    complete = is_complete_post(REC)
+    return records.filter(F.col(REC).isNotNull()).select(
+        F.when(complete, utc_day(time_string(REC))).alias("post_day"),
+        F.when(F.col("is_delete"), utc_day(get_string(REC, at("delete.timestamp_ms")))).alias("delete_day"),
         complete.alias("is_post"),
-        (complete & present("record", "retweeted_status")).alias("is_repost"),
+        (complete & present(REC, at("retweeted_status"))).alias("is_repost"),
         F.col("is_delete"),
-        F.when(complete, get_long("record", "user.id")).alias("usr_id"),
+        F.when(complete, get_long(REC, at("user.id"))).alias("usr_id"),
         F.when(complete, F.col("post_id")).alias("post_id"),
     )
 
@@ -113,8 +115,8 @@ def daily_feed_activity(records: DataFrame) -> DataFrame:
 
 def arrival_lag(records: DataFrame) -> DataFrame:
     """Complete posts with a millisecond time, with their file minute and lag to its end."""
-    ts = time_string("record")
-    base = records.filter(is_complete_post("record")).select(
+    ts = time_string(REC)
+    base = records.filter(is_complete_post(REC)).select(
         "file_path", "line_no", millis_or_null(ts).alias("ts_ms"), utc_day(ts).alias("ttimes"),
         file_minute_millis("file_path").alias("file_minute"),
     )

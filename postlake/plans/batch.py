@@ -140,7 +140,7 @@ def preview_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _times(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _records(spark, data_dir)
-    return r.filter(F.col("record").isNotNull()).select("file_path", "line_no", rec.raw_time("record").alias("raw"))
+    return r.filter(F.col(rec.REC).isNotNull()).select("file_path", "line_no", rec.raw_time(rec.REC).alias("raw"))
 
 
 def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:

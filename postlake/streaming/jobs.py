@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from postlake.functions.record import get_long
+from postlake.functions.text import distinct_tokens
 from postlake.functions.time import utc_timestamp
 from postlake.operators import aggregates as agg
 from postlake.operators import records as rec
@@ -139,7 +140,7 @@ def windowed_activity(lines: DataFrame, out: str, checkpoint: str, window: str =
     """
     spark = lines.sparkSession
     posts = rec.complete_posts(rec.parse_posts(lines)).select(
-        utc_timestamp(rec.time_string("record")).alias("ts"), get_long("record", "user.id").alias("usr_id")
+        utc_timestamp(rec.time_string(rec.REC)).alias("ts"), get_long(rec.REC, rec.at("user.id")).alias("usr_id")
     )
     counts = (
         posts.withWatermark("ts", lateness)
@@ -200,7 +201,7 @@ def search_alerts(lines: DataFrame, requests: DataFrame, out: str, checkpoint: s
     if req_tokens.count() <= max_broadcast_rows:
         req_tokens = F.broadcast(req_tokens)
     docs = rec.post_docs(rec.parse_posts(lines)).filter(F.col("post_id").isNotNull())
-    toks = docs.select("post_id", "file_path", "ttimes", F.explode(F.array_distinct(rec.tokens_of("ttext"))).alias("token"))
+    toks = docs.select("post_id", "file_path", "ttimes", F.explode(distinct_tokens("ttext")).alias("token"))
     matches = toks.join(req_tokens, "token").filter(F.col("ttimes") >= F.col("since"))
     first = matches.groupBy("request_id", "post_id").agg(F.min("file_path").alias("first_seen")).withColumn(
         "bucket", F.pmod(F.col("request_id"), F.lit(KV_BUCKETS)).cast("int")
