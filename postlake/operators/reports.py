@@ -229,3 +229,44 @@ def heavy_posters_per_day(docs: DataFrame, k: int = 10) -> DataFrame:
         "ttimes", F.col("rank").cast("int").alias("rank"), "usr_id", "posts",
         (F.col("posts") / F.col("day_posts")).alias("share"),
     )
+
+
+def delete_lag_per_day(records: DataFrame) -> DataFrame:
+    """How fast posts get deleted: per UTC day of the post, deleted posts and the delay to deletion.
+
+    A post counts when a delete notice names its id and the post itself is in
+    the archive with a millisecond time (its last delivered version). The
+    delay is from the post's time to the earliest notice naming it. Posts and
+    notices are read in one pass and meet in one aggregation keyed by post id,
+    so no join is needed: per day, ``deleted`` posts, ``notices`` naming them,
+    the median delay (percentile sketch, rank error 1/10,000) and the longest.
+    """
+    complete = is_complete_post(REC)
+    ts = time_string(REC)
+    nul_long = F.lit(None).cast("bigint")
+    events = F.array(
+        F.when(complete & F.col("post_id").isNotNull(), F.struct(
+            F.col("post_id").alias("pid"), millis_or_null(ts).alias("ts_ms"), utc_day(ts).alias("ttimes"),
+            F.struct("file_path", "line_no").alias("pos"), nul_long.alias("del_ms"),
+        )),
+        F.when(F.col("is_delete"), F.struct(
+            get_long(REC, at("delete.status.id")).alias("pid"), nul_long.alias("ts_ms"), F.lit(None).cast("date").alias("ttimes"),
+            F.lit(None).cast("struct<file_path:string,line_no:bigint>").alias("pos"),
+            millis_or_null(get_string(REC, at("delete.timestamp_ms"))).alias("del_ms"),
+        )),
+    )
+    ev = records.select(F.inline(F.filter(events, lambda e: e.isNotNull()))).filter(F.col("pid").isNotNull())
+    per_post = ev.groupBy("pid").agg(
+        F.max_by(F.struct("ts_ms", "ttimes"), F.col("pos")).alias("post"),
+        F.min("del_ms").alias("first_del"),
+        F.count("del_ms").alias("notices"),
+    )
+    found = per_post.filter(F.col("post.ts_ms").isNotNull() & F.col("first_del").isNotNull()).select(
+        F.col("post.ttimes").alias("ttimes"), "notices", (F.col("first_del") - F.col("post.ts_ms")).alias("lag_ms")
+    )
+    return found.groupBy("ttimes").agg(
+        F.count(F.lit(1)).alias("deleted"),
+        F.sum("notices").cast("bigint").alias("notices"),
+        F.percentile_approx("lag_ms", 0.5, 10_000).alias("median_lag_ms"),
+        F.max("lag_ms").alias("max_lag_ms"),
+    )

@@ -281,6 +281,11 @@ def heavy_posters_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.heavy_posters_per_day(_docs(spark, data_dir))
 
 
+def delete_lag_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the post: posts later named by a delete notice, and how long until the first notice."""
+    return reports.delete_lag_per_day(_records(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_arrival_report(_records(spark, data_dir))
 

@@ -229,3 +229,31 @@ def test_heavy_posters(records, folder):
     assert got.keys() == exp.keys()
     for k, (u, n, share) in exp.items():
         assert got[k][:2] == (u, n) and abs(got[k][2] - share) < 1e-12
+
+
+def test_delete_lag(records, folder):
+    got = {r["ttimes"]: (r["deleted"], r["notices"], r["max_lag_ms"], r["median_lag_ms"]) for r in reports.delete_lag_per_day(records).collect()}
+    latest, dels = {}, collections.defaultdict(list)
+    for fp, ln, r, _ in brute.records(folder):
+        if r is None:
+            continue
+        pid = brute.as_long(brute.get(r, "id"))
+        if brute.is_complete(r) and pid is not None:
+            if pid not in latest or latest[pid][0] < (fp, ln):
+                latest[pid] = ((fp, ln), brute.millis(r["timestamp_ms"]), brute.day_of(r["timestamp_ms"]))
+        if "delete" in r:
+            did = brute.as_long(brute.get(r, "delete.status.id"))
+            ms = brute.millis(brute.as_str(brute.get(r, "delete.timestamp_ms")))
+            if did is not None and ms is not None:
+                dels[did].append(ms)
+    per = collections.defaultdict(list)
+    notices = collections.Counter()
+    for pid, (_, ms, day) in latest.items():
+        if ms is not None and dels.get(pid):
+            per[day].append(min(dels[pid]) - ms)
+            notices[day] += len(dels[pid])
+    assert {d: v[:3] for d, v in got.items()} == {d: (len(l), notices[d], max(l)) for d, l in per.items()}
+    for d, l in per.items():
+        xs = sorted(l)
+        m = got[d][3]
+        assert sum(1 for x in xs if x < m) <= 0.5 * len(xs) + 1 and sum(1 for x in xs if x <= m) >= 0.5 * len(xs) - 1
