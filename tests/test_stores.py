@@ -147,3 +147,19 @@ def test_resume_ingest_skips_committed_files(spark, small_dir, tmp_path):
     assert len(first) == len(exp)
     assert store_jobs.resume_ingest(spark, lines, log, name, loc).count() == 0
     assert collection.scan_docs(spark, name).count() == len(exp)
+
+
+def test_first_nine_files_keyed_per_file(spark, small_dir):
+    got = collections.Counter((r["file_no"], r["user_key"], len(r["docs"])) for r in store_jobs.ingest_first_nine_files(spark, small_dir).collect())
+    listing = sorted(brute.read_table(small_dir, "bucket_listing"), key=lambda r: r["path"].encode("utf-8"))[:9]
+    number = {r["path"]: i + 1 for i, r in enumerate(listing)}
+    exp = collections.Counter()
+    for fp, _, r, _ in brute.records(small_dir):
+        if r is None or fp not in number:
+            continue
+        if brute.is_complete(r):
+            uid = brute.as_long(brute.get(r, "user.id"))
+            exp[(number[fp], str(uid) if uid is not None else None, 1)] += 1
+        else:
+            exp[(number[fp], "000", 0)] += 1
+    assert got == exp
