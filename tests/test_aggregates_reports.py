@@ -168,7 +168,9 @@ def test_mutual_and_top_reposted(records, folder):
     for r in top:
         assert per[r["day"]][r["author_id"]] == r["reposts"]
     for day, cnt in per.items():
-        assert sum(1 for r in top if r["day"] == day) == min(20, len(cnt))
+        ranked = sorted(cnt.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+        got_day = sorted((r["rank"], r["author_id"]) for r in top if r["day"] == day)
+        assert got_day == [(i + 1, a) for i, (a, _) in enumerate(ranked)]
 
 
 def test_late_arrivals(records, folder):
