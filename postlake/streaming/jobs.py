@@ -109,8 +109,12 @@ def dedupe_posts(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
 
 def _upsert_batches(spark: SparkSession, path: str, keys, part_col: str, staging: str, prepare=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare is not None else batch
-        keyed.upsert(spark, path, rows, keys, part_col, f"{staging}/{batch_id}")
+        # the upsert reads the batch twice (touched partitions, then rows); keep it once
+        rows = (prepare(batch) if prepare is not None else batch).persist()
+        try:
+            keyed.upsert(spark, path, rows, keys, part_col, f"{staging}/{batch_id}")
+        finally:
+            rows.unpersist()
 
     return handle
 
