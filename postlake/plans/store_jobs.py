@@ -108,14 +108,38 @@ def validate_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def split_good_and_bad(lines: DataFrame, staging_path: str) -> tuple[str, str]:
+    """Parse the lines once and write good documents and bad lines to two folders of one table.
+
+    Complete posts become documents (``kind=doc``); lines that are neither
+    complete posts nor delete notices keep their raw value and reason
+    (``kind=bad``); delete notices are neither. One parse and one write serve
+    both outputs. Returns the two folders.
+    """
+    recs = rec.parse_posts(lines, keep_value=True)
+    complete = rec.is_complete_post(rec.REC)
+    reason = rec.bad_line_reason(rec.REC)
+    kind = F.when(complete, F.lit("doc")).when(reason.isNotNull(), F.lit("bad"))
+    out = recs.select(
+        "file_path", "line_no", kind.alias("kind"), reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("value")).alias("value"),
+        # document columns; read back only from the kind=doc folder
+        *rec.post_doc_columns(),
+    ).filter(F.col("kind").isNotNull())
+    out.write.mode("errorifexists").partitionBy("kind").parquet(staging_path)
+    return f"{staging_path}/kind=doc", f"{staging_path}/kind=bad"
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write bad lines to a quarantine table and the good ones to a collection; return the quarantine."""
-    lines = tables.archive_lines(spark, data_dir)
-    q = quality.quarantine_bad_lines(rec.parse_posts(lines, keep_value=True))
-    qpath = session.work_path(spark, "quarantine")
-    q.write.mode("errorifexists").parquet(qpath)
-    ingest_into(spark, month_docs(lines), _table_name("docs"), session.work_path(spark, "docs"))
-    return spark.read.parquet(qpath)
+    """Set bad lines aside with their reason and keep ingesting the good ones; return the quarantine.
+
+    The archive is parsed once: good documents and bad lines are written in
+    one pass, then the documents are appended to the collection from there.
+    """
+    docs_path, bad_path = split_good_and_bad(tables.archive_lines(spark, data_dir), session.work_path(spark, "split"))
+    good = spark.read.parquet(docs_path).select(*rec.DOC_COLUMNS)
+    ingest_into(spark, good, _table_name("docs"), session.work_path(spark, "docs"))
+    return spark.read.parquet(bad_path).select("file_path", "line_no", "reason", "value")
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
