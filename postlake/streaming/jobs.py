@@ -72,6 +72,31 @@ def quarantine(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     return q.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").start(out)
 
 
+def ingest_with_quarantine(lines: DataFrame, docs_out: str, quarantine_out: str, checkpoint: str) -> StreamingQuery:
+    """Ingest good lines and quarantine bad ones from one parse per micro-batch.
+
+    Each micro-batch is parsed once and kept while two writes take what they
+    need: documents (partitioned by batch and day) and bad lines with their
+    reason (partitioned by batch). A replayed batch overwrites only its own
+    batch partitions, so every line lands exactly once even across restarts,
+    and a bad line never stops the stream.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        recs = rec.parse_posts(batch, keep_value=True).persist()
+        try:
+            docs = rec.post_docs(recs, keep=()).withColumn("batch_id", F.lit(batch_id))
+            bad = quarantine_bad_lines(recs).withColumn("batch_id", F.lit(batch_id))
+            (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id", "ttimes").parquet(docs_out))
+            (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(quarantine_out))
+        finally:
+            recs.unpersist()
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
+
+
 _DEDUPE_OUT = "post_id bigint, file_path string, line_no bigint, usr_id bigint, ttext string, ttimes date, ts_ms bigint"
 
 

@@ -142,3 +142,13 @@ def test_windowed_activity_within_lateness_bound(spark, small_dir, landing, tmp_
         elif start in got:
             p, u = got[start]
             assert 0 <= n - p <= late[w] and 0 <= len(users[w]) - u <= late[w]
+
+
+def test_ingest_with_quarantine_one_parse(spark, small_dir, landing, tmp_path):
+    docs, bad, ck = str(tmp_path / "docs"), str(tmp_path / "bad"), str(tmp_path / "ck")
+    run_twice(spark, landing, lambda s: jobs.ingest_with_quarantine(s, docs, bad, ck))
+    lines = tables.archive_lines(spark, small_dir)
+    exp_docs = store_jobs.month_docs(lines)
+    exp_bad = quality.quarantine_bad_lines(rec.parse_posts(lines, keep_value=True))
+    assert _sorted(spark.read.parquet(docs).select(*rec.DOC_COLUMNS).collect()) == _sorted(exp_docs.collect())
+    assert _sorted(spark.read.parquet(bad).select("file_path", "line_no", "reason", "value").collect()) == _sorted(exp_bad.collect())
