@@ -50,20 +50,28 @@ def scan_docs(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*DOC_COLUMNS)
 
 
+def _by_day(docs: DataFrame) -> DataFrame:
+    """Documents grouped for a day-partitioned write.
+
+    A rebalance on the day lets adaptive execution split a large day into
+    several tasks and merge small ones, so each day folder gets files of about
+    the advisory size instead of one small file from every task that saw a
+    late post of that day.
+    """
+    return docs.select(*DOC_COLUMNS).hint("rebalance", "ttimes")
+
+
 def append_docs(docs: DataFrame, name: str) -> None:
     """Append documents to the collection; each lands in the folder of its day.
 
-    No key is sent, so appending the same batch twice stores it twice. Rows are
-    sorted by day within each task, so a task keeps one file open at a time.
+    No key is sent, so appending the same batch twice stores it twice.
     """
-    docs.select(*DOC_COLUMNS).sortWithinPartitions("ttimes").write.mode("append").format("parquet").partitionBy(
-        "ttimes"
-    ).saveAsTable(name)
+    _by_day(docs).write.mode("append").format("parquet").partitionBy("ttimes").saveAsTable(name)
 
 
 def write_collection(docs: DataFrame, path: str) -> None:
     """Write documents as a new day-partitioned Parquet folder (fails if it exists)."""
-    docs.select(*DOC_COLUMNS).sortWithinPartitions("ttimes").write.mode("errorifexists").partitionBy("ttimes").parquet(path)
+    _by_day(docs).write.mode("errorifexists").partitionBy("ttimes").parquet(path)
 
 
 def point_table_at(spark: SparkSession, name: str, location: str) -> None:
