@@ -96,7 +96,7 @@ def dedupe_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current version per post id, written partitioned by day."""
     d = reports.dedupe_post_versions(rec.parse_posts(tables.archive_lines(spark, data_dir)))
     out = session.work_path(spark, "posts")
-    d.sortWithinPartitions("ttimes").write.mode("errorifexists").partitionBy("ttimes").parquet(out)
+    d.hint("rebalance", "ttimes").write.mode("errorifexists").partitionBy("ttimes").parquet(out)
     return spark.read.parquet(out).select(*reports.DEDUPE_COLUMNS)
 
 
