@@ -5,7 +5,7 @@ shuffle (a partial aggregate per task) and a hot key, such as a relay account
 that writes a tenth of all lines, reaches its reducer as one partial row per
 task rather than as raw rows. The only outputs that grow with a group are the
 list-valued ones (``texts_per_user_day``, ``retweeters_per_author``,
-``docs_per_user``), whose contract is one list per group.
+``docs_per_user``), which by definition return one list per group.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Plain-Python reference semantics for the archive jobs, used to check the Spark results.
+"""Plain-Python statement of what the archive jobs return, used to check the Spark results.
 
 Everything here runs row by row on small tables read with pyarrow; it is the
 slow, obvious statement of what each job returns.
