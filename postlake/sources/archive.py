@@ -123,28 +123,52 @@ def records_as_table(records: DataFrame, col: str = "record") -> DataFrame:
     return records.filter(F.col(col).isNotNull()).select(F.try_variant_get(col, "$", ddl).alias("r")).select("r.*")
 
 
-def _flatten_type(dt: T.DataType, prefix: str, nullable: bool, out: list) -> None:
-    out.append((prefix, dt.simpleString() if not isinstance(dt, (T.StructType, T.ArrayType)) else dt.typeName(), nullable))
+def _flatten_type(dt: T.DataType, keys: tuple, label: str, nullable: bool, out: list) -> None:
+    """Append ``(label, type, schema nullability, key path or None under arrays)`` for a type tree."""
+    kind = dt.typeName() if isinstance(dt, (T.StructType, T.ArrayType)) else dt.simpleString()
+    out.append((label, kind, nullable, keys))
     if isinstance(dt, T.StructType):
         for f in dt.fields:
-            _flatten_type(f.dataType, f"{prefix}.{f.name}" if prefix else f.name, f.nullable, out)
+            _flatten_type(f.dataType, keys + (f.name,) if keys is not None else None, f"{label}.{f.name}", f.nullable, out)
     elif isinstance(dt, T.ArrayType):
-        _flatten_type(dt.elementType, prefix + "[]", dt.containsNull, out)
+        _flatten_type(dt.elementType, None, label + "[]", dt.containsNull, out)
 
 
-def profile_schema(spark: SparkSession, records: DataFrame, col: str = "record") -> DataFrame:
-    """The union schema of the records as one row per nested path: ``path, type, nullable``.
+def _key_path(keys: tuple) -> str:
+    return "$" + "".join("['" + k.replace("\\", "\\\\").replace("'", "\\'") + "']" for k in keys)
+
 
-    Array elements appear as ``path[]``. The inference is one distributed
-    aggregate; only the (small) schema is flattened on the driver.
+def profile_schema(spark: SparkSession, records: DataFrame, col: str = "record") -> DataFrame:
+    """The union schema of the records as one row per nested path.
+
+    Columns: ``path`` (array elements appear as ``path[]``), ``type``,
+    ``nullable`` and ``records``. Outside arrays, ``records`` counts the records
+    holding a non-null value at the path and ``nullable`` says whether some
+    record lacks it or holds null; inside arrays both come from the schema.
+    The schema is one distributed aggregate and the counts a second one; only
+    the schema and one row of counts reach the driver.
     """
     ddl = infer_record_type(records, col)
     schema = spark.createDataFrame([], f"r {ddl}").schema["r"].dataType
     rows: list = []
     if isinstance(schema, T.StructType):
         for f in schema.fields:
-            _flatten_type(f.dataType, f.name, f.nullable, rows)
-    return spark.createDataFrame(rows, "path string, type string, nullable boolean")
+            _flatten_type(f.dataType, (f.name,), f.name, f.nullable, rows)
+    counted = [i for i, r in enumerate(rows) if r[3] is not None]
+    present = records.filter(F.col(col).isNotNull())
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in counted:
+        node = F.try_variant_get(F.col(col), _key_path(rows[i][3]), "variant")
+        aggs.append(F.count_if(node.isNotNull() & ~F.is_variant_null(node)).alias(f"c{i}"))
+    totals = present.agg(*aggs).first()
+    out = []
+    for i, (label, kind, nullable, keys) in enumerate(rows):
+        if keys is None:
+            out.append((label, kind, nullable, None))
+        else:
+            c = int(totals[f"c{i}"])
+            out.append((label, kind, c < int(totals["n"]), c))
+    return spark.createDataFrame(out, "path string, type string, nullable boolean, records bigint")
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -149,3 +149,16 @@ def test_filter_present_null_values_pass(lines_df):
     assert got == [4, 5, 6]
     got_nn = sorted(r["line_no"] for r in rec.filter_present(records, ["text"], non_null=True).collect())
     assert 8 not in got_nn and 1 in got_nn
+
+
+def test_profile_schema_counts_presence(spark, lines_df):
+    from postlake.sources import archive
+
+    # made-up records: a key always present, one sometimes null, one sometimes absent, an array
+    vals = ['{"a":1,"b":null,"c":{"d":"x"},"e":[1,2]}', '{"a":2,"b":"y","e":[]}', '{"a":3,"b":"z","c":{"d":"w"}}', "{broken"]
+    prof = {r["path"]: (r["type"], r["nullable"], r["records"]) for r in archive.profile_schema(spark, rec.parse_posts(_lines(lines_df, vals))).collect()}
+    assert prof["a"] == ("bigint", False, 3)
+    assert prof["b"] == ("string", True, 2)
+    assert prof["c.d"] == ("string", True, 2)
+    assert prof["e"][0] == "array" and prof["e"][2] == 2
+    assert "e[]" in prof
