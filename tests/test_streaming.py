@@ -103,8 +103,11 @@ def test_first_text_and_kv_and_alerts(spark, small_dir, landing, tmp_path):
     exp_k = stores.upsert_kv(kv, stores.sums_as_updates(agg.retweeter_id_sum(edges), "retweet_sums"))
     assert _sorted(jobs.read_kv(spark, k).collect()) == _sorted(exp_k.collect())
     docs = rec.post_docs(rec.parse_posts(lines)).filter("post_id is not null")
-    m = search.request_matches(requests, docs.select("post_id", "usr_id", "ttext", "ttimes", "file_path").withColumnRenamed("file_path", "fp"))
-    assert jobs.read_alerts(spark, a).count() == m.select("request_id", "post_id").distinct().count()
+    m = search.request_matches(requests, docs.select("post_id", "usr_id", "ttext", "ttimes", "file_path"), keep=("file_path",))
+    from pyspark.sql import functions as F
+
+    exp_a = m.groupBy("request_id", "post_id").agg(F.min("file_path").alias("first_seen"))
+    assert _sorted(jobs.read_alerts(spark, a).collect()) == _sorted(exp_a.collect())
 
 
 def test_windowed_activity_within_lateness_bound(spark, small_dir, landing, tmp_path):
