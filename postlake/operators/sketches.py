@@ -42,20 +42,22 @@ def approx_quantiles_per_group(df: DataFrame, group: str, col: str, qs=(0.5, 0.9
 
 def _misra_gries(k: int, col: str):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
+        counters = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:
             vc = pdf[col].value_counts()
             total += int(vc.sum())
-            for item, c in vc.items():
-                counters[item] = counters.get(item, 0) + int(c)
+            counters = counters.add(vc, fill_value=0).astype("int64")
             if len(counters) > k:
-                # subtract the (k+1)-th largest count from every counter
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {t: c - cut for t, c in counters.items() if c > cut}
-        items = list(counters.items())
+                # subtract the (k+1)-th largest count from every counter, keep the positive ones
+                cut = int(counters.nlargest(k + 1).iloc[-1])
+                counters = counters[counters > cut] - cut
         yield pd.DataFrame(
-            {"item": [t for t, _ in items] + [None], "est": [c for _, c in items] + [0], "n": [0] * len(items) + [total]}
+            {
+                "item": list(counters.index) + [None],
+                "est": [int(v) for v in counters.values] + [0],
+                "n": [0] * len(counters) + [total],
+            }
         )
 
     return summarize
