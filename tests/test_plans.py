@@ -29,3 +29,19 @@ def test_reports_parse_once(spark, small_dir):
         plan = _plan(job(spark, small_dir))
         assert plan.count("parseJson") == 1, job.__name__
         assert "Python" not in plan, job.__name__
+
+
+def test_stored_postings_push_terms_and_days(spark, small_dir, tmp_path):
+    from postlake.operators import search
+    from postlake.sinks import stores
+    from postlake.sources import tables
+
+    docs = tables.read_table(spark, small_dir, tables.DOCS)
+    path = str(tmp_path / "postings")
+    stores.write_postings(search.build_postings(docs), path)
+    stored = spark.read.parquet(path)
+    out = search.search_postings(spark, docs, stored, "coffee rain", "2016-02-10")
+    plan = _plan(out)
+    assert "PushedFilters: [In(term, [coffee,rain])" in plan or "PushedFilters: [In(term, [rain,coffee])" in plan
+    assert "PartitionFilters: [isnotnull(ttimes" in plan
+    assert [tuple(r) for r in out.collect()] == [tuple(r) for r in search.search_docs(docs, "coffee rain", "2016-02-10").collect()]
