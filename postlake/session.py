@@ -25,14 +25,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(builder, shuffle_partitions: int | None = None, **extra: str):
+def configure(builder, shuffle_partitions: int | None = None, extra: dict[str, str] | None = None):
     """Apply the recommended settings to a ``SparkSession.builder``.
 
     ``shuffle_partitions`` is the starting number of shuffle partitions before
     adaptive coalescing; size it to the largest shuffle (about input bytes of
     the largest stage / 128 MB), since coalescing can only merge partitions.
+    ``extra`` adds or overrides settings.
     """
-    for k, v in {**RECOMMENDED_CONF, **extra}.items():
+    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
