@@ -156,3 +156,13 @@ def test_thread_roots_on_archive(spark, folder):
             depth += 1
         exp[p] = (cur, depth, parent.get(cur) is not None and parent[cur] not in parent)
     assert got == exp
+
+
+def test_inferred_table_keeps_every_record(spark, folder):
+    t = batch.scan_json_inferred(spark, folder)
+    n = sum(1 for _, _, r, _ in brute.records(folder) if r is not None)
+    assert t.count() == n
+    assert {"id", "text", "timestamp_ms", "user", "delete"} <= set(t.columns)
+    ids = sorted((r["id"] for r in t.select("id").collect() if r["id"] is not None))
+    exp = sorted(v for v in (brute.as_long(brute.get(r, "id")) for _, _, r, _ in brute.records(folder) if r is not None) if v is not None)
+    assert ids == exp
