@@ -241,3 +241,26 @@ def search_alerts(lines: DataFrame, requests: DataFrame, out: str, checkpoint: s
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select("request_id", "post_id", "first_seen")
+
+
+def windowed_activity_final(lines: DataFrame, out: str, checkpoint: str, window: str = "10 minutes", lateness: str = "1 hour") -> StreamingQuery:
+    """Posts and distinct users per window, each window written once when the watermark passes it.
+
+    Two chained stateful aggregations in append mode: per (window, user) and
+    then per window. A window is final, and written, once the watermark (the
+    largest event time seen minus ``lateness``) passes its end; posts behind
+    the watermark are dropped. Windows still open when the stream stops stay
+    in state until later data moves the watermark past them.
+    """
+    posts = rec.complete_posts(rec.parse_posts(lines)).select(
+        utc_timestamp(rec.time_string(rec.REC)).alias("ts"), get_long(rec.REC, rec.at("user.id")).alias("usr_id")
+    )
+    per_user = (
+        posts.withWatermark("ts", lateness)
+        .groupBy(F.window("ts", window).alias("w"), "usr_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_window = per_user.groupBy("w").agg(
+        F.sum("n").cast("bigint").alias("posts"), F.count("usr_id").cast("bigint").alias("users")
+    ).select(F.col("w.start").alias("window_start"), "posts", "users")
+    return per_window.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").start(out)

@@ -155,3 +155,18 @@ def test_ingest_with_quarantine_one_parse(spark, small_dir, landing, tmp_path):
     exp_bad = quality.quarantine_bad_lines(rec.parse_posts(lines, keep_value=True))
     assert _sorted(spark.read.parquet(docs).select(*rec.DOC_COLUMNS).collect()) == _sorted(exp_docs.collect())
     assert _sorted(spark.read.parquet(bad).select("file_path", "line_no", "reason", "value").collect()) == _sorted(exp_bad.collect())
+
+
+def test_windows_written_once_when_final(spark, small_dir, landing, tmp_path):
+    out, ck = str(tmp_path / "wf"), str(tmp_path / "wfck")
+    up, uck = str(tmp_path / "wu"), str(tmp_path / "wuck")
+    run_twice(spark, landing, lambda s: jobs.windowed_activity_final(s, out, ck))
+    landing2 = Landing(small_dir, str(tmp_path / "landing2"))
+    run_twice(spark, landing2, lambda s: jobs.windowed_activity(s, up, uck))
+    final = {r["window_start"]: (r["posts"], r["users"]) for r in spark.read.parquet(out).collect()}
+    full = {r["window_start"]: (r["posts"], r["users"]) for r in jobs.read_windowed(spark, up).collect()}
+    assert final
+    assert spark.read.parquet(out).count() == len(final)
+    # every window written is final: equal to the upserted count for the same window
+    for w, v in final.items():
+        assert full[w] == v
