@@ -154,3 +154,22 @@ def test_tokens_json_and_preview_on_tables(spark, data_root, folder):
     ids = [r["id"] for r in batch.preview_ids(spark, d).collect()]
     all_ids = [brute.as_long(brute.get(r, "id")) if r is not None else None for _, _, r, _ in brute.records(d)]
     assert ids == sorted(all_ids, key=lambda v: (v is None, v or 0))[:20]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_flagship_matches_plain_python(spark, data_root, folder):
+    import os
+
+    from postlake.plans import batch
+
+    d = os.path.join(data_root, folder)
+    groups = {}
+    for x in brute.docs(d):
+        k = (x["usr_id"], x["ttimes"])
+        key = brute.nulls_last(x["ts_ms"], x["post_id"], x["ttext"])
+        if k not in groups or key < groups[k][0]:
+            groups[k] = (key, x)
+    firsts = [v[1] for v in groups.values()]
+    exp, _ = _brute_search(firsts, batch.FLAGSHIP_TEXT, batch.FLAGSHIP_SINCE)
+    got = [tuple(r) for r in batch.search_first_texts(spark, d).collect()]
+    assert got == exp
