@@ -173,3 +173,26 @@ def test_flagship_matches_plain_python(spark, data_root, folder):
     exp, _ = _brute_search(firsts, batch.FLAGSHIP_TEXT, batch.FLAGSHIP_SINCE)
     got = [tuple(r) for r in batch.search_first_texts(spark, d).collect()]
     assert got == exp
+
+
+def test_tokens_and_pieces_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # generated texts from long-assigned characters of several scripts (the JVM's and Python's
+    # Unicode tables differ only for characters added recently): letters, marks, digits,
+    # punctuation, spaces and symbols
+    ranges = [(0x20, 0x7E), (0xC0, 0x24F), (0x300, 0x36F), (0x370, 0x3FF), (0x400, 0x4FF), (0x5D0, 0x5EA),
+              (0x620, 0x64A), (0x660, 0x669), (0x3040, 0x30FF), (0x4E00, 0x4E80), (0x2010, 0x2027), (0x1F600, 0x1F64F)]
+    alphabet = st.sampled_from("".join(chr(c) for a, b in ranges for c in range(a, b + 1)) + "’\u00a0\t")
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.text(alphabet=alphabet, max_size=40), min_size=40, max_size=40))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        rows = df.select(ftext.tokenize("t").alias("k"), ftext.split_words("t").alias("s")).collect()
+        for t, r in zip(texts, rows):
+            assert list(r["k"]) == brute.tokens(t)
+            assert " ".join(r["s"]) == t
+
+    check()
