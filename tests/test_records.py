@@ -162,3 +162,41 @@ def test_profile_schema_counts_presence(spark, lines_df):
     assert prof["c.d"] == ("string", True, 2)
     assert prof["e"][0] == "array" and prof["e"][2] == 2
     assert "e[]" in prof
+
+
+def test_corrupt_flag_on_generated_lines(lines_df):
+    import json
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # generated JSON objects, then damaged on purpose: truncated, trailing text, a repeated key,
+    # wrapped in an array, or left intact
+    scalars = st.one_of(st.none(), st.booleans(), st.integers(-(2**63), 2**63 - 1), st.text(max_size=8))
+    values = st.recursive(scalars, lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=4), inner, max_size=3)), max_leaves=8)
+    objects = st.dictionaries(st.text(max_size=5), values, max_size=4)
+    damage = st.sampled_from(["none", "truncate", "trail", "repeat", "array", "pad"])
+
+    def render(obj, how):
+        text = json.dumps(obj, ensure_ascii=False)
+        if how == "truncate":
+            return text[: max(0, len(text) - 2)]
+        if how == "trail":
+            return text + " x"
+        if how == "repeat" and obj:
+            k = next(iter(obj))
+            return text[:-1] + ", " + json.dumps(k) + ": 1}"
+        if how == "array":
+            return "[" + text + "]"
+        if how == "pad":
+            return " \t" + text + " "
+        return text
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.tuples(objects, damage), min_size=30, max_size=30))
+    def check(cases):
+        lines = [render(o, d) for o, d in cases]
+        got = {r["line_no"]: r["corrupt"] for r in rec.parse_posts(_lines(lines_df, lines)).collect()}
+        assert [got[i + 1] for i in range(len(lines))] == [brute.parse(v) is None for v in lines]
+
+    check()
