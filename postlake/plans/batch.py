@@ -91,50 +91,62 @@ def _collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive line as a record, with corrupt and delete-notice flags and the post id."""
     return _records(spark, data_dir).select("file_path", "line_no", "corrupt", "is_delete", "post_id", "record")
 
 
 def filter_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose record has both a repost author id and a time key (null values count)."""
     return rec.filter_present(_records(spark, data_dir), PRESENT_PATHS).select("file_path", "line_no")
 
 
 def complete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that are complete posts, with their post id."""
     return rec.complete_posts(_records(spark, data_dir)).select("file_path", "line_no", "post_id")
 
 
 def post_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per complete-post line, with its file and line."""
     return _docs(spark, data_dir)
 
 
 def fallback_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per record with a user id; blank text when the record has no created_at."""
     return rec.fallback_docs(_records(spark, data_dir))
 
 
 def key_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record keyed by user with a one-document list, or by '000' with an empty list."""
     return rec.key_by_user(_records(spark, data_dir))
 
 
 def retweet_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One (original author, reposter) edge per repost line with a usable time."""
     return _edges(spark, data_dir)
 
 
 def project_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geo point of records having both created_at and geo keys."""
     return rec.project_geo(_records(spark, data_dir))
 
 
 def project_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point arrays and the place polygon of records that carry any of them."""
     return rec.project_coordinates(_records(spark, data_dir))
 
 
 def project_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post id, user id, raw time and text of records with created_at."""
     return rec.project_post_fields(_records(spark, data_dir))
 
 
 def scan_posts_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records in the declared post columns, with presence flags."""
     return rec.scan_posts_typed(_records(spark, data_dir))
 
 
 def preview_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 smallest post ids of the archive, nulls last."""
     return rec.preview_ids(_records(spark, data_dir))
 
 
@@ -144,18 +156,22 @@ def _times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's raw millisecond time and its first ten digits as seconds."""
     return _times(spark, data_dir).select("file_path", "line_no", "raw", ftime.epoch_seconds("raw").alias("seconds"))
 
 
 def utc_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's time as a UTC instant in whole seconds."""
     return _times(spark, data_dir).select("file_path", "line_no", ftime.utc_timestamp("raw").alias("ts"))
 
 
 def utc_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's UTC calendar day."""
     return _times(spark, data_dir).select("file_path", "line_no", ftime.utc_day("raw").alias("day"))
 
 
 def utc_day_us(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's UTC day written MM/dd/yyyy."""
     return _times(spark, data_dir).select("file_path", "line_no", ftime.utc_day_us("raw").alias("day_us"))
 
 
@@ -163,30 +179,37 @@ def utc_day_us(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts of each user and UTC day, in time order."""
     return agg.texts_per_user_day(_docs(spark, data_dir))
 
 
 def first_text_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first document of each user and UTC day."""
     return agg.first_text_per_user_day(_docs(spark, data_dir))
 
 
 def retweeter_id_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per original author, the exact sum of the reposters' user ids."""
     return agg.retweeter_id_sum(_edges(spark, data_dir))
 
 
 def retweeters_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per original author, the reposters' ids ascending with repeats, and their count."""
     return agg.retweeters_per_author(_edges(spark, data_dir))
 
 
 def min_retweeter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per original author, the smallest reposter id."""
     return agg.min_retweeter(_edges(spark, data_dir))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every space-separated piece of the raw lines."""
     return agg.word_count(tables.archive_lines(spark, data_dir))
 
 
 def docs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user key, all its documents in one list."""
     return agg.docs_per_user(rec.key_by_user(_records(spark, data_dir)))
 
 
@@ -194,30 +217,37 @@ def docs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fields of every document, as a search hit shows them."""
     return rec.select_fields(_collection(spark, data_dir), search.HIT_FIELDS)
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text split on single spaces."""
     return _collection(spark, data_dir).select("usr_id", "ttext", ftext.split_words("ttext").alias("pieces"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's search tokens."""
     return _collection(spark, data_dir).select("ttext", ftext.tokenize("ttext").alias("tokens"))
 
 
 def docs_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as one JSON object, nulls kept."""
     return fjson.docs_to_json(_collection(spark, data_dir).select(*rec.DOC_COLUMNS))
 
 
 def match_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents sharing a token with the configured text."""
     return search.match_text(_collection(spark, data_dir), MATCH_TEXT).select(*rec.DOC_COLUMNS)
 
 
 def since_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents dated on or after the configured day."""
     return search.since_date(_collection(spark, data_dir), SINCE_DAY).select(*rec.DOC_COLUMNS)
 
 
 def count_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of documents matching the configured text and day."""
     return agg.count_hits(_collection(spark, data_dir), COUNT_TEXT, COUNT_SINCE)
 
 
@@ -227,6 +257,7 @@ def limit_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 25 documents matching the configured text and day, in hit order."""
     return search.search_docs(_collection(spark, data_dir), DOC_SEARCH_TEXT, DOC_SEARCH_SINCE)
 
 
@@ -241,14 +272,17 @@ def search_first_texts(spark: SparkSession, data_dir: str, text: str = FLAGSHIP_
 
 
 def batch_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 25 ranked hits for every stored search request."""
     return search.batch_search_requests(tables.read_table(spark, data_dir, tables.REQUESTS), _collection(spark, data_dir))
 
 
 def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of matching documents for every stored search request."""
     return search.search_hit_counts(tables.read_table(spark, data_dir, tables.REQUESTS), _collection(spark, data_dir))
 
 
 def match_any_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten probes of an ad hoc index whose values share a token with the configured word."""
     probes = tables.read_table(spark, data_dir, tables.PROBES).filter(F.col("index_name") == PROBE_INDEX)
     return search.match_any_field(probes, PROBE_TEXT).select("probe_id", "body")
 
@@ -273,6 +307,7 @@ def _deduped(spark: SparkSession, data_dir: str, extras: bool = True) -> DataFra
 
 
 def daily_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, reposts, delete notices, distinct authors and posts per UTC day."""
     return reports.daily_feed_activity(_records(spark, data_dir))
 
 
@@ -287,38 +322,47 @@ def delete_lag_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, posts that reached their file over two minutes late."""
     return reports.late_arrival_report(_records(spark, data_dir))
 
 
 def top_terms_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms in the most distinct posts per day."""
     return reports.top_terms_per_day(_deduped(spark, data_dir, extras=False))
 
 
 def hashtag_counts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag uses and posts per day and lower-cased tag."""
     return reports.hashtag_counts_per_day(_deduped(spark, data_dir))
 
 
 def geo_posts_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geotagged posts per day and country code, with their mean point."""
     return reports.geo_posts_per_place(_deduped(spark, data_dir))
 
 
 def mutual_retweeters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User pairs who reposted each other, with edge counts both ways."""
     return reports.mutual_retweeters(_edges(spark, data_dir))
 
 
 def top_reposted_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most reposted authors per day."""
     return reports.top_reposted_authors(_edges(spark, data_dir, with_day=True))
 
 
 def listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed object compared with the archive's lines."""
     return quality.listing_audit(tables.read_table(spark, data_dir, tables.LISTING), tables.archive_lines(spark, data_dir))
 
 
 def first_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first nine listed objects in key order, numbered."""
     return quality.first_files(tables.read_table(spark, data_dir, tables.LISTING), 9)
 
 
 def kv_hash_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh reposter-id sums compared with the stored hash values."""
     sums = agg.retweeter_id_sum(_edges(spark, data_dir)).filter(F.col("author_id").isNotNull() & F.col("id_sum").isNotNull())
     computed = sums.select(F.col("author_id").cast("string").alias("field"), F.col("id_sum").cast("string").alias("computed"))
     stored = tables.read_table(spark, data_dir, tables.KV).filter(F.col("namespace") == "retweet_sums").select(
@@ -328,6 +372,7 @@ def kv_hash_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The union schema of the archive's records, one row per path."""
     return archive.profile_schema(spark, _records(spark, data_dir))
 
 
@@ -340,10 +385,12 @@ def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct posting users per UTC day."""
     return sketches.approx_distinct_per_group(_docs(spark, data_dir), "ttimes", "usr_id", "users")
 
 
 def approx_repost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, quantiles of reposts per author."""
     per_author = (
         _edges(spark, data_dir, with_day=True)
         .filter(F.col("author_id").isNotNull())
@@ -367,6 +414,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = HEAVY_HITTER_C
 
 
 def sample_docs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded one-percent sample of the stored documents."""
     return sketches.sample_rows(_collection(spark, data_dir).select(*rec.DOC_COLUMNS), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
@@ -374,14 +422,17 @@ def sample_docs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retweet_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped by repost connectivity, ignoring direction."""
     return graph_ops.retweet_components(_edges(spark, data_dir).checkpoint(eager=True))
 
 
 def retweet_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of users over the repost graph."""
     return graph_ops.pagerank(_edges(spark, data_dir).checkpoint(eager=True))
 
 
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every post, the first post of its reply thread."""
     posts = _deduped(spark, data_dir).select("post_id", "reply_to").checkpoint(eager=True)
     return graph_ops.thread_roots(posts)
 
