@@ -5,7 +5,7 @@ with one small action per round to test convergence. Each round's node table
 is checkpointed to the session's shared checkpoint folder, so plans and
 lineage stay one round deep and a lost executor recomputes at most one round.
 
-* ``connected_components``: min-label propagation with pointer jumping.
+* ``connected_components``: smallest labels handed to neighbours and along label trees.
 * ``pagerank``: weighted PageRank with uniform teleport and dangling mass.
 * ``thread_roots``: pointer jumping (path doubling) along reply links, so a
   thread of depth d needs about log2(d) rounds.
@@ -49,35 +49,31 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its undirected connected component.
 
-    ``nodes(user_id)``, ``links(src, dst)`` with both directions present. Each
-    round takes the minimum label over each node's neighbours, then jumps each
-    label to its own label (pointer jumping), which shortens long chains.
+    ``nodes(user_id)``, ``links(src, dst)`` with both directions present; every
+    round reads the links, so pass a stored or checkpointed table. In each round
+    a node takes the smallest label among its neighbours, hands it on to the
+    node that its old label names, and then takes the label of the node that its
+    new label names. So labels travel along whole trees, and even a long chain
+    needs few rounds. The loop ends when a round changes nothing.
     Returns ``user_id, component``.
     """
-    labels = nodes.select("user_id", F.col("user_id").alias("component")).checkpoint(eager=True)
-    # the edge list is hash-partitioned by source once and kept, so each round
-    # shuffles only the labels to meet it
-    links = links.repartition("src").persist()
-    for i in range(max_rounds):
-        nbr = links.join(labels.withColumnRenamed("user_id", "src"), "src").groupBy("dst").agg(
-            F.min("component").alias("m")
-        )
-        upd = labels.join(nbr.withColumnRenamed("dst", "user_id"), "user_id", "left").select(
-            "user_id", F.least("component", F.coalesce("m", "component")).alias("component")
+    labels = nodes.select("user_id", F.col("user_id").alias("component")).distinct().checkpoint()
+    while True:
+        seen = links.join(labels.withColumnRenamed("user_id", "src"), "src").groupBy(F.col("dst").alias("user_id")).agg(F.min("component").alias("seen"))
+        own = labels.join(seen, "user_id", "left").select("user_id", F.col("component").alias("old"), F.least("component", "seen").alias("new"))
+        handed = own.filter("new < old").select(F.col("old").alias("user_id"), F.lit(None).cast("bigint").alias("old"), "new")
+        lowered = own.unionByName(handed).groupBy("user_id").agg(F.max("old").alias("old"), F.min("new").alias("new"))
+        target = lowered.select(F.col("user_id").alias("at"), F.col("new").alias("next"))
+        labels = (
+            lowered.join(target, F.col("new") == F.col("at"), "left")
+            .select("user_id", F.least("new", "next").alias("component"), (F.least("new", "next") < F.col("old")).alias("changed"))
+            .checkpoint()
         )
-        jumped = upd.alias("a").join(
-            upd.alias("b"), F.col("a.component") == F.col("b.user_id"), "left"
-        ).select(F.col("a.user_id"), F.least(F.col("a.component"), F.coalesce(F.col("b.component"), F.col("a.component"))).alias("component"))
-        jumped = _checkpoint(jumped, i)
-        changed = jumped.join(labels, ["user_id", "component"], "left_anti").count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+        if labels.filter("changed").isEmpty():
+            return labels.select("user_id", "component")
 
 
 def retweet_components(edges: DataFrame) -> DataFrame:
