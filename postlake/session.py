@@ -8,6 +8,7 @@ machine-local temporary folder: a caller without that setting gets an error.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,3 +61,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def release_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps that are over.
+
+    Spark deletes them once the driver has dropped the plans that made them, which
+    it otherwise notices half an hour apart. Long jobs that store their steps'
+    results call this between steps, so their disk use is that of the largest step.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
