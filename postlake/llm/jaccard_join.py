@@ -7,8 +7,10 @@ once. Two sets are linked when their Jaccard similarity reaches the threshold.
   could share. Two of them are similar exactly if they have such a subset in
   common that is large enough for their sizes, so no text is looked at again.
 * **Large sets** enter inverted lists. Shingles are ordered by how common they are;
-  two similar sets must share one of the first few in that order, so only those are
-  listed, and common passages fall out of the lists. Counts of all shingles are
+  two similar sets must share some of the first fifth in that order, so only those
+  are listed, and common passages fall out of the lists. As a little more than a
+  fifth is listed, one list in common isn't enough: sets that share a rare passage
+  and no more are ruled out by the number of their lists. Counts of all shingles are
   kept in a table of fixed size; where several fall into one slot only the order
   suffers, not the result.
 * **The boundary** is the set size at which all subsets and all list entries
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 
 from postlake.llm.bytewords import Words, mix, runs, split_batch
 from postlake.operators.graph import connected_components
-from postlake.session import work_path
+from postlake.session import release_finished_shuffles, work_path
 
 SHINGLE, PERCENT = 5, 80
 SLOTS, SLICES = 1 << 20, 16  # counters of shingles, and the rows that hold them
@@ -62,6 +64,11 @@ def needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def shared_lists(need: int) -> int:
+    """How many more entries than one must be listed, and so be shared, by the least overlap."""
+    return need // 12
+
+
 def subsets(s: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Size and hash of each subset that a similar set could share."""
     for k in range(needed(len(s), percent), len(s) + 1):
@@ -147,7 +154,8 @@ def _entries(docs: DataFrame, k: int, percent: int, small: int, counts, buckets:
                             held.setdefault(common, []).append(entries([key], me, size))
                     if size * 100 >= percent * (small + 1):
                         order = np.argsort(frequency[(s >> np.uint64(44)).astype(np.int64)], kind="stable")
-                        first = s[order[: size - needed(size, percent) + 1]]
+                        need = needed(size, percent)
+                        first = s[order[: size - need + 1 + shared_lists(need)]]
                         held.setdefault(0, []).append(entries(first, me, size))
                         n += len(first)
                 if n > 2 * PER_BUCKET:
@@ -228,12 +236,18 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
 
     _lists(_entries(docs, k, percent, small, counts, buckets)).write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
-    large = lists.filter("common = 0")
+    release_finished_shuffles(spark)
+    least = lambda size: F.floor((size * percent + 99) / 100)  # the least overlap, and the least size of a partner
+    shared = lambda size: 1 + F.floor(least(size) / 12)
+    enough = lists.filter("common = 0").groupBy("set_id").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    enough = enough.filter(F.col("n") >= shared(least(F.col("size")))).select("set_id")
+    large = lists.filter("common = 0").join(enough, "set_id")
     firsts = documents.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
 
-    wanted = large.select("set_id").distinct().join(firsts, "set_id").select(F.col("first_doc").alias("doc_id"))
+    wanted = enough.join(firsts, "set_id").select(F.col("first_doc").alias("doc_id"))
     _sets(docs.select("doc_id", "text").join(wanted.distinct(), "doc_id"), k).dropDuplicates(["set_id"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
+    release_finished_shuffles(spark)
 
     fits = lambda x, y: (F.col(x) * 100 >= F.col(y) * percent) & (F.col(y) * 100 >= F.col(x) * percent)
     similar = F.col("common") * 100 >= (F.col("size") + F.col("lead_size") - F.col("common")) * percent
@@ -247,7 +261,8 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
     open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     rest = labelled.join(open_keys, "key").checkpoint()
     other = rest.toDF("key", "b", "size_b", "component_b")
-    pairs = rest.withColumnRenamed("set_id", "a").join(other, "key").filter("component < component_b").filter(fits("size", "size_b")).select("a", "b").distinct()
+    pairs = rest.withColumnRenamed("set_id", "a").join(other, "key").filter("component < component_b").filter(fits("size", "size_b"))
+    pairs = pairs.groupBy("a", "b", "size", "size_b").count().filter(F.col("count") >= F.least(shared(F.col("size")), shared(F.col("size_b")))).select("a", "b")
     found = _components(links.union(_verified(pairs, sets, percent)))
 
     named = firsts.join(found, "set_id")

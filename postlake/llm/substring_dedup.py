@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.bytewords import _M1, Words, mix, runs, split_batch
-from postlake.session import work_path
+from postlake.session import release_finished_shuffles, work_path
 
 WINDOW, PREFIX = 35, 8
 PER_BUCKET = 1 << 20  # suffixes that one part holds, about
@@ -154,6 +154,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, text: str = "text")
     several = prefixes.groupBy("prefix").count().filter("count > 1").select("prefix")
     marked = prefixes.join(several, "prefix").groupBy("row").agg(F.collect_set("prefix").alias("prefixes"))
     suffixes = _suffixes(rows.join(marked, "row"), window, buckets)
+    release_finished_shuffles(spark)
     places = _repeated(suffixes, buckets).groupBy("row").agg(F.collect_list("places").alias("places"))
     return rows.join(places, "row", "left").select("document", "text", "places")
 
