@@ -17,7 +17,7 @@ once. Two sets are linked when their Jaccard similarity reaches the threshold.
   together cost the least, from the sizes found in the corpus.
 
 Lists are then turned into links without all pairs of a list: each set is first
-compared with the one set that leads most lists it is in. Only where sets of one
+compared with one that leads most lists it is in, and may so be the common source. Only where sets of one
 list are still in different components are they compared pair by pair. So
 components are exact, and a group of n near copies costs about n comparisons.
 
@@ -169,7 +169,7 @@ def _entries(docs: DataFrame, k: int, percent: int, small: int, counts, buckets:
 
 
 def _lists(entries: DataFrame) -> DataFrame:
-    """Entries of every list with two sets or more, each with the list's leading set: the smallest, then by id."""
+    """Entries of every list with two sets or more, each with the smallest set of the list."""
 
     def run(t: pa.Table) -> pa.Table:
         found = []
@@ -240,8 +240,12 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
     least = lambda size: F.floor((size * percent + 99) / 100)  # the least overlap, and the least size of a partner
     shared = lambda size: 1 + F.floor(least(size) / 12)
     enough = lists.filter("common = 0").groupBy("set_id").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-    enough = enough.filter(F.col("n") >= shared(least(F.col("size")))).select("set_id")
-    large = lists.filter("common = 0").join(enough, "set_id")
+    enough = enough.filter(F.col("n") >= shared(least(F.col("size")))).select("set_id", (F.col("n") / F.col("size")).alias("share"))
+    enough.write.parquet(f"{path}/enough")
+    enough = spark.read.parquet(f"{path}/enough")
+    large = lists.filter("common = 0").join(enough, "set_id").select("key", "set_id", "size", "share")
+    # the set that shares most of its entries is the nearest to what the others were copied from
+    leads = large.groupBy("key").agg(F.max(F.struct("share", "set_id", "size")).alias("lead"))
     firsts = documents.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
 
     wanted = enough.join(firsts, "set_id").select(F.col("first_doc").alias("doc_id"))
@@ -252,7 +256,8 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
     fits = lambda x, y: (F.col(x) * 100 >= F.col(y) * percent) & (F.col(y) * 100 >= F.col(x) * percent)
     similar = F.col("common") * 100 >= (F.col("size") + F.col("lead_size") - F.col("common")) * percent
     sure = lists.filter("common > 0 and set_id != lead").filter(similar).select(F.col("set_id").alias("a"), F.col("lead").alias("b")).distinct()
-    led = large.filter("set_id != lead").filter(fits("size", "lead_size")).groupBy("set_id", "lead").count()
+    led = large.join(leads.select("key", F.col("lead.set_id").alias("lead"), F.col("lead.size").alias("lead_size")), "key")
+    led = led.filter("set_id != lead").filter(fits("size", "lead_size")).groupBy("set_id", "lead").count()
     stars = led.groupBy("set_id").agg(F.max_by("lead", F.struct("count", "lead")).alias("b")).withColumnRenamed("set_id", "a")
     links = _verified(stars, sets, percent).union(sure).checkpoint()
 

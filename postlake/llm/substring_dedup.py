@@ -120,21 +120,32 @@ def _suffixes(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     return docs.select("row", "text", "prefixes").mapInArrow(run, "bucket long, suffixes binary")
 
 
+def _by_row(s: np.ndarray) -> list[np.ndarray]:
+    s = s[np.argsort(s["row"], kind="stable")]
+    return np.split(s, np.flatnonzero(s["row"][1:] != s["row"][:-1]) + 1) if len(s) else []
+
+
 def _repeated(suffixes: DataFrame, buckets: int) -> DataFrame:
     """``row, places``: where windows that occur again start, as packed 32-bit numbers."""
 
-    def run(t: pa.Table) -> pa.Table:
+    def compare(t: pa.Table) -> pa.Table:
         s = np.concatenate([np.frombuffer(x.as_buffer(), SUFFIX) for x in t.column("suffixes")])
         if t.column("bucket")[0].as_py() < buckets:
             s = s[np.argsort(s["key"], kind="stable")]
             same = s["key"][1:] == s["key"][:-1]
             s = s[np.r_[False, same] | np.r_[same, False]]
-        s = s[np.argsort(s["row"], kind="stable")]
-        first = np.flatnonzero(np.r_[True, s["row"][1:] != s["row"][:-1]][: len(s)])
-        places = [x.tobytes() for x in np.split(s["at"], first[1:])] if len(s) else []
-        return pa.table({"row": pa.array(s["row"][first], pa.int64()), "places": pa.array(places, pa.binary())})
+        home = s["row"] % buckets
+        order = np.argsort(home, kind="stable")
+        homes, first = np.unique(home[order], return_index=True)
+        parts = np.split(s[order], first[1:]) if len(s) else []
+        return pa.table({"home": pa.array(homes, pa.int64()), "found": pa.array([x.tobytes() for x in parts], pa.binary())})
 
-    return suffixes.groupBy("bucket").applyInArrow(run, "row long, places binary")
+    def gather(t: pa.Table) -> pa.Table:
+        parts = _by_row(np.concatenate([np.frombuffer(x.as_buffer(), SUFFIX) for x in t.column("found")]))
+        return pa.table({"row": pa.array([int(x["row"][0]) for x in parts], pa.int64()), "places": pa.array([x["at"].tobytes() for x in parts], pa.binary())})
+
+    found = suffixes.groupBy("bucket").applyInArrow(compare, "home long, found binary")
+    return found.groupBy("home").applyInArrow(gather, "row long, places binary")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
@@ -152,10 +163,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, text: str = "text")
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), prefixes.count() * (window - PREFIX) // 2 // PER_BUCKET)
 
     several = prefixes.groupBy("prefix").count().filter("count > 1").select("prefix")
-    marked = prefixes.join(several, "prefix").groupBy("row").agg(F.collect_set("prefix").alias("prefixes"))
-    suffixes = _suffixes(rows.join(marked, "row"), window, buckets)
+    prefixes.join(several, "prefix").groupBy("row").agg(F.collect_set("prefix").alias("prefixes")).write.parquet(f"{path}-repeated")
+    release_finished_shuffles(spark)
+    marked = spark.read.schema("row long, prefixes array<long>").parquet(f"{path}-repeated")
+    _repeated(_suffixes(rows.join(marked, "row"), window, buckets), buckets).write.parquet(f"{path}-places")
     release_finished_shuffles(spark)
-    places = _repeated(suffixes, buckets).groupBy("row").agg(F.collect_list("places").alias("places"))
+    places = spark.read.schema("row long, places binary").parquet(f"{path}-places")
     return rows.join(places, "row", "left").select("document", "text", "places")
 
 
@@ -163,7 +176,7 @@ def _removed(n: int, places: pa.Scalar, window: int) -> np.ndarray:
     """Which of ``n`` words some repeated window covers."""
     edge = np.zeros(n + 1, np.int64)
     if places.is_valid:
-        at = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in places.values]))
+        at = np.unique(np.frombuffer(places.as_buffer(), "<u4"))
         edge[at] += 1
         edge[at + window] -= 1
     return np.cumsum(edge[:-1]) > 0
