@@ -8,12 +8,15 @@ way of cutting a text says why it may. What a memo holds is bounded: beyond
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
-LIMIT = 1_000_000
+LIMIT = 1_500_000
+#: Latin letters, then punctuation: one match of the split pattern, or two.
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,!?;:]*")
 
 
 @lru_cache(4)
@@ -30,15 +33,35 @@ class WordIds(dict):
 
     def __init__(self, path: str, lead: str = ""):
         self.path, self.lead = path, lead
+        vocabulary = load(path).get_vocab()
+        #: tokens that begin a word after a space, or else those that end a match
+        self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.edge[[i for t, i in vocabulary.items() if (t.startswith("Ġ") if lead else t.endswith("</w>"))]] = True
 
     def learn(self, words: set[str]) -> None:
         if len(self) > LIMIT:
             self.clear()
-        new = list(words.difference(self))
-        for k in range(0, len(new), 20_000):
-            part = new[k : k + 20_000]
-            found = load(self.path).encode_batch_fast([self.lead + w for w in part], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
+        new = words.difference(self)
+        plain = [w for w in new if _PLAIN.fullmatch(w)] if self.edge.any() else []
+        self._learn_together(plain)
+        rest = list(new.difference(plain))
+        found = load(self.path).encode_batch_fast([self.lead + w for w in rest], add_special_tokens=False)
+        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found, strict=True))
+
+    def _learn_together(self, words: list[str], group: int = 100) -> None:
+        """Encode plain words a hundred at a time; their tokens show where each begins or ends."""
+        groups = [words[k : k + group] for k in range(0, len(words), group)]
+        found = load(self.path).encode_batch_fast([self.lead + " ".join(g) for g in groups], add_special_tokens=False)
+        for g, e in zip(groups, found, strict=True):
+            ids = np.array(e.ids, "<u4")
+            edges = np.flatnonzero(self.edge[ids])
+            if self.lead:
+                ends = np.append(edges[1:], len(ids))
+            else:
+                ends = edges[np.cumsum([2 - w[-1].isalpha() for w in g]) - 1] + 1
+            raw, begin = ids.tobytes(), 0
+            for w, end in zip(g, (4 * ends).tolist(), strict=True):
+                self[w], begin = raw[begin:end], end
 
 
 @lru_cache(4)
