@@ -27,7 +27,7 @@ def epoch_seconds(raw: Column | str) -> Column:
     characters are not all ASCII digits. Never raises.
     """
     head = F.substring(_col(raw), 1, 10)
-    return F.when(head.rlike("^[0-9]{10}$"), head.cast("bigint"))
+    return F.when(head.rlike(r"^[0-9]{10}\z"), head.cast("bigint"))
 
 
 def utc_timestamp(raw: Column | str) -> Column:
@@ -58,7 +58,7 @@ def format_day_us(day: Column | str) -> Column:
 def millis_or_null(raw: Column | str) -> Column:
     """The whole millisecond string as a BIGINT when it is all digits, else null."""
     c = _col(raw)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def has_usable_time(raw: Column | str) -> Column:

@@ -135,6 +135,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
         dangling = stats["dangling"] or 0.0
         if stats["l1"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['l1']} after {max_rounds} rounds")
     return ranks.select("user_id", "rank")
 
 

@@ -68,16 +68,19 @@ def parse_posts(lines: DataFrame, strict: bool = False, keep_value: bool = False
     when a caller selects it.
     """
     passthrough = [c for c in lines.columns if c != "value"]
+    # the parser stops after one value, so a number made from the line follows it: only
+    # where the line is exactly one value is that number the array's second element
+    line_mark = F.xxhash64("value")
     wrapped = _once(
         lines,
         passthrough + ["value"],
-        _w=F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]"))),
+        _w=F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(","), line_mark.cast("string"), F.lit("]"))),
     )
     single_object = (
         F.col("value").rlike(_OBJECT_START)
         & F.col("value").rlike(_OBJECT_END)
         & F.col("_w").isNotNull()
-        & F.try_variant_get("_w", "$[1]", "variant").isNull()
+        & F.coalesce(F.try_variant_get("_w", "$[1]", "bigint") == line_mark, F.lit(False))
     )
     parsed = _once(
         wrapped,

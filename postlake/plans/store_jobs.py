@@ -87,9 +87,10 @@ def ingest_first_nine_files(spark: SparkSession, data_dir: str, n: int = FIRST_F
         F.broadcast(numbered.select(F.col("path").alias("file_path"), "file_no")), "file_path"
     )
     out = session.work_path(spark, "per-file")
-    keyed.select("file_no", "user_key", "docs").write.mode("errorifexists").partitionBy("file_no").parquet(out)
+    keyed = keyed.select("file_no", "user_key", "docs")
+    keyed.write.mode("errorifexists").partitionBy("file_no").parquet(out)
     log.info("processed %d files", numbered.count())
-    return spark.read.parquet(out).select(F.col("file_no").cast("int"), "user_key", "docs")
+    return spark.read.schema(keyed.schema).parquet(out).select(F.col("file_no").cast("int"), "user_key", "docs")
 
 
 def dedupe_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def dedupe_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     d = reports.dedupe_post_versions(rec.parse_posts(tables.archive_lines(spark, data_dir)))
     out = session.work_path(spark, "posts")
     d.hint("rebalance", "ttimes").write.mode("errorifexists").partitionBy("ttimes").parquet(out)
-    return spark.read.parquet(out).select(*reports.DEDUPE_COLUMNS)
+    return spark.read.schema(d.schema).parquet(out).select(*reports.DEDUPE_COLUMNS)
 
 
 def validate_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +109,13 @@ def validate_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def split_good_and_bad(lines: DataFrame, staging_path: str) -> tuple[str, str]:
+def split_good_and_bad(lines: DataFrame, staging_path: str) -> tuple[DataFrame, DataFrame]:
     """Parse the lines once and write good documents and bad lines to two folders of one table.
 
     Complete posts become documents (``kind=doc``); lines that are neither
     complete posts nor delete notices keep their raw value and reason
     (``kind=bad``); delete notices are neither. One parse and one write serve
-    both outputs. Returns the two folders.
+    both outputs, and either may be empty. Returns the documents and the bad lines.
     """
     recs = rec.parse_posts(lines, keep_value=True)
     complete = rec.is_complete_post(rec.REC)
@@ -127,7 +128,9 @@ def split_good_and_bad(lines: DataFrame, staging_path: str) -> tuple[str, str]:
         *rec.post_doc_columns(),
     ).filter(F.col("kind").isNotNull())
     out.write.mode("errorifexists").partitionBy("kind").parquet(staging_path)
-    return f"{staging_path}/kind=doc", f"{staging_path}/kind=bad"
+    staged = lines.sparkSession.read.schema(out.schema).parquet(staging_path)
+    bad = staged.filter("kind = 'bad'").select("file_path", "line_no", "reason", "value")
+    return staged.filter("kind = 'doc'").select(*rec.DOC_COLUMNS), bad
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +139,9 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     The archive is parsed once: good documents and bad lines are written in
     one pass, then the documents are appended to the collection from there.
     """
-    docs_path, bad_path = split_good_and_bad(tables.archive_lines(spark, data_dir), session.work_path(spark, "split"))
-    good = spark.read.parquet(docs_path).select(*rec.DOC_COLUMNS)
+    good, bad = split_good_and_bad(tables.archive_lines(spark, data_dir), session.work_path(spark, "split"))
     ingest_into(spark, good, _table_name("docs"), session.work_path(spark, "docs"))
-    return spark.read.parquet(bad_path).select("file_path", "line_no", "reason", "value")
+    return bad
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:

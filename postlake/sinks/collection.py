@@ -109,14 +109,15 @@ def purge_posts(spark: SparkSession, name: str, deleted_ids: DataFrame, staging_
     folders with dynamic partition overwrite. Returns the rewritten days.
     """
     docs = scan_docs(spark, name)
-    ids = deleted_ids.select("post_id").filter(F.col("post_id").isNotNull()).distinct()
+    ids = deleted_ids.select("post_id").filter(F.col("post_id").isNotNull()).distinct().checkpoint()
     days = [r["ttimes"] for r in docs.join(ids, "post_id", "left_semi").select("ttimes").distinct().collect()]
     if not days:
         return []
     affected = docs.filter(F.col("ttimes").isin(days))
     survivors = affected.join(ids, "post_id", "left_anti")
-    survivors.select(*DOC_COLUMNS).write.mode("errorifexists").partitionBy("ttimes").parquet(staging_path)
-    staged = spark.read.parquet(staging_path).select(*DOC_COLUMNS)
+    survivors = survivors.select(*DOC_COLUMNS)
+    survivors.write.mode("errorifexists").partitionBy("ttimes").parquet(staging_path)
+    staged = spark.read.schema(survivors.schema).parquet(staging_path).select(*DOC_COLUMNS)
     _overwrite_days(spark, name, staged, days)
     return days
 
@@ -135,7 +136,7 @@ def _overwrite_days(spark: SparkSession, name: str, rows: DataFrame, days: Seque
 
     Written to the table's location with dynamic partition overwrite, so day
     folders without rows in ``rows`` are left alone; a day that ends up with
-    no rows is dropped from the table.
+    no rows is first emptied, so that its files are gone too, then dropped.
     """
     loc = table_location(spark, name)
     rows.select(*DOC_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -144,5 +145,8 @@ def _overwrite_days(spark: SparkSession, name: str, rows: DataFrame, days: Seque
     present = {r["ttimes"] for r in rows.select("ttimes").distinct().collect()}
     for d in days:
         if d not in present:
+            columns = [c.split() for c in DOC_SCHEMA_DDL.split(", ") if not c.startswith("ttimes ")]
+            nothing = ", ".join(f"CAST(NULL AS {kind}) AS {c}" for c, kind in columns)
+            spark.sql(f"INSERT OVERWRITE {_q(name)} PARTITION (ttimes = DATE '{d.isoformat()}') SELECT {nothing} WHERE false")
             spark.sql(f"ALTER TABLE {_q(name)} DROP IF EXISTS PARTITION (ttimes = DATE '{d.isoformat()}')")
     spark.catalog.refreshTable(name)

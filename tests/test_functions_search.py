@@ -117,11 +117,11 @@ def test_batch_requests_and_hit_counts_match_plain_python(spark, small_dir):
 def test_match_any_field_searches_values_not_keys(spark):
     # made-up readings
     probes = spark.createDataFrame(
-        [(1, '{"timeStamp":201709021230,"wind":20,"wban":528}'), (2, '{"wind":"528","wban":7}'), (3, '{"wban":5281}')],
+        [(1, '{"depth":4,"buoy":613}'), (2, '{"depth":"613","buoy":9}'), (3, '{"buoy":6130}')],
         "probe_id bigint, body string",
     )
-    assert [r["probe_id"] for r in search.match_any_field(probes, "528").collect()] == [1, 2]
-    assert search.match_any_field(probes, "wban").count() == 0
+    assert [r["probe_id"] for r in search.match_any_field(probes, "613").collect()] == [1, 2]
+    assert search.match_any_field(probes, "buoy").count() == 0
 
 
 def test_since_date_prunes_partitions(spark, small_dir, tmp_path):

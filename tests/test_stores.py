@@ -169,8 +169,6 @@ def test_split_good_and_bad_in_one_pass(spark, small_dir, tmp_path):
     from postlake.operators import quality
 
     lines = tables.archive_lines(spark, small_dir)
-    docs_path, bad_path = store_jobs.split_good_and_bad(lines, str(tmp_path / "split"))
-    good = spark.read.parquet(docs_path).select(*rec.DOC_COLUMNS)
-    bad = spark.read.parquet(bad_path).select("file_path", "line_no", "reason", "value")
+    good, bad = store_jobs.split_good_and_bad(lines, str(tmp_path / "split"))
     assert _rows(good) == _rows(store_jobs.month_docs(lines))
     assert _rows(bad) == _rows(quality.quarantine_bad_lines(rec.parse_posts(lines, keep_value=True)))
