@@ -17,9 +17,12 @@ once. Two sets are linked when their Jaccard similarity reaches the threshold.
   together cost the least, from the sizes found in the corpus.
 
 Lists are then turned into links without all pairs of a list: each set is first
-compared with one that leads most lists it is in, and may so be the common source. Only where sets of one
-list are still in different components are they compared pair by pair. So
-components are exact, and a group of n near copies costs about n comparisons.
+compared with one that leads most lists it is in, and may so be the common source.
+What is left are sets of one list in different components, mostly copies changed too
+much to be similar to their source. Two of those have at most as much of the source in
+common as the one that kept less of it, so they are only compared if that is enough or
+if they share shingles that the source lacks. So components are exact, and a group of n
+near copies costs about n comparisons.
 
 Shingles and sets are identified by 64-bit hashes (see ``bytewords``).
 """
@@ -32,7 +35,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.bytewords import Words, mix, runs, split_batch
@@ -192,20 +195,93 @@ def _lists(entries: DataFrame) -> DataFrame:
     return entries.groupBy("bucket").applyInArrow(run, schema)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of ``pairs(a, b)``, those whose sets are similar."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b, similar, common, outside`` of ``pairs(a, b)``.
+
+    ``common`` counts the shingles in both, ``outside`` lists those of ``a`` only; it is
+    null where they are more than half of ``a``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ok = []
+            similar, commons, outside = [], [], []
             for x, y in zip(batch.column("in_a"), batch.column("in_b"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                ok.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+                own = np.setdiff1d(x, y, assume_unique=True)
+                common = len(x) - len(own)
+                similar.append(reaches(common, len(x), len(y), percent))
+                commons.append(common)
+                outside.append(own.view(np.int64) if 2 * len(own) <= len(x) else None)
+            found = [pa.array(similar, pa.bool_()), pa.array(commons, pa.int32()), pa.array(outside, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *found], ["a", "b", "similar", "common", "outside"])
 
     both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
-    return both.select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long")
+    return both.select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long, similar boolean, common int, outside array<long>")
+
+
+def reaches(common, size, other, percent: int):
+    """Whether sets of these sizes are similar with so many shingles in common; for numbers and columns."""
+    return common * (100 + percent) >= (size + other) * percent
+
+
+def _members(rest: DataFrame, compared: DataFrame) -> DataFrame:
+    """The sets of open lists with the source they were compared with, null if they have little of it.
+
+    A set that others were compared with is its own source.
+    """
+    sources = compared.select(F.col("b").alias("set_id")).distinct().withColumn("leads", F.lit(True))
+    near = compared.filter("outside is not null").withColumnsRenamed({"a": "set_id", "b": "source"})
+    sets = rest.select("set_id", "size", "component").distinct().join(near, "set_id", "left").join(sources, "set_id", "left")
+    own = lambda mine, other: F.when(F.col("leads"), mine).otherwise(F.col(other)).alias(other)
+    return sets.select(
+        "set_id", "size", "component", own(F.col("set_id"), "source"), own(F.col("size"), "common"),
+        own(F.array().cast("array<long>"), "outside"), (~own(F.lit(True), "similar")).alias("stray"),
+    )
+
+
+def _same_source(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets near one source that may be similar, though in different components.
+
+    Sets similar to the source are in its component, so one of each pair is a stray that isn't.
+    """
+    fits = lambda common: reaches(common, F.col("size"), F.col("size_b"), percent)
+    apart = (F.col("component") != F.col("component_b")) & (~F.col("stray_b") | (F.col("component") < F.col("component_b")))
+    near = members.filter("source is not null").withColumn("extra", F.size("outside"))
+    renamed = lambda df: df.select(*[F.col(c).alias(c if c in ("source", "key") else f"{c}_b") for c in df.columns])
+    least = F.least("common", "common_b")
+
+    # those that share shingles which the source lacks
+    listed = near.select("set_id", "size", "component", "source", "common", "stray", "extra", F.explode("outside").alias("key"))
+    sharing = listed.filter("stray").join(renamed(listed), ["source", "key"]).filter(apart & fits(least + F.least("extra", "extra_b")))
+    sharing = sharing.groupBy("set_id", "set_id_b", "size", "size_b", "common", "common_b").agg(F.count("*").alias("n")).filter(fits(least + F.col("n")))
+
+    # those that may be similar by what they kept of the source alone
+    plain = near.select("set_id", "size", "component", "source", "common", "stray")
+    smallest = plain.groupBy("source").agg(F.min("size").alias("least_size"), F.min(F.when(F.col("stray"), F.col("size"))).alias("least_stray"))
+    plain = plain.join(smallest, "source")
+    strays = plain.filter("stray").filter(reaches(F.col("common"), F.col("size"), F.col("least_size"), percent))
+    others = plain.filter(reaches(F.col("common"), F.col("size"), F.col("least_stray"), percent))
+    keeping = strays.join(renamed(others), "source").filter(apart & fits(least))
+    return sharing.select("set_id", "set_id_b").union(keeping.select("set_id", "set_id_b")).toDF("a", "b")
+
+
+def _other_sources(rest: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets from different components and sources that share enough lists."""
+    listed = rest.join(members.select("set_id", "source"), "set_id")
+    usual = listed.filter("source is not null").groupBy("key", "source").count().groupBy("key").agg(F.max_by("source", F.struct("count", "source")).alias("usual"))
+    listed = listed.join(usual, "key", "left").select("key", "source", F.struct("component", "set_id", "size").alias("a"), (~F.coalesce(F.col("source") == F.col("usual"), F.lit(False))).alias("rare"))
+    # one of each pair isn't from the list's usual source
+    other = listed.toDF("key", "source_b", "b", "rare_b")
+    size, size_b = F.col("a.size"), F.col("b.size")
+    pairs = listed.filter("rare").join(other, "key").filter("a.component != b.component and (not rare_b or a.component < b.component)")
+    pairs = pairs.filter("source is null or source_b is null or source != source_b").filter((size * 100 >= size_b * percent) & (size_b * 100 >= size * percent))
+    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
+    return pairs.filter(F.col("count") >= F.least(_shared(size, percent), _shared(size_b, percent))).select("a.set_id", "b.set_id").toDF("a", "b")
+
+
+def _shared(size: Column, percent: int) -> Column:
+    """How many lists a set shares with any similar one at the least."""
+    return 1 + F.floor(F.floor((size * percent + 99) / 100) / 12)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -237,10 +313,9 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
     _lists(_entries(docs, k, percent, small, counts, buckets)).write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
     release_finished_shuffles(spark)
-    least = lambda size: F.floor((size * percent + 99) / 100)  # the least overlap, and the least size of a partner
-    shared = lambda size: 1 + F.floor(least(size) / 12)
+    least = lambda size: F.floor((size * percent + 99) / 100)  # the least size of a partner
     enough = lists.filter("common = 0").groupBy("set_id").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-    enough = enough.filter(F.col("n") >= shared(least(F.col("size")))).select("set_id", (F.col("n") / F.col("size")).alias("share"))
+    enough = enough.filter(F.col("n") >= _shared(least(F.col("size")), percent)).select("set_id", (F.col("n") / F.col("size")).alias("share"))
     enough.write.parquet(f"{path}/enough")
     enough = spark.read.parquet(f"{path}/enough")
     large = lists.filter("common = 0").join(enough, "set_id").select("key", "set_id", "size", "share")
@@ -259,16 +334,16 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
     led = large.join(leads.select("key", F.col("lead.set_id").alias("lead"), F.col("lead.size").alias("lead_size")), "key")
     led = led.filter("set_id != lead").filter(fits("size", "lead_size")).groupBy("set_id", "lead").count()
     stars = led.groupBy("set_id").agg(F.max_by("lead", F.struct("count", "lead")).alias("b")).withColumnRenamed("set_id", "a")
-    links = _verified(stars, sets, percent).union(sure).checkpoint()
+    compared = _compared(stars, sets, percent).checkpoint()
+    links = compared.filter("similar").select("a", "b").union(sure).checkpoint()
 
     # what the lists hold beyond the components found so far
     labelled = large.join(_components(links), "set_id", "left").select("key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
     open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     rest = labelled.join(open_keys, "key").checkpoint()
-    other = rest.toDF("key", "b", "size_b", "component_b")
-    pairs = rest.withColumnRenamed("set_id", "a").join(other, "key").filter("component < component_b").filter(fits("size", "size_b"))
-    pairs = pairs.groupBy("a", "b", "size", "size_b").count().filter(F.col("count") >= F.least(shared(F.col("size")), shared(F.col("size_b")))).select("a", "b")
-    found = _components(links.union(_verified(pairs, sets, percent)))
+    members = _members(rest, compared).checkpoint()
+    pairs = _same_source(members, percent).union(_other_sources(rest, members, percent)).distinct()
+    found = _components(links.union(_compared(pairs, sets, percent).filter("similar").select("a", "b")))
 
     named = firsts.join(found, "set_id")
     lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))

@@ -60,6 +60,24 @@ def test_jaccard_join_finds_every_component(spark):
     assert Counter(map(tuple, jaccard_join.joined(spark.createDataFrame(rows, DOCS)).collect())) == similar(rows)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_jaccard_join_of_copies_changed_too_much(spark, seed):
+    """Many copies are just too far from their source, but some of them near each other."""
+    rng = random.Random(seed)
+    source = [f"w{i}" for i in range(130)]
+    variants = [source, source[:60] + [f"v{i}" for i in range(12)] + source[60:], source[:105]]
+    rows = []
+    for k in range(300):
+        words = list(rng.choice(variants))
+        for _ in range(rng.randint(0, 9)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], ["new"], [str(rng.randrange(500))]])
+        rows.append((k, " ".join(words[: len(words) - rng.choice([0, 0, 5, 20])])))
+    want = similar(rows)
+    assert 20 < len({component for _, _, component in want}) < 250
+    assert Counter(map(tuple, jaccard_join.joined(spark.createDataFrame(rows, DOCS)).collect())) == want
+
+
 def test_jaccard_join_of_nothing(spark):
     assert jaccard_join.joined(spark.createDataFrame([], DOCS)).collect() == []
 
