@@ -19,10 +19,10 @@ once. Two sets are linked when their Jaccard similarity reaches the threshold.
 Lists are then turned into links without all pairs of a list: each set is first
 compared with one that leads most lists it is in, and may so be the common source.
 What is left are sets of one list in different components, mostly copies changed too
-much to be similar to their source. Two of those have at most as much of the source in
-common as the one that kept less of it, so they are only compared if that is enough or
-if they share shingles that the source lacks. So components are exact, and a group of n
-near copies costs about n comparisons.
+much to be similar to their source. Each is kept as its difference from the source: a bit
+for each of the source's shingles and the shingles that the source lacks. What two of
+them have in common follows from those exactly, without reading the sets again. So
+components are exact, and a group of n near copies costs about n comparisons of sets.
 
 Shingles and sets are identified by 64-bit hashes (see ``bytewords``).
 """
@@ -196,27 +196,32 @@ def _lists(entries: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b, similar, common, outside`` of ``pairs(a, b)``.
+    """``a, b, similar, common, kept, outside`` of ``pairs(a, b)``.
 
-    ``common`` counts the shingles in both, ``outside`` lists those of ``a`` only; it is
-    null where they are more than half of ``a``.
+    ``common`` counts the shingles in both, ``kept`` has a bit for each of ``b``, set if ``a``
+    has it too, and ``outside`` lists those of ``a`` only. The last two are null where more
+    than half of ``a`` is outside.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar, commons, outside = [], [], []
+            similar, commons, kept, outside = [], [], [], []
             for x, y in zip(batch.column("in_a"), batch.column("in_b"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
                 own = np.setdiff1d(x, y, assume_unique=True)
                 common = len(x) - len(own)
                 similar.append(reaches(common, len(x), len(y), percent))
                 commons.append(common)
-                outside.append(own.view(np.int64) if 2 * len(own) <= len(x) else None)
-            found = [pa.array(similar, pa.bool_()), pa.array(commons, pa.int32()), pa.array(outside, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *found], ["a", "b", "similar", "common", "outside"])
+                near = 2 * len(own) <= len(x)
+                bits = np.packbits(np.pad(np.isin(y, x, assume_unique=True), (0, -len(y) % 64))) if near else None
+                kept.append(bits.view(np.int64) if near else None)
+                outside.append(own.view(np.int64) if near else None)
+            longs = pa.list_(pa.int64())
+            found = [pa.array(similar, pa.bool_()), pa.array(commons, pa.int32()), pa.array(kept, longs), pa.array(outside, longs)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *found], ["a", "b", "similar", "common", "kept", "outside"])
 
     both = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
-    return both.select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long, similar boolean, common int, outside array<long>")
+    return both.select("a", "b", "in_a", "in_b").mapInArrow(run, "a long, b long, similar boolean, common int, kept array<long>, outside array<long>")
 
 
 def reaches(common, size, other, percent: int):
@@ -227,20 +232,22 @@ def reaches(common, size, other, percent: int):
 def _members(rest: DataFrame, compared: DataFrame) -> DataFrame:
     """The sets of open lists with the source they were compared with, null if they have little of it.
 
-    A set that others were compared with is its own source.
+    A set that as many come from as from its own source, or more, is its own source.
     """
-    sources = compared.select(F.col("b").alias("set_id")).distinct().withColumn("leads", F.lit(True))
     near = compared.filter("outside is not null").withColumnsRenamed({"a": "set_id", "b": "source"})
-    sets = rest.select("set_id", "size", "component").distinct().join(near, "set_id", "left").join(sources, "set_id", "left")
+    followers = near.groupBy("source").agg(F.count("*").alias("n"))
+    sets = rest.select("set_id", "size", "component").distinct().join(near, "set_id", "left")
+    sets = sets.join(followers.toDF("set_id", "own_n"), "set_id", "left").join(followers, "source", "left")
+    sets = sets.withColumn("leads", F.coalesce(F.col("own_n") >= F.coalesce("n", F.lit(0)), F.lit(False)))
     own = lambda mine, other: F.when(F.col("leads"), mine).otherwise(F.col(other)).alias(other)
     return sets.select(
         "set_id", "size", "component", own(F.col("set_id"), "source"), own(F.col("size"), "common"),
-        own(F.array().cast("array<long>"), "outside"), (~own(F.lit(True), "similar")).alias("stray"),
+        own(F.array_repeat(F.lit(-1).cast("long"), F.ceil(F.col("size") / 64).cast("int")), "kept"), own(F.array().cast("array<long>"), "outside"), (~own(F.lit(True), "similar")).alias("stray"),
     )
 
 
 def _same_source(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets near one source that may be similar, though in different components.
+    """Similar sets ``a, b`` near one source that are in different components.
 
     Sets similar to the source are in its component, so one of each pair is a stray that isn't.
     """
@@ -249,27 +256,44 @@ def _same_source(members: DataFrame, percent: int) -> DataFrame:
     near = members.filter("source is not null").withColumn("extra", F.size("outside"))
     renamed = lambda df: df.select(*[F.col(c).alias(c if c in ("source", "key") else f"{c}_b") for c in df.columns])
     least = F.least("common", "common_b")
+    bits = F.zip_with("kept", "kept_b", lambda x, y: F.bit_count(x.bitwiseAND(y)))
+    inside = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
     # those that share shingles which the source lacks
-    listed = near.select("set_id", "size", "component", "source", "common", "stray", "extra", F.explode("outside").alias("key"))
-    sharing = listed.filter("stray").join(renamed(listed), ["source", "key"]).filter(apart & fits(least + F.least("extra", "extra_b")))
-    sharing = sharing.groupBy("set_id", "set_id_b", "size", "size_b", "common", "common_b").agg(F.count("*").alias("n")).filter(fits(least + F.col("n")))
-
-    # those that may be similar by what they kept of the source alone
-    plain = near.select("set_id", "size", "component", "source", "common", "stray")
+    listed = near.select("set_id", "size", "component", "source", "common", "kept", "stray", "extra", F.explode("outside").alias("key"))
+    sharing = listed.filter("stray").join(renamed(listed), ["source", "key"])
+    extra = F.least("extra", "extra_b")
+    sharing = sharing.filter(apart & fits(least + extra) & fits(inside + extra)).select("set_id", "set_id_b", "size", "size_b", inside.alias("inside"))
+    sharing = sharing.groupBy("set_id", "set_id_b", "size", "size_b", "inside").agg(F.count("*").alias("n")).filter(fits(F.col("inside") + F.col("n")))
+
+    # those that are similar by what they kept of the source alone
+    plain = near.select("set_id", "size", "component", "source", "common", "kept", "stray")
     smallest = plain.groupBy("source").agg(F.min("size").alias("least_size"), F.min(F.when(F.col("stray"), F.col("size"))).alias("least_stray"))
     plain = plain.join(smallest, "source")
     strays = plain.filter("stray").filter(reaches(F.col("common"), F.col("size"), F.col("least_size"), percent))
     others = plain.filter(reaches(F.col("common"), F.col("size"), F.col("least_stray"), percent))
-    keeping = strays.join(renamed(others), "source").filter(apart & fits(least))
+    keeping = strays.join(renamed(others), "source").filter(apart & fits(least) & fits(inside))
     return sharing.select("set_id", "set_id_b").union(keeping.select("set_id", "set_id_b")).toDF("a", "b")
 
 
+def _usual(listed: DataFrame) -> DataFrame:
+    """``key, usual``: the source that most sets of a list come from."""
+    counts = listed.filter("source is not null").groupBy("key", "source").count()
+    return counts.groupBy("key").agg(F.max_by("source", F.struct("count", "source")).alias("usual"))
+
+
+def _usual_sources(rest: DataFrame, members: DataFrame) -> DataFrame:
+    """``a, b``: sets with the usual source of most of their lists, where it is another than theirs."""
+    listed = rest.join(members.select("set_id", "source"), "set_id")
+    counts = listed.join(_usual(listed), "key").groupBy("set_id", "source", "usual").count()
+    best = counts.groupBy("set_id", "source").agg(F.max_by("usual", F.struct("count", "usual")).alias("usual"))
+    return best.filter("set_id != usual and (source is null or source != usual)").select(F.col("set_id").alias("a"), F.col("usual").alias("b"))
+
+
 def _other_sources(rest: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of sets from different components and sources that share enough lists."""
     listed = rest.join(members.select("set_id", "source"), "set_id")
-    usual = listed.filter("source is not null").groupBy("key", "source").count().groupBy("key").agg(F.max_by("source", F.struct("count", "source")).alias("usual"))
-    listed = listed.join(usual, "key", "left").select("key", "source", F.struct("component", "set_id", "size").alias("a"), (~F.coalesce(F.col("source") == F.col("usual"), F.lit(False))).alias("rare"))
+    listed = listed.join(_usual(listed), "key", "left").select("key", "source", F.struct("component", "set_id", "size").alias("a"), (~F.coalesce(F.col("source") == F.col("usual"), F.lit(False))).alias("rare"))
     # one of each pair isn't from the list's usual source
     other = listed.toDF("key", "source_b", "b", "rare_b")
     size, size_b = F.col("a.size"), F.col("b.size")
@@ -341,9 +365,13 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
     labelled = large.join(_components(links), "set_id", "left").select("key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
     open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     rest = labelled.join(open_keys, "key").checkpoint()
-    members = _members(rest, compared).checkpoint()
-    pairs = _same_source(members, percent).union(_other_sources(rest, members, percent)).distinct()
-    found = _components(links.union(_compared(pairs, sets, percent).filter("similar").select("a", "b")))
+    # sets compared with something else than what most others in their lists come from are compared with that
+    again = _compared(_usual_sources(rest, _members(rest, compared)), sets, percent).checkpoint()
+    links = links.union(again.filter("similar").select("a", "b"))
+    again = again.filter("outside is not null")
+    members = _members(rest, again.union(compared.join(again.select("a"), "a", "left_anti").select(again.columns))).checkpoint()
+    others = _compared(_other_sources(rest, members, percent), sets, percent).filter("similar").select("a", "b")
+    found = _components(links.union(_same_source(members, percent)).union(others))
 
     named = firsts.join(found, "set_id")
     lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
