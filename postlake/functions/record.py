@@ -9,7 +9,9 @@ apart:
 * ``get_long`` / ``get_string`` / ``get_bool``: the value when it has exactly
   that JSON type (an integer literal, a string, a boolean), else null. A string
   ``"7"`` is not an integer and the number ``7`` is not a string.
-* ``get_as``: a cast to a Spark type for structured values (points, polygons).
+* ``get_numbers`` / ``get_geo``: arrays of JSON numbers as doubles, and geo objects.
+  A value of another type inside them is null.
+* ``get_as``: a cast to a Spark type for other structured values.
 """
 
 from __future__ import annotations
@@ -57,3 +59,22 @@ def get_bool(rec: Column | str, path: str) -> Column:
 def get_as(rec: Column | str, path: str, spark_type: str) -> Column:
     """The value cast to a Spark type, null when absent, null or not castable."""
     return F.try_variant_get(_col(rec), _json_path(path), spark_type)
+
+
+def _numbers(n: Column, depth: int) -> Column:
+    if depth == 0:
+        is_number = F.schema_of_variant(n).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+        return F.when(is_number, F.try_variant_get(n, "$", "double"))
+    return F.transform(F.try_variant_get(n, "$", "array<variant>"), lambda e: _numbers(e, depth - 1))
+
+
+def get_numbers(rec: Column | str, path: str, depth: int = 1) -> Column:
+    """An array of JSON numbers as doubles, nested ``depth`` levels deep; null when it is no array."""
+    return _numbers(node(rec, path), depth)
+
+
+def get_geo(rec: Column | str, path: str) -> Column:
+    """A geo object as ``(type, coordinates)``; null when it is no object."""
+    n = node(rec, path)
+    geo = F.struct(get_string(n, "type").alias("type"), get_numbers(n, "coordinates").alias("coordinates"))
+    return F.when(F.schema_of_variant(n).startswith("OBJECT"), geo)

@@ -16,19 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# rank vectors up to this many nodes (16 bytes each) are broadcast to the edges
-BROADCAST_NODES = 2_000_000
-
-
-def _checkpoint(df: DataFrame, i: int) -> DataFrame:
-    """Materialise one round's node table in the shared checkpoint folder.
-
-    Every round reads the previous table twice (a self-join or a join plus a
-    lookup), so without a cut each round would double the plan; the table has
-    one row per node, far smaller than the edges it is joined with.
-    """
-    return df.checkpoint(eager=True)
-
 
 def repost_graph_edges(edges: DataFrame) -> DataFrame:
     """Undirected edge list ``(src, dst)`` of the repost graph, both directions, ids non-null."""
@@ -105,27 +92,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
     )
     out_w = w.groupBy("src").agg(F.sum("w").alias("out"))
-    # hash-partitioned by source once and kept: each round then shuffles only
-    # the rank vector to meet the edges, never the edge table
-    trans = w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).repartition("src").persist()
+    # stored without a partitioning of its own, so that each round's join can split a hub's edges
+    trans = w.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
     has_out = out_w.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out"))
     ranks = nodes.join(has_out, "user_id", "left").select(
         "user_id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     ).persist()
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    # the rank vector has one row per node; with a counted size under the
-    # bound it is broadcast to the edges, otherwise it is shuffled to them
-    small = n <= BROADCAST_NODES
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         vec = ranks.select(F.col("user_id").alias("src"), "rank")
-        contrib = trans.join(F.broadcast(vec) if small else vec, "src").groupBy("dst").agg(
+        contrib = trans.join(vec, "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("c")
         )
         base = (1.0 - damping) / n + damping * dangling / n
         new = ranks.join(contrib.withColumnRenamed("dst", "user_id"), "user_id", "left").select(
             "user_id", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"), F.col("rank").alias("old")
         )
-        new = _checkpoint(new, i)
+        new = new.checkpoint()
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("l1"),
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
@@ -140,50 +123,50 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     return ranks.select("user_id", "rank")
 
 
-def thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _ends(links: DataFrame) -> DataFrame:
+    """Follow ``links(post_id, next)`` to their ends by path doubling: ``post_id, root, depth``.
+
+    Each round doubles the links that every post has followed. Once a round
+    reaches as many posts as the one before, all chains are at their ends, or
+    go round in a cycle.
+    """
+    state = links.select(
+        "post_id", F.coalesce("next", "post_id").alias("root"), F.col("next").isNotNull().cast("bigint").alias("depth")
+    ).checkpoint()
+    before = None
+    while (reached := state.agg(F.count_distinct("root")).first()[0]) != before:
+        before = reached
+        further = state.select(F.col("post_id").alias("root"), F.col("root").alias("end"), F.col("depth").alias("more"))
+        state = state.join(further, "root").select(
+            "post_id", F.col("end").alias("root"), (F.col("depth") + F.col("more")).alias("depth")
+        ).checkpoint()
+    return state
+
+
+def thread_roots(posts: DataFrame) -> DataFrame:
     """Follow reply links to the first post of each thread within the set.
 
     ``posts(post_id, reply_to)``. A link counts while the parent is itself a
     post of the set. Returns ``post_id, root, depth, missing_parent``, where
     ``missing_parent`` marks chains that stop at a parent outside the set.
-    Chains caught in a reply cycle stop once a round finishes no further chain,
-    at the post reached then.
+    A chain that runs into a reply cycle goes round it once and stops at the
+    first post that it meets again: that post is the root, and ``depth`` counts
+    the links up to the second meeting.
     """
     ids = posts.select(F.col("post_id").alias("pid"))
     links = posts.join(ids, posts["reply_to"] == ids["pid"], "left").select(
-        "post_id",
-        F.when(F.col("pid").isNotNull(), F.col("reply_to")).alias("next"),
-        F.when(F.col("pid").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("hops"),
-        (F.col("reply_to").isNotNull() & F.col("pid").isNull()).alias("missing_parent"),
-    )
-    # state: each post points at an ancestor `ptr` (itself once at the root) `depth` links up
-    state = links.select(
-        "post_id",
-        F.coalesce("next", "post_id").alias("ptr"),
-        F.col("hops").alias("depth"),
-        F.col("next").isNull().alias("done"),
-    ).persist()
-    term = links.select(F.col("post_id").alias("t_id"), F.col("missing_parent").alias("t_missing"))
-    open_before = None
-    for i in range(max_rounds):
-        open_now = state.filter(~F.col("done")).count()
-        if open_now == 0 or open_now == open_before:
-            # all chains ended, or only chains caught in a reply cycle remain
-            break
-        open_before = open_now
-        nxt = state.alias("s").join(
-            state.alias("p"), F.col("s.ptr") == F.col("p.post_id"), "left"
-        ).select(
-            F.col("s.post_id"),
-            F.when(F.col("s.done"), F.col("s.ptr")).otherwise(F.col("p.ptr")).alias("ptr"),
-            F.when(F.col("s.done"), F.col("s.depth")).otherwise(F.col("s.depth") + F.col("p.depth")).alias("depth"),
-            F.when(F.col("s.done"), F.lit(True)).otherwise(F.col("p.done")).alias("done"),
-        )
-        nxt = _checkpoint(nxt, i)
-        state.unpersist()
-        state = nxt
-    out = state.join(term, state["ptr"] == term["t_id"], "left")
-    return out.select(
-        "post_id", F.col("ptr").alias("root"), F.col("depth").cast("int").alias("depth"),
-        F.coalesce("t_missing", F.lit(False)).alias("missing_parent"),
-    )
+        "post_id", F.col("pid").alias("next"), (F.col("reply_to").isNotNull() & F.col("pid").isNull()).alias("missing_parent")
+    ).checkpoint()
+    ends = _ends(links)
+    cycles = links.filter("next is not null").join(ends.select(F.col("root").alias("post_id")).distinct(), "post_id").checkpoint()
+    if not cycles.isEmpty():
+        both = cycles.select(F.col("post_id").alias("src"), F.col("next").alias("dst"))
+        both = both.union(both.select("dst", "src")).distinct().checkpoint()
+        rings = connected_components(cycles.select(F.col("post_id").alias("user_id")), both)
+        around = rings.join(rings.groupBy("component").agg(F.count("*").alias("around")), "component")
+        around = around.select(F.col("user_id").alias("root"), "around")
+        opened = links.join(around.withColumnRenamed("root", "post_id"), "post_id", "left")
+        ends = _ends(opened.select("post_id", F.when(F.col("around").isNull(), F.col("next")).alias("next")))
+        ends = ends.join(around, "root", "left").select("post_id", "root", (F.col("depth") + F.coalesce("around", F.lit(0))).alias("depth"))
+    missing = links.select(F.col("post_id").alias("root"), "missing_parent")
+    return ends.join(missing, "root").select("post_id", "root", F.col("depth").cast("int").alias("depth"), "missing_parent")

@@ -2,10 +2,10 @@
 
 A multinomial naive Bayes model over character 1- to 3-grams of the
 lower-cased text (padded with a space on each side). Training is two
-aggregations (gram counts per language, documents per language); scoring joins
-each document's grams to the model and sums log-probabilities per (document,
-language). Grams a language never saw get add-one smoothing, applied as one
-per-language base term, so only seen grams travel through the join.
+aggregations (gram counts per language, documents per language). The model has
+one row per gram with its gains in all languages, so scoring joins each document's
+grams to it once and adds up one column per language. Grams a language never saw
+get add-one smoothing.
 Everything is deterministic: the same input gives the same labels.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_GRAM = 3
-MAX_LABELS = 1000
 
 
 def char_grams(text_col: str = "text", max_n: int = MAX_GRAM):
@@ -34,8 +33,8 @@ def char_grams(text_col: str = "text", max_n: int = MAX_GRAM):
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> tuple[DataFrame, DataFrame]:
     """Fit the model. Returns ``(grams, langs)``.
 
-    ``grams(gram, label, delta)``: per seen (gram, language), the log-probability
-    gain over an unseen gram. ``langs(label, base, unseen)``: log prior and the
+    ``grams(gram, gains)``: per seen gram, a map from each language that has it to
+    the log-probability gain over an unseen gram. ``langs(label, base, unseen)``: log prior and the
     log-probability of an unseen gram for that language.
     """
     g = labelled.select(label_col, F.explode(char_grams(text_col)).alias("gram"))
@@ -49,33 +48,22 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label")
         F.log(F.col("d") / F.lit(float(n_docs))).alias("base"),
         (-F.log(F.col("t") + F.lit(float(vocab)))).alias("unseen"),
     )
-    grams = counts.join(langs.withColumnRenamed("label", label_col), label_col).select(
-        "gram",
-        F.col(label_col).alias("label"),
-        F.log(F.col("c") + 1.0).alias("delta"),
-    )
+    gain = F.struct(F.col(label_col), F.log(F.col("c") + 1.0))
+    grams = counts.groupBy("gram").agg(F.map_from_entries(F.collect_list(gain)).alias("gains"))
     return grams, langs
 
 
 def predict(docs: DataFrame, grams: DataFrame, langs: DataFrame, id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """Label each document with its most probable language (ties by label name)."""
-    d = docs.select(F.col(id_col).alias("_id"), F.explode(char_grams(text_col)).alias("gram"))
-    per_doc = d.groupBy("_id", "gram").agg(F.count(F.lit(1)).alias("k"))
-    n_grams = per_doc.groupBy("_id").agg(F.sum("k").alias("n"))
-    seen = per_doc.join(grams, "gram").groupBy("_id", "label").agg(F.sum(F.col("k") * F.col("delta")).alias("s"))
-    # the language list is as small as the label set; it is inlined as a constant
-    lang_list = [(r["label"], r["base"], r["unseen"]) for r in langs.limit(MAX_LABELS + 1).collect()]
-    if len(lang_list) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels; this model expects a language tag set")
-    base_cols = F.array(*[F.struct(F.lit(l).alias("label"), F.lit(b).alias("base"), F.lit(u).alias("unseen")) for l, b, u in lang_list])
-    base = n_grams.select("_id", "n", F.explode(base_cols).alias("L")).select(
-        "_id", F.col("L.label").alias("label"), (F.col("L.base") + F.col("n") * F.col("L.unseen")).alias("b")
-    )
-    scores = base.join(seen, ["_id", "label"], "left").select(
-        "_id", "label", (F.col("b") + F.coalesce("s", F.lit(0.0))).alias("score")
-    )
-    best = scores.groupBy("_id").agg(F.max(F.struct("score", F.col("label"))).alias("m"))
-    return best.select(F.col("_id").alias(id_col), F.col("m.label").alias("lang"))
+    # one row per language tag
+    labels = [(r["label"], r["base"], r["unseen"]) for r in langs.collect()]
+    if not labels:
+        return docs.select(id_col, F.lit(None).cast("string").alias("lang")).limit(0)
+    found = docs.select(F.col(id_col).alias("_id"), F.explode(char_grams(text_col)).alias("gram")).join(grams, "gram", "left")
+    sums = [F.sum(F.lit(unseen) + F.coalesce(F.col("gains")[label], F.lit(0.0))).alias(f"s{i}") for i, (label, _, unseen) in enumerate(labels)]
+    scores = [F.struct((F.lit(base) + F.col(f"s{i}")).alias("score"), F.lit(label).alias("label")) for i, (label, base, _) in enumerate(labels)]
+    best = F.greatest(*scores) if len(scores) > 1 else scores[0]
+    return found.groupBy("_id").agg(*sums).select(F.col("_id").alias(id_col), best["label"].alias("lang"))
 
 
 def accuracy(pred: DataFrame, truth: DataFrame, id_col: str = "post_id") -> float:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.record import get_as, get_long, get_string, node, present
+from postlake.functions.record import get_geo, get_long, get_numbers, get_string, node, present
 from postlake.functions.time import (
     format_day_us,
     has_usable_time,
@@ -275,14 +275,11 @@ def retweet_edges(records: DataFrame, with_day: bool = False) -> DataFrame:
     return records.filter(is_repost_edge(REC)).select(*cols)
 
 
-_GEO_TYPE = "struct<type:string,coordinates:array<double>>"
-
-
 def project_geo(records: DataFrame) -> DataFrame:
     """The ``geo`` point of every record that has both a ``created_at`` and a ``geo`` key."""
     return records.filter(
         F.col(REC).isNotNull() & present(REC, at("created_at")) & present(REC, at("geo"))
-    ).select("file_path", "line_no", get_as(REC, at("geo"), _GEO_TYPE).alias("geo"))
+    ).select("file_path", "line_no", get_geo(REC, at("geo")).alias("geo"))
 
 
 def project_coordinates(records: DataFrame) -> DataFrame:
@@ -295,9 +292,9 @@ def project_coordinates(records: DataFrame) -> DataFrame:
     out = records.filter(F.col(REC).isNotNull()).select(
         "file_path",
         "line_no",
-        get_as(REC, at("coordinates.coordinates"), "array<double>").alias("point"),
-        get_as(REC, at("geo.coordinates"), "array<double>").alias("geo_point"),
-        get_as(REC, at("place.bounding_box.coordinates"), "array<array<array<double>>>").alias("bbox"),
+        get_numbers(REC, at("coordinates.coordinates")).alias("point"),
+        get_numbers(REC, at("geo.coordinates")).alias("geo_point"),
+        get_numbers(REC, at("place.bounding_box.coordinates"), 3).alias("bbox"),
     )
     return out.filter(F.col("point").isNotNull() | F.col("geo_point").isNotNull() | F.col("bbox").isNotNull())
 
@@ -363,9 +360,9 @@ def scan_posts_typed(records: DataFrame) -> DataFrame:
         get_string(REC, at("timestamp_ms")).alias("timestamp_ms"),
         get_string(REC, at("text")).alias("text"),
         get_long(REC, at("retweeted_status.user.id")).alias("author_id"),
-        get_as(REC, at("geo"), _GEO_TYPE).alias("geo"),
-        get_as(REC, at("coordinates"), _GEO_TYPE).alias("coordinates"),
-        get_as(REC, at("place.bounding_box.coordinates"), "array<array<array<double>>>").alias("bbox"),
+        get_geo(REC, at("geo")).alias("geo"),
+        get_geo(REC, at("coordinates")).alias("coordinates"),
+        get_numbers(REC, at("place.bounding_box.coordinates"), 3).alias("bbox"),
         get_long(REC, at("delete.status.id")).alias("deleted_id"),
         get_long(REC, at("delete.status.user_id")).alias("deleted_user_id"),
         present(REC, at("user.id")).alias("has_user_id"),

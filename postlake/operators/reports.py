@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.record import get_as, get_long, get_string, present
+from postlake.functions.record import get_as, get_long, get_numbers, get_string, present
 from postlake.functions.text import distinct_tokens
 from postlake.functions.time import day_of_seconds, file_minute_millis, millis_or_null, utc_day
 from postlake.operators.records import (
@@ -35,7 +35,7 @@ def post_extras() -> dict[str, Column]:
         "lang": get_string(REC, at("lang")),
         "reply_to": get_long(REC, at("in_reply_to_status_id")),
         "country_code": get_string(REC, at("place.country_code")),
-        "point": get_as(REC, at("coordinates.coordinates"), "array<double>"),
+        "point": get_numbers(REC, at("coordinates.coordinates")),
         "hashtags": F.transform(get_as(REC, at("entities.hashtags"), "array<struct<text:string>>"), lambda h: h["text"]),
     }
 

@@ -137,22 +137,16 @@ def usable_requests(requests: DataFrame) -> DataFrame:
     return out.filter(F.col("since").isNotNull() & (F.size("q_tokens") > 0))
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def request_matches(requests: DataFrame, docs: DataFrame, max_broadcast_rows: int = 2_000_000, keep: Sequence[str] = ()) -> DataFrame:
+def request_matches(requests: DataFrame, docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """All (request, document) token matches dated on or after the request's day.
 
     Documents get a row identity first, so repeated documents count separately.
-    The request-token side is broadcast when its size is proven small; the
-    documents are never shuffled for the match. A document matching a request
+    Adaptive execution broadcasts the request tokens when their measured size
+    allows it, and the documents are then not shuffled for the match. A document matching a request
     through several tokens yields several rows, all from the same input row.
     ``keep`` names further document columns to carry along.
     """
     req_tokens = usable_requests(requests).select("request_id", "since", F.explode("q_tokens").alias("token"))
-    req_tokens = _bounded_broadcast(req_tokens, max_broadcast_rows)
     doc_tokens = docs.withColumn("_row", F.monotonically_increasing_id()).select(
         "_row", *HIT_ORDER, *keep, F.explode(distinct_tokens("ttext")).alias("token")
     )

@@ -20,6 +20,8 @@ KV = "kv_hash"
 REQUESTS = "search_requests"
 PROBES = "index_probes"
 
+PARTITIONS_SETTING = "spark.postlake.archive.partitions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -30,28 +32,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def archive_lines(spark: SparkSession, data_dir: str, glob: str | None = None) -> DataFrame:
+def archive_lines(spark: SparkSession, data_dir: str, glob: str | None = None, partitions: int | None = None) -> DataFrame:
     """Lines of the archive (``file_path, line_no, value``), optionally only files matching a glob.
 
     The glob uses the archive's object keys (``YYYY/MM/DD/HH/mm.json``); ``*``
-    and ``?`` do not cross a ``/``.
+    and ``?`` do not cross a ``/``. Lines are parsed where they are read. For a
+    table stored as a few large row groups, which few tasks can read, give a number
+    of ``partitions`` (or set ``spark.postlake.archive.partitions`` for all jobs of a
+    session): the lines are then dealt out to so many tasks first, which costs a shuffle.
     """
     lines = read_table(spark, data_dir, LINES)
     if glob is not None:
         from postlake.sources.archive import glob_to_regex
 
         lines = lines.filter(lines["file_path"].rlike(glob_to_regex(glob)))
-    return spread_small_scan(lines)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than task slots over all slots.
-
-    JSON parsing dominates every archive job, and a table stored as a single
-    Parquet row group would otherwise be parsed by one task. A large table
-    already scans as many splits, and is returned unchanged (no shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = partitions or int(spark.conf.get(PARTITIONS_SETTING, "0"))
+    return lines.repartition(partitions) if partitions else lines

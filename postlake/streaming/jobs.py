@@ -10,18 +10,18 @@ Sinks:
 
 * append-only results go to Spark's file sink, which commits each micro-batch
   exactly once through its own log;
-* keyed results (first post per user and day, alerts, hash values, window
-  counts) are upserted per micro-batch into a keyed table, which is idempotent,
-  so a replayed batch changes nothing.
+* results of running aggregations (first posts, alerts, hash values) are written
+  per micro-batch to a partition of its own, which a replayed batch replaces
+  (see ``postlake.sinks.keyed``). Each has a reader here.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from postlake.functions.record import get_long
 from postlake.functions.text import distinct_tokens
@@ -33,7 +33,7 @@ from postlake.operators.quality import quarantine_bad_lines
 from postlake.sinks import keyed, stores
 
 LINES_SCHEMA = "file_path string, line_no bigint, value string"
-KV_BUCKETS = 64
+DOC_LINES_SCHEMA = "post_id bigint, file_path string, line_no bigint, usr_id bigint, ttext string, ttimes date, ts_ms bigint"
 
 
 def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -97,22 +97,54 @@ def ingest_with_quarantine(lines: DataFrame, docs_out: str, quarantine_out: str,
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
 
 
-_DEDUPE_OUT = "post_id bigint, file_path string, line_no bigint, usr_id bigint, ttext string, ttimes date, ts_ms bigint"
+def windowed_activity(lines: DataFrame, out: str, checkpoint: str, window: str = "10 minutes", lateness: str = "1 hour") -> StreamingQuery:
+    """Posts and distinct users per window, each window written once when the watermark passes it.
 
+    Two chained stateful aggregations in append mode: per (window, user) and
+    then per window. A window is final, and written, once the watermark (the
+    largest event time seen minus ``lateness``) passes its end; posts behind
+    the watermark are dropped. Windows still open when the stream stops stay
+    in state until later data moves the watermark past them. To close the last
+    windows of a stream that has ended, let one post of a much later time arrive.
+    """
+    posts = rec.complete_posts(rec.parse_posts(lines)).select(
+        utc_timestamp(rec.time_string(rec.REC)).alias("ts"), get_long(rec.REC, rec.at("user.id")).alias("usr_id")
+    )
+    per_user = (
+        posts.withWatermark("ts", lateness)
+        .groupBy(F.window("ts", window).alias("w"), "usr_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_window = per_user.groupBy("w").agg(
+        F.sum("n").cast("bigint").alias("posts"), F.count("usr_id").cast("bigint").alias("users")
+    ).select(F.col("w.start").alias("window_start"), "posts", "users")
+    return per_window.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").start(out)
 
-def _first_arrival_fn():
-    # built as a closure so it is shipped to Python workers by value
-    def first_arrival(key, pdfs, state):
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        first = pdf.sort_values(["file_path", "line_no"], kind="mergesort").head(1)
-        state.update((True,))
-        yield first
 
-    return first_arrival
+# ---- running aggregations -------------------------------------------------------------------
+
+
+def _write_changes(changed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Write the groups that each micro-batch changed to the batch's own partition."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        keyed.write_batch(batch, out, batch_id)
+
+    return changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle).start()
+
+
+def _first_arrivals(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of each key only the row that arrived first, given out in the micro-batch it arrived in.
+
+    Rows of one micro-batch share their time of processing; among them the smallest in ``order`` is
+    first. A key's state is its first row and the time it was last seen: when the two times
+    differ, the row was given out before.
+    """
+    columns = [*order, *[c for c in rows.columns if c not in (*keys, *order)]]
+    seen = rows.withColumn("_at", F.current_timestamp()).groupBy(*keys).agg(
+        F.min(F.struct("_at", *columns)).alias("first"), F.max("_at").alias("last")
+    )
+    return seen.filter(F.col("first._at") == F.col("last")).select(*keys, *[F.col("first")[c].alias(c) for c in columns])
 
 
 def dedupe_posts(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -123,144 +155,59 @@ def dedupe_posts(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """
     docs = rec.post_docs(rec.parse_posts(lines)).filter(F.col("post_id").isNotNull())
     docs = docs.select("post_id", "file_path", "line_no", "usr_id", "ttext", "ttimes", "ts_ms")
-    firsts = docs.groupBy("post_id").applyInPandasWithState(
-        _first_arrival_fn(), _DEDUPE_OUT, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").start(out)
-
+    return _write_changes(_first_arrivals(docs, ["post_id"], ["file_path", "line_no"]), out, checkpoint)
 
-# ---- keyed sinks ---------------------------------------------------------------------------------
 
-
-def _upsert_batches(spark: SparkSession, path: str, keys, part_col: str, staging: str, prepare=None):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # the upsert reads the batch twice (touched partitions, then rows); keep it once
-        rows = (prepare(batch) if prepare is not None else batch).persist()
-        try:
-            keyed.upsert(spark, path, rows, keys, part_col, f"{staging}/{batch_id}")
-        finally:
-            rows.unpersist()
-
-    return handle
+def read_deduped(spark: SparkSession, out: str) -> DataFrame:
+    return keyed.read_batches(spark, out, DOC_LINES_SCHEMA).drop(keyed.BATCH)
 
 
 def first_text_per_user_day(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Maintain the first post of each (user, day); a late post with an earlier time replaces it.
 
     A streaming ``min`` aggregate keeps one row of state per group and is never
-    dropped for lateness; each micro-batch upserts the groups it changed.
+    dropped for lateness.
     """
-    spark = lines.sparkSession
-    firsts = agg.first_text_per_user_day(rec.post_docs(rec.parse_posts(lines)))
-    handler = _upsert_batches(spark, out, ["usr_id", "ttimes"], "ttimes", out + "_staging")
-    return (
-        firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(handler).start()
-    )
+    return _write_changes(agg.first_text_per_user_day(rec.post_docs(rec.parse_posts(lines))), out, checkpoint)
 
 
-def windowed_activity(lines: DataFrame, out: str, checkpoint: str, window: str = "10 minutes", lateness: str = "1 hour") -> StreamingQuery:
-    """Posts and distinct users per tumbling event-time window, with a watermark.
-
-    State is kept per (window, user): a post behind the watermark is dropped,
-    and a window's state is released once the watermark passes it. Each
-    micro-batch upserts the (window, user) counts it changed; ``read_windowed``
-    sums them per window.
-    """
-    spark = lines.sparkSession
-    posts = rec.complete_posts(rec.parse_posts(lines)).select(
-        utc_timestamp(rec.time_string(rec.REC)).alias("ts"), get_long(rec.REC, rec.at("user.id")).alias("usr_id")
-    )
-    counts = (
-        posts.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", window).alias("w"), "usr_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), "usr_id", "n", F.to_date(F.col("w.start")).alias("wday"))
-    )
-    handler = _upsert_batches(spark, out, ["window_start", "usr_id"], "wday", out + "_staging")
-    return counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler).start()
-
-
-def read_windowed(spark: SparkSession, out: str) -> DataFrame:
-    """Per window: posts counted and distinct non-null users, from the (window, user) table."""
-    t = spark.read.parquet(out)
-    return t.groupBy("window_start").agg(
-        F.sum("n").cast("bigint").alias("posts"), F.count("usr_id").cast("bigint").alias("users")
-    )
+def read_first_texts(spark: SparkSession, out: str) -> DataFrame:
+    schema = "usr_id bigint, ttimes date, ttext string, post_id bigint, ts_ms bigint"
+    return keyed.latest(keyed.read_batches(spark, out, schema), ["usr_id", "ttimes"])
 
 
 def retweet_sums_to_hash(lines: DataFrame, initial_kv: DataFrame, out: str, checkpoint: str, namespace: str = "retweet_sums") -> StreamingQuery:
     """Keep ``namespace`` of a hash current: per author, the exact sum of reposter ids so far.
 
-    The running sums are streaming aggregation state; each micro-batch upserts
-    the authors it touched, replacing their stored value. The hash table starts
-    as a copy of ``initial_kv`` and is partitioned by namespace and a hash
-    bucket of the field.
+    The running sums are streaming aggregation state; each micro-batch writes
+    the new values of the authors it touched. The hash table starts as a copy of
+    ``initial_kv``.
     """
-    spark = lines.sparkSession
-    bucket = F.pmod(F.xxhash64("field"), F.lit(KV_BUCKETS)).cast("int")
-    keyed.init_from(initial_kv.select("namespace", "field", "value", bucket.alias("bucket")), out, "bucket")
+    keyed.start_from(initial_kv.select("namespace", "field", "value"), out)
     edges = rec.retweet_edges(rec.parse_posts(lines)).filter(
         F.col("author_id").isNotNull() & F.col("retweeter_id").isNotNull()
     )
-    sums = agg.retweeter_id_sum(edges)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        u = stores.sums_as_updates(batch, namespace)
-        return u.withColumn("bucket", bucket)
-
-    handler = _upsert_batches(spark, out, ["namespace", "field"], "bucket", out + "_staging", prepare)
-    return sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler).start()
+    return _write_changes(stores.sums_as_updates(agg.retweeter_id_sum(edges), namespace), out, checkpoint)
 
 
 def read_kv(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("namespace", "field", "value")
+    return keyed.latest(keyed.read_batches(spark, out, "namespace string, field string, value string"), ["namespace", "field"])
 
 
-def search_alerts(lines: DataFrame, requests: DataFrame, out: str, checkpoint: str, max_broadcast_rows: int = 2_000_000) -> StreamingQuery:
+def search_alerts(lines: DataFrame, requests: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Match arriving posts against stored requests as standing queries; one row per (request, post).
 
     A post matches a usable request when it shares a token with the request's
     text and is dated on or after its day. The request tokens are a static
-    table, broadcast when a count proves it small. ``first_seen`` is the file
-    of the earliest matching line, kept as a streaming ``min``.
+    table, broadcast if its size in bytes allows it. ``first_seen`` is the file
+    of the earliest matching line. Each match is written once.
     """
-    spark = lines.sparkSession
     req_tokens = search.usable_requests(requests).select("request_id", "since", F.explode("q_tokens").alias("token"))
-    if req_tokens.count() <= max_broadcast_rows:
-        req_tokens = F.broadcast(req_tokens)
     docs = rec.post_docs(rec.parse_posts(lines)).filter(F.col("post_id").isNotNull())
-    toks = docs.select("post_id", "file_path", "ttimes", F.explode(distinct_tokens("ttext")).alias("token"))
-    matches = toks.join(req_tokens, "token").filter(F.col("ttimes") >= F.col("since"))
-    first = matches.groupBy("request_id", "post_id").agg(F.min("file_path").alias("first_seen")).withColumn(
-        "bucket", F.pmod(F.col("request_id"), F.lit(KV_BUCKETS)).cast("int")
-    )
-    handler = _upsert_batches(spark, out, ["request_id", "post_id"], "bucket", out + "_staging")
-    return first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler).start()
+    toks = docs.select("post_id", F.col("file_path").alias("first_seen"), "ttimes", F.explode(distinct_tokens("ttext")).alias("token"))
+    matches = toks.join(req_tokens, "token").filter(F.col("ttimes") >= F.col("since")).select("request_id", "post_id", "first_seen")
+    return _write_changes(_first_arrivals(matches, ["request_id", "post_id"], ["first_seen"]), out, checkpoint)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("request_id", "post_id", "first_seen")
-
-
-def windowed_activity_final(lines: DataFrame, out: str, checkpoint: str, window: str = "10 minutes", lateness: str = "1 hour") -> StreamingQuery:
-    """Posts and distinct users per window, each window written once when the watermark passes it.
-
-    Two chained stateful aggregations in append mode: per (window, user) and
-    then per window. A window is final, and written, once the watermark (the
-    largest event time seen minus ``lateness``) passes its end; posts behind
-    the watermark are dropped. Windows still open when the stream stops stay
-    in state until later data moves the watermark past them.
-    """
-    posts = rec.complete_posts(rec.parse_posts(lines)).select(
-        utc_timestamp(rec.time_string(rec.REC)).alias("ts"), get_long(rec.REC, rec.at("user.id")).alias("usr_id")
-    )
-    per_user = (
-        posts.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", window).alias("w"), "usr_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    per_window = per_user.groupBy("w").agg(
-        F.sum("n").cast("bigint").alias("posts"), F.count("usr_id").cast("bigint").alias("users")
-    ).select(F.col("w.start").alias("window_start"), "posts", "users")
-    return per_window.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append").start(out)
+    return keyed.read_batches(spark, out, "request_id bigint, post_id bigint, first_seen string").drop(keyed.BATCH)

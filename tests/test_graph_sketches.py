@@ -88,6 +88,15 @@ def test_thread_roots(spark):
                    5: (5, 0, True), 6: (5, 1, True), 7: (7, 0, False)}
 
 
+def test_thread_roots_of_reply_cycles(spark):
+    # 3 and 4 lead into the cycle of 1 and 2; 5 answers itself; 7 to 9 are a cycle of three
+    links = [(1, 2), (2, 1), (3, 1), (4, 3), (5, 5), (6, None), (7, 8), (8, 9), (9, 7), (10, 6)]
+    posts = spark.createDataFrame(links, "post_id bigint, reply_to bigint")
+    got = {r["post_id"]: (r["root"], r["depth"], r["missing_parent"]) for r in graph.thread_roots(posts).collect()}
+    assert got == {1: (1, 2, False), 2: (2, 2, False), 3: (1, 3, False), 4: (1, 4, False), 5: (5, 1, False), 6: (6, 0, False),
+                   7: (7, 3, False), 8: (8, 3, False), 9: (9, 3, False), 10: (6, 1, False)}
+
+
 def test_approx_distinct_and_quantiles_within_bounds(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     docs = rec.post_docs(rec.parse_posts(tables.archive_lines(spark, d)))

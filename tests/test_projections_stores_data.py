@@ -150,10 +150,12 @@ def test_thread_roots_on_archive(spark, folder):
     exp = {}
     for p in parent:
         cur, depth, seen = p, 0, {p}
-        while parent.get(cur) is not None and parent[cur] in parent and parent[cur] not in seen:
+        while parent.get(cur) is not None and parent[cur] in parent:
             cur = parent[cur]
-            seen.add(cur)
             depth += 1
+            if cur in seen:
+                break
+            seen.add(cur)
         exp[p] = (cur, depth, parent.get(cur) is not None and parent[cur] not in parent)
     assert got == exp
 

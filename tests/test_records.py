@@ -200,3 +200,11 @@ def test_corrupt_flag_on_generated_lines(lines_df):
         assert [got[i + 1] for i in range(len(lines))] == [brute.parse(v) is None for v in lines]
 
     check()
+
+
+def test_values_of_another_type_inside_geo_are_null(spark, lines_df):
+    # made up for the test: types that the feed should not hold
+    geos = ['{"type": 5, "coordinates": ["1.5", 2, 3.25, null]}', '7', 'null', '{"type": "Point"}']
+    lines = lines_df([("f", i, '{"id": 1, "created_at": "x", "geo": %s}' % g) for i, g in enumerate(geos)])
+    got = {r["line_no"]: r["geo"] for r in rec.project_geo(rec.parse_posts(lines)).collect()}
+    assert got == {0: (None, [None, 2.0, 3.25, None]), 1: None, 2: None, 3: ("Point", None)}

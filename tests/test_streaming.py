@@ -7,6 +7,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postlake.operators import aggregates as agg
 from postlake.operators import quality, search
@@ -77,7 +78,8 @@ def test_quarantine_and_dedupe(spark, small_dir, landing, tmp_path):
     for r in docs:
         if r["post_id"] not in first or (r["file_path"], r["line_no"]) < (first[r["post_id"]]["file_path"], first[r["post_id"]]["line_no"]):
             first[r["post_id"]] = r
-    got = {r["post_id"]: (r["file_path"], r["line_no"]) for r in spark.read.parquet(d).collect()}
+    got = {r["post_id"]: (r["file_path"], r["line_no"]) for r in jobs.read_deduped(spark, d).collect()}
+    assert jobs.read_deduped(spark, d).count() == len(first)
     assert got == {k: (v["file_path"], v["line_no"]) for k, v in first.items()}
 
 
@@ -96,7 +98,7 @@ def test_first_text_and_kv_and_alerts(spark, small_dir, landing, tmp_path):
     run_twice(spark, landing, start)
     lines = tables.archive_lines(spark, small_dir)
     exp_f = agg.first_text_per_user_day(rec.post_docs(rec.parse_posts(lines)))
-    assert _sorted(spark.read.parquet(f).select("usr_id", "ttimes", "ttext", "post_id", "ts_ms").collect()) == _sorted(exp_f.collect())
+    assert _sorted(jobs.read_first_texts(spark, f).collect()) == _sorted(exp_f.collect())
     edges = rec.retweet_edges(rec.parse_posts(lines))
     from postlake.sinks import stores
 
@@ -104,21 +106,25 @@ def test_first_text_and_kv_and_alerts(spark, small_dir, landing, tmp_path):
     assert _sorted(jobs.read_kv(spark, k).collect()) == _sorted(exp_k.collect())
     docs = rec.post_docs(rec.parse_posts(lines)).filter("post_id is not null")
     m = search.request_matches(requests, docs.select("post_id", "usr_id", "ttext", "ttimes", "file_path"), keep=("file_path",))
-    from pyspark.sql import functions as F
-
     exp_a = m.groupBy("request_id", "post_id").agg(F.min("file_path").alias("first_seen"))
     assert _sorted(jobs.read_alerts(spark, a).collect()) == _sorted(exp_a.collect())
 
 
 def test_windowed_activity_within_lateness_bound(spark, small_dir, landing, tmp_path):
     import collections
-    import datetime as dt
 
     import brute
 
     out, ck = str(tmp_path / "w2"), str(tmp_path / "w2ck")
-    run_twice(spark, landing, lambda s: jobs.windowed_activity(s, out, ck))
-    got = {r["window_start"].replace(tzinfo=None): (r["posts"], r["users"]) for r in jobs.read_windowed(spark, out).collect()}
+    start = lambda s: jobs.windowed_activity(s, out, ck)
+    run_twice(spark, landing, start)
+    # a post made up for the test, of the year 2100, closes all windows before it
+    last = '{"id": 1, "timestamp_ms": "4102444800000", "text": "end", "user": {"id": 1}}'
+    pq.write_table(pa.table({"file_path": ["end"], "line_no": pa.array([1], pa.int64()), "value": [last]}), os.path.join(landing.folder, "last.parquet"))
+    jobs.drain(start(jobs.line_stream(spark, landing.folder)))
+    written = spark.read.parquet(out).select(F.unix_timestamp("window_start").alias("w"), "posts", "users").collect()
+    got = {r["w"]: (r["posts"], r["users"]) for r in written}
+    assert len(got) == len(written)  # each window once
     # exact counts, and per window the posts that arrived over an hour behind the largest time seen before them
     posts = collections.Counter()
     users = collections.defaultdict(set)
@@ -139,11 +145,10 @@ def test_windowed_activity_within_lateness_bound(spark, small_dir, landing, tmp_
             late[w] += 1
         max_seen = secs if max_seen is None else max(max_seen, secs)
     for w, n in posts.items():
-        start = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=w)
         if late[w] == 0:
-            assert got[start] == (n, len(users[w]))
-        elif start in got:
-            p, u = got[start]
+            assert got[w] == (n, len(users[w]))
+        elif w in got:
+            p, u = got[w]
             assert 0 <= n - p <= late[w] and 0 <= len(users[w]) - u <= late[w]
 
 
@@ -157,16 +162,13 @@ def test_ingest_with_quarantine_one_parse(spark, small_dir, landing, tmp_path):
     assert _sorted(spark.read.parquet(bad).select("file_path", "line_no", "reason", "value").collect()) == _sorted(exp_bad.collect())
 
 
-def test_windows_written_once_when_final(spark, small_dir, landing, tmp_path):
-    out, ck = str(tmp_path / "wf"), str(tmp_path / "wfck")
-    up, uck = str(tmp_path / "wu"), str(tmp_path / "wuck")
-    run_twice(spark, landing, lambda s: jobs.windowed_activity_final(s, out, ck))
-    landing2 = Landing(small_dir, str(tmp_path / "landing2"))
-    run_twice(spark, landing2, lambda s: jobs.windowed_activity(s, up, uck))
-    final = {r["window_start"]: (r["posts"], r["users"]) for r in spark.read.parquet(out).collect()}
-    full = {r["window_start"]: (r["posts"], r["users"]) for r in jobs.read_windowed(spark, up).collect()}
-    assert final
-    assert spark.read.parquet(out).count() == len(final)
-    # every window written is final: equal to the upserted count for the same window
-    for w, v in final.items():
-        assert full[w] == v
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    from postlake.sinks import keyed
+
+    path, schema = str(tmp_path / "t"), "k bigint, v string"
+    keyed.start_from(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], schema), path)
+    keyed.write_batch(spark.createDataFrame([(2, "c"), (3, "d")], schema), path, 0)
+    for _ in range(2):
+        keyed.write_batch(spark.createDataFrame([(3, "e"), (None, "m")], schema), path, 1)
+        keyed.start_from(spark.createDataFrame([(9, "late")], schema), path)
+        assert _sorted(keyed.latest(keyed.read_batches(spark, path, schema), ["k"]).collect()) == _sorted([(1, "a"), (2, "c"), (3, "e"), (None, "m")])
