@@ -70,5 +70,7 @@ def release_finished_shuffles(spark: SparkSession) -> None:
     it otherwise notices half an hour apart. Long jobs that store their steps'
     results call this between steps, so their disk use is that of the largest step.
     """
+    # the scheduler holds on to the last job until it gets another
+    spark.range(1).count()
     gc.collect()
     spark.sparkContext._jvm.System.gc()
