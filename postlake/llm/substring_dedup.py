@@ -93,8 +93,10 @@ def _suffixes(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         same = s["key"][1:] == s["key"][:-1]
         again, known = np.r_[False, same], np.r_[False, same] | np.r_[same, False]
         bucket = np.concatenate([(s["key"][~again] % np.uint64(buckets)).astype(np.int64), buckets + s["row"][known] % buckets])
-        s = np.concatenate([s[~again], s[known]])
-        order = np.argsort(bucket, kind="stable")
+        sure = s[known]
+        sure["key"] = 0  # nothing is left to compare, and equal bytes take less room
+        s = np.concatenate([s[~again], sure])
+        order = np.lexsort((s["at"], s["row"], bucket))
         s, bucket = s[order], bucket[order]
         first = np.flatnonzero(np.diff(bucket, prepend=-1))
         yield pa.RecordBatch.from_arrays([pa.array(bucket[first]), pa.array([x.tobytes() for x in np.split(s, first[1:])], pa.binary())], ["bucket", "suffixes"])
@@ -134,8 +136,10 @@ def _repeated(suffixes: DataFrame, buckets: int) -> DataFrame:
             s = s[np.argsort(s["key"], kind="stable")]
             same = s["key"][1:] == s["key"][:-1]
             s = s[np.r_[False, same] | np.r_[same, False]]
+        # from here on only the places count; equal keys take less room
         home = s["row"] % buckets
-        order = np.argsort(home, kind="stable")
+        s["key"] = 0
+        order = np.lexsort((s["at"], s["row"], home))
         homes, first = np.unique(home[order], return_index=True)
         parts = np.split(s[order], first[1:]) if len(s) else []
         return pa.table({"home": pa.array(homes, pa.int64()), "found": pa.array([x.tobytes() for x in parts], pa.binary())})
