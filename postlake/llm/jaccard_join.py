@@ -81,11 +81,11 @@ def subsets(s: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
 
 
 def _summaries(docs: DataFrame, k: int, path: str) -> None:
-    """Write each document's set id and size, and, in other rows, counts of shingles by slot."""
+    """Write each row's set id and size, and, in other rows, counts of shingles by slot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
-        names = ["doc_id", "n_shingles", "set_id", "slice", "counts"]
+        names = ["row", "doc_id", "n_shingles", "set_id", "slice", "counts"]
         for batch in batches:
             ids, sizes = [], []
             for _, words in split_batch(batch.column("text"), lower=True):
@@ -94,14 +94,14 @@ def _summaries(docs: DataFrame, k: int, path: str) -> None:
                 ids += [set_id(s) if len(s) else None for s in sets]
                 counts += np.bincount((np.concatenate(sets) >> np.uint64(44)).astype(np.int64), minlength=SLOTS)
             nulls = pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *nulls], names)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *nulls], names)
         if counts.any():
             rows = [x.astype("<u4").tobytes() for x in counts.reshape(SLICES, -1)]
-            empty = [pa.nulls(SLICES, pa.int64())] * 3
+            empty = [pa.nulls(SLICES, pa.int64())] * 4
             yield pa.RecordBatch.from_arrays([*empty, pa.array(range(SLICES), pa.int32()), pa.array(rows, pa.binary())], names)
 
-    schema = "doc_id long, n_shingles long, set_id long, slice int, counts binary"
-    docs.select("doc_id", "text").mapInArrow(run, schema).write.parquet(path)
+    schema = "row long, doc_id long, n_shingles long, set_id long, slice int, counts binary"
+    docs.select("row", "doc_id", "text").mapInArrow(run, schema).write.parquet(path)
 
 
 def _slot_counts(summaries: DataFrame) -> np.ndarray:
@@ -322,6 +322,16 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
     without ``doc_id`` takes part, but names no component. Rows that share an id are
     compared each on its own. Work tables go to the shared checkpoint folder.
     """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    return _grouped(rows, k, percent).select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``row, doc_id, n_shingles, first`` of ``docs(row, doc_id, text)``.
+
+    ``first`` holds the ``doc_id`` and ``row`` that come first in the component, rows
+    without ``doc_id`` last; it is null for documents without words.
+    """
     spark = docs.sparkSession
     path = work_path(spark, "jaccard")
     _summaries(docs, k, f"{path}/summaries")
@@ -345,9 +355,9 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
     large = lists.filter("common = 0").join(enough, "set_id").select("key", "set_id", "size", "share")
     # the set that shares most of its entries is the nearest to what the others were copied from
     leads = large.groupBy("key").agg(F.max(F.struct("share", "set_id", "size")).alias("lead"))
-    firsts = documents.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
+    firsts = documents.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
 
-    wanted = enough.join(firsts, "set_id").select(F.col("first_doc").alias("doc_id"))
+    wanted = enough.join(firsts, "set_id").select("first.doc_id")
     _sets(docs.select("doc_id", "text").join(wanted.distinct(), "doc_id"), k).dropDuplicates(["set_id"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     release_finished_shuffles(spark)
@@ -374,10 +384,10 @@ def joined(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFra
     found = _components(links.union(_same_source(members, percent)).union(others))
 
     named = firsts.join(found, "set_id")
-    lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    grouped = firsts.join(named.join(lowest, "component").select("set_id", "component_id"), "set_id", "left")
-    ids = grouped.select("set_id", F.coalesce("component_id", "first_doc").alias("component_id"))
-    return documents.join(ids, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    lowest = named.groupBy("component").agg(F.min("first").alias("lowest"))
+    grouped = firsts.join(named.join(lowest, "component").select("set_id", "lowest"), "set_id", "left")
+    ids = grouped.select("set_id", F.coalesce("lowest", "first").alias("first"))
+    return documents.join(ids, "set_id", "left").select("row", "doc_id", "n_shingles", "first")
 
 
 def _sets(docs: DataFrame, k: int) -> DataFrame:
@@ -393,9 +403,16 @@ def _sets(docs: DataFrame, k: int) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` without those similar to one with a smaller ``doc_id``: one per component stays.
+    """One row of ``docs`` per component: that with the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay.
+    Of several rows with that id one stays, and a row without ``doc_id`` stays only if all
+    of its component lack one. Documents without words all stay.
     """
-    gone = joined(docs, k, percent).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    spark = docs.sparkSession
+    path = work_path(spark, "numbered")
+    # ids may repeat or be missing, so rows are told apart by a number, which is stored to last
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    numbered.write.parquet(path)
+    stored = spark.read.schema(numbered.schema).parquet(path)
+    gone = _grouped(stored.select("row", "document.doc_id", "document.text"), k, percent).filter("row != first.row").select("row")
+    return stored.join(gone, "row", "left_anti").select("document.*")

@@ -84,7 +84,18 @@ def test_jaccard_join_of_nothing(spark):
 
 def test_one_of_each_group_stays_with_its_columns(spark):
     docs = spark.createDataFrame([(2, "a b c d e f", 1), (1, "a b c d e f", 2), (3, "x y", 3), (None, "x y", 4)], DOCS + ", component_id long")
-    assert sorted(r["component_id"] for r in jaccard_join.one_of_each(docs).collect()) == [2, 3, 4]
+    assert sorted(r["component_id"] for r in jaccard_join.one_of_each(docs).collect()) == [2, 3]
+
+
+def test_one_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    a, b, c, d = texts
+    # a comes twice and without id, b shares an id with a copy of a, c never has an id
+    rows = [(1, a), (1, a), (None, a), (2, a + " end"), (2, b), (None, c), (None, c), (3, d), (4, None), (4, None), (None, "")]
+    kept = jaccard_join.one_of_each(spark.createDataFrame(rows, DOCS))
+    want = Counter([(1, a), (2, b), (None, c), (3, d), (4, None), (4, None), (None, "")])
+    assert Counter(map(tuple, kept.collect())) == want
+    assert Counter(map(tuple, substring_dedup.without_repeats(kept).collect())) == want
 
 
 def test_small_and_large_sets_cost_least_at_the_boundary():
