@@ -357,8 +357,8 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     leads = large.groupBy("key").agg(F.max(F.struct("share", "set_id", "size")).alias("lead"))
     firsts = documents.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
 
-    wanted = enough.join(firsts, "set_id").select("first.doc_id")
-    _sets(docs.select("doc_id", "text").join(wanted.distinct(), "doc_id"), k).dropDuplicates(["set_id"]).write.parquet(f"{path}/sets")
+    wanted = enough.join(firsts, "set_id").select("first.row")
+    _sets(docs.select("row", "text").join(wanted.distinct(), "row"), k).dropDuplicates(["set_id"]).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     release_finished_shuffles(spark)
 

@@ -78,6 +78,14 @@ def test_jaccard_join_of_copies_changed_too_much(spark, seed):
     assert Counter(map(tuple, jaccard_join.joined(spark.createDataFrame(rows, DOCS)).collect())) == want
 
 
+def test_jaccard_join_links_through_a_document_without_id(spark):
+    source = [f"w{i}" for i in range(100)]
+    changed = lambda *places: " ".join("new" if i in places else w for i, w in enumerate(source))
+    rows = [(1, changed(20, 40)), (None, changed()), (2, changed(60, 80)), (3, "x y")]
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.joined(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: 1, None: 1, 2: 1, 3: 3}
+
+
 def test_jaccard_join_of_nothing(spark):
     assert jaccard_join.joined(spark.createDataFrame([], DOCS)).collect() == []
 
