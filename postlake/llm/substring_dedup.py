@@ -1,17 +1,17 @@
 """Removal of word passages that occur more than once, within a document or across documents.
 
-Every word starts a suffix of the corpus. In a suffix tree, the passages of at
-least ``window`` words that occur again are the nodes that deep with two leaves or
-more below them. The tree is built in parts that fit a task, split by prefixes
-of two lengths:
-
-1. By their first ``PREFIX`` words. A branch with one leaf ends here and is dropped,
-   which is what happens to most text. Of each ``window`` words only the prefix with
-   the least hash is looked at, so about one suffix in fourteen is shuffled;
-   passages that are equal choose equal prefixes.
-2. Suffixes of the branches that remain are split by their first ``window`` words.
-   Each part sorts its suffixes, and equal neighbours are a node with several
-   leaves. Runs of such nodes along a document are its maximal repeated passages.
+A word goes if it lies in a run of ``window`` words that also starts elsewhere. Every
+word starts a suffix of the corpus, and suffixes are matched by hashes of their first
+words, at two fixed lengths. No suffix tree is built: which words go depends only on
+whether ``window`` words occur again, not on how far a repeat goes on.
+
+1. By their first ``PREFIX`` words. What occurs once here is dropped, which is what
+   happens to most text. Of each ``window`` words only the prefix with the least hash
+   is looked at, so about one suffix in fourteen is shuffled; passages that are equal
+   choose equal prefixes.
+2. Suffixes that remain are dealt out by the hash of their first ``window`` words.
+   Each part sorts its hashes, and equal neighbours are repeated windows. Together
+   these cover the repeated passages of a document whole.
 
 Suffixes that a task already finds equal in its own documents are known to repeat;
 only one of them is sent on to be compared, so a passage that a third of all
