@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.llm import byte_bpe, embedding_dedup, jaccard_join, line_crf, packing, quality_rules, substring_dedup, token_counts, wavelet
+from postlake.llm import byte_bpe, byte_shards, embedding_dedup, jaccard_join, line_crf, packing, quality_rules, substring_dedup, token_counts, wavelet
 from postlake.session import work_path
 from postlake.sources.tables import read_table
 
@@ -66,3 +66,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     return packing.packed(packing.document_lengths(docs, tokenizer_file("word_bpe_49k.json")))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as eight contiguous shards of nearly equal size and report what reading them gives."""
+    shards = byte_shards.write_shards(read_table(spark, data_dir, "documents"), work_path(spark, "shards"))
+    return byte_shards.shard_report(shards)
