@@ -63,6 +63,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def remove_work(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`work_path` named and this run has filled."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def release_finished_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps that are over.
 

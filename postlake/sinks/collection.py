@@ -8,8 +8,8 @@ only the days on or after it.
 Writes never rewrite what they read in the same step:
 
 * appends add files to the day folders of the batch;
-* a merge writes a complete new version and then points the table at it;
-* a purge stages the affected days first and then replaces only those days.
+* merges, purges and repairs stage the new rows of the days they change, and replace a
+  day only once its new files are complete. Files of other days stay as they are.
 """
 
 from __future__ import annotations
@@ -23,21 +23,23 @@ from postlake.operators.records import DOC_COLUMNS
 from postlake.session import path_exists
 
 DOC_SCHEMA_DDL = "usr_id BIGINT, ttext STRING, ttimes DATE, post_id BIGINT, ts_ms BIGINT"
+ORIGIN_DDL = ", file_path STRING, line_no BIGINT"
 
 
 def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def ensure_doc_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+def ensure_doc_table(spark: SparkSession, name: str, location: str, with_origin: bool = False) -> DataFrame:
     """Create the typed collection, partitioned by ``ttimes``, unless a table of that name exists.
 
     An existing table is left unchanged. Creating over a location that already
-    holds day folders registers them. Returns the table.
+    holds day folders registers them. ``with_origin`` adds columns for the archive file and line
+    of each document. Returns the table.
     """
     if not spark.catalog.tableExists(name):
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_q(name)} ({DOC_SCHEMA_DDL}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {_q(name)} ({DOC_SCHEMA_DDL}{ORIGIN_DDL if with_origin else ''}) USING parquet "
             f"PARTITIONED BY (ttimes) LOCATION '{location}'"
         )
         if path_exists(spark, location):
@@ -50,7 +52,7 @@ def scan_docs(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*DOC_COLUMNS)
 
 
-def _by_day(docs: DataFrame) -> DataFrame:
+def _by_day(docs: DataFrame, columns: Sequence[str] = DOC_COLUMNS) -> DataFrame:
     """Documents grouped for a day-partitioned write.
 
     A rebalance on the day lets adaptive execution split a large day into
@@ -58,15 +60,18 @@ def _by_day(docs: DataFrame) -> DataFrame:
     the advisory size instead of one small file from every task that saw a
     late post of that day.
     """
-    return docs.select(*DOC_COLUMNS).hint("rebalance", "ttimes")
+    return docs.select(*columns).hint("rebalance", "ttimes")
 
 
 def append_docs(docs: DataFrame, name: str) -> None:
     """Append documents to the collection; each lands in the folder of its day.
 
-    No key is sent, so appending the same batch twice stores it twice.
+    No key is sent, so appending the same batch twice stores it twice. A column of the
+    table that ``docs`` lacks stays null.
     """
-    _by_day(docs).write.mode("append").format("parquet").partitionBy("ttimes").saveAsTable(name)
+    table = docs.sparkSession.table(name)
+    docs = docs.withColumns({c: F.lit(None).cast(kind) for c, kind in table.dtypes if c not in docs.columns})
+    _by_day(docs, table.columns).write.mode("append").format("parquet").partitionBy("ttimes").saveAsTable(name)
 
 
 def write_collection(docs: DataFrame, path: str) -> None:

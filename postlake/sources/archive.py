@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 
 def glob_to_regex(glob: str) -> str:
@@ -64,7 +66,20 @@ def relative_path(file_uri: Column, root: str) -> Column:
     """Path of a scanned file relative to ``root`` (decoded from the URI form Spark reports)."""
     norm = F.regexp_replace(file_uri, "^file:///", "file:/")
     prefix = _root_uri(root).replace("file:///", "file:/") + "/"
-    return F.url_decode(F.substr(norm, F.lit(len(prefix) + 1)))
+    # a plus sign stands for itself in a path, but url_decode takes it for a blank
+    return F.url_decode(F.replace(F.substr(norm, F.lit(len(prefix) + 1)), F.lit("+"), F.lit("%2B")))
+
+
+def file_blocks(reader: DataFrameReader | DataStreamReader, path: str, root: str) -> DataFrame:
+    """Lines of text files with the part of the file each was read in: ``file_path, block, value``.
+
+    ``block`` is where that part begins in the file; its lines come in order. Takes
+    ``spark.read`` or ``spark.readStream``.
+    """
+    meta = F.col("_metadata")
+    return reader.option("lineSep", "\n").text(path).select(
+        relative_path(meta["file_path"], root).alias("file_path"), meta["file_block_start"].alias("block"), "value"
+    )
 
 
 def scan_lines(spark: SparkSession, paths: str | Sequence[str], root: str) -> DataFrame:

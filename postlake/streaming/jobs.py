@@ -1,8 +1,8 @@
 """Structured Streaming jobs over archive lines as they land.
 
-The stream source is a folder that receives the archive's lines as Parquet
-files with the columns ``file_path, line_no, value`` (one or more archive files
-per landed file). Files are picked up in arrival order, a bounded number per
+The stream source is the archive's own folder of JSON-lines files (``archive_file_stream``),
+or one that receives its lines as Parquet files with the columns ``file_path, line_no,
+value`` (``line_stream``). Files are picked up in arrival order, a bounded number per
 micro-batch. Every job keeps its progress and state in its own checkpoint
 folder, so stopping and restarting resumes without loss or duplicates.
 
@@ -30,7 +30,11 @@ from postlake.operators import aggregates as agg
 from postlake.operators import records as rec
 from postlake.operators import search
 from postlake.operators.quality import quarantine_bad_lines
+from postlake.operators.reports import arrival_lag
+from postlake.plans.archive_load import split_file_lines
+from postlake.session import remove_work, work_path
 from postlake.sinks import keyed, stores
+from postlake.sources import archive
 
 LINES_SCHEMA = "file_path string, line_no bigint, value string"
 DOC_LINES_SCHEMA = "post_id bigint, file_path string, line_no bigint, usr_id bigint, ttext string, ttimes date, ts_ms bigint"
@@ -46,6 +50,18 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
     )
 
 
+def archive_file_stream(spark: SparkSession, root: str, files_per_batch: int = 1000, max_age: str = "366d") -> DataFrame:
+    """Lines of the ``.json`` files landing anywhere under ``root``, for :func:`ingest_archive_files`.
+
+    Other names are taken for unfinished uploads and picked up once renamed. A file that lands
+    late is read too, unless its time of change lies more than ``max_age`` before the newest file's;
+    the stream remembers the names of files up to that age.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+    reader = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", max_age)
+    return archive.file_blocks(reader, root, root)
+
+
 def drain(query: StreamingQuery) -> None:
     """Process everything available now, then stop the query."""
     try:
@@ -97,6 +113,31 @@ def ingest_with_quarantine(lines: DataFrame, docs_out: str, quarantine_out: str,
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
 
 
+def ingest_archive_files(lines: DataFrame, docs_out: str, quarantine_out: str, checkpoint: str) -> StreamingQuery:
+    """Ingest archive files as they land, each line once, with its file and line number.
+
+    ``lines`` comes from :func:`archive_file_stream`. A file belongs to one micro-batch, so its
+    lines can be numbered there. Documents go to ``docs_out``, partitioned by day and batch,
+    and bad lines to ``quarantine_out``, partitioned by batch. A micro-batch that is repeated after a
+    stop replaces what it wrote before.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        staging = work_path(batch.sparkSession, "landed")
+        docs, bad = split_file_lines(batch, staging)
+        for rows, path, parts in ((docs.hint("rebalance", "ttimes"), docs_out, ["ttimes", keyed.BATCH]), (bad, quarantine_out, [keyed.BATCH])):
+            out = rows.withColumn(keyed.BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            out.partitionBy(*parts).parquet(path)
+        remove_work(batch.sparkSession, staging)
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
+
+
+def read_archive_docs(spark: SparkSession, out: str) -> DataFrame:
+    schema = "file_path string, line_no bigint, usr_id bigint, ttext string, ttimes date, post_id bigint, ts_ms bigint"
+    return spark.read.schema(schema).parquet(out).select("file_path", "line_no", *rec.DOC_COLUMNS)
+
+
 def windowed_activity(lines: DataFrame, out: str, checkpoint: str, window: str = "10 minutes", lateness: str = "1 hour") -> StreamingQuery:
     """Posts and distinct users per window, each window written once when the watermark passes it.
 
@@ -162,6 +203,32 @@ def read_deduped(spark: SparkSession, out: str) -> DataFrame:
     return keyed.read_batches(spark, out, DOC_LINES_SCHEMA).drop(keyed.BATCH)
 
 
+def late_arrival_alerts(lines: DataFrame, out: str, checkpoint: str, late_ms: int = 3_600_000) -> StreamingQuery:
+    """Flag archive files with posts that arrive more than ``late_ms`` after their own time.
+
+    Each micro-batch writes the files that got late lines in it, with their counts so far. A
+    file's first such row has ``raised`` set, and only that one, also after a restart.
+    """
+    late = arrival_lag(rec.parse_posts(lines)).filter(F.col("lag_ms") > late_ms)
+    files = late.withColumn("_at", F.current_timestamp()).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("late_lines"), F.max("lag_ms").alias("max_lag_ms"), (F.min("_at") == F.max("_at")).alias("raised")
+    )
+    return _write_changes(files, out, checkpoint)
+
+
+LATE_FILES_SCHEMA = "file_path string, late_lines bigint, max_lag_ms bigint, raised boolean"
+
+
+def read_late_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """One row per flagged file: the batch that raised the alert, and the counts at that time."""
+    return keyed.read_batches(spark, out, LATE_FILES_SCHEMA).filter("raised").drop("raised")
+
+
+def read_late_files(spark: SparkSession, out: str) -> DataFrame:
+    """The flagged files with their counts over all lines so far."""
+    return keyed.latest(keyed.read_batches(spark, out, LATE_FILES_SCHEMA), ["file_path"]).drop("raised")
+
+
 def first_text_per_user_day(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Maintain the first post of each (user, day); a late post with an earlier time replaces it.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -172,3 +173,24 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
         keyed.write_batch(spark.createDataFrame([(3, "e"), (None, "m")], schema), path, 1)
         keyed.start_from(spark.createDataFrame([(9, "late")], schema), path)
         assert _sorted(keyed.latest(keyed.read_batches(spark, path, schema), ["k"]).collect()) == _sorted([(1, "a"), (2, "c"), (3, "e"), (None, "m")])
+
+
+def test_late_files_are_flagged_once_with_counts_over_all_lines(spark, small_dir, tmp_path):
+    import brute
+
+    lines = brute.read_lines(small_dir)
+    want: dict = {}
+    for d in brute.docs(small_dir):
+        minute = dt.datetime.strptime(d["file_path"], "%Y/%m/%d/%H/%M.json").replace(tzinfo=dt.timezone.utc)
+        lag = int(minute.timestamp()) * 1000 + 60_000 - d["ts_ms"] if d["ts_ms"] is not None else 0
+        if lag > 3_600_000:
+            n, most = want.get(d["file_path"], (0, 0))
+            want[d["file_path"]] = n + 1, max(most, lag)
+    source, out, state = (str(tmp_path / x) for x in ("late", "out", "state"))
+    os.makedirs(source)
+    for k in range(3):  # each file's lines come in three pieces
+        piece = [r for r in lines if r["line_no"] % 3 == k]
+        pq.write_table(pa.Table.from_pylist(piece, pa.schema([("file_path", pa.string()), ("line_no", pa.int64()), ("value", pa.string())])), f"{source}/{k}.parquet")
+        jobs.drain(jobs.late_arrival_alerts(jobs.line_stream(spark, source), out, state))
+    assert want and {r["file_path"]: (r["late_lines"], r["max_lag_ms"]) for r in jobs.read_late_files(spark, out).collect()} == want
+    assert sorted(r["file_path"] for r in jobs.read_late_alerts(spark, out).collect()) == sorted(want)
