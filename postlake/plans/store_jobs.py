@@ -74,22 +74,19 @@ def ingest_first_docs_per_user_day(spark: SparkSession, data_dir: str, glob: str
 def ingest_first_nine_files(spark: SparkSession, data_dir: str, n: int = FIRST_FILES) -> DataFrame:
     """Key the records of the first ``n`` listed objects by user, one output folder per file number.
 
-    One scan reads the lines of all chosen files (a semi-join with the numbered
-    listing), and one write splits them by ``file_no``. The number of files
-    processed is logged.
+    One scan reads only the chosen files' lines, whose ``n`` paths are filters on it, and
+    one write splits them by ``file_no``. The number of files processed is logged.
     """
     listing = tables.read_table(spark, data_dir, tables.LISTING)
     numbered = quality.first_files(listing, n)
-    lines = tables.archive_lines(spark, data_dir).join(
-        F.broadcast(numbered.select(F.col("path").alias("file_path"), "file_no")), "file_path"
-    )
-    keyed = rec.key_by_user(rec.parse_posts(lines)).join(
-        F.broadcast(numbered.select(F.col("path").alias("file_path"), "file_no")), "file_path"
-    )
+    chosen = {r["path"]: r["file_no"] for r in numbered.collect()}
+    lines = tables.archive_lines(spark, data_dir).filter(F.col("file_path").isin(list(chosen)))
+    file_no = F.create_map(*[F.lit(x) for pair in chosen.items() for x in pair]) if chosen else F.create_map().cast("map<string,int>")
+    keyed = rec.key_by_user(rec.parse_posts(lines)).withColumn("file_no", F.try_element_at(file_no, F.col("file_path")))
     out = session.work_path(spark, "per-file")
     keyed = keyed.select("file_no", "user_key", "docs")
     keyed.write.mode("errorifexists").partitionBy("file_no").parquet(out)
-    log.info("processed %d files", numbered.count())
+    log.info("processed %d files", len(chosen))
     return spark.read.schema(keyed.schema).parquet(out).select(F.col("file_no").cast("int"), "user_key", "docs")
 
 
@@ -149,7 +146,7 @@ def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     p = search.build_postings(tables.read_table(spark, data_dir, tables.DOCS))
     out = session.work_path(spark, "postings")
     stores.write_postings(p, out)
-    return spark.read.parquet(out).select("term", "ttimes", "text_hash")
+    return stores.read_postings(spark, out)
 
 
 def upsert_kv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,12 +192,15 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, log_path: str, table: s
 
     A file is done when the log holds a ``committed`` row for it. The pending
     files are logged ``started`` under a new run id, their documents are
-    appended, and only then are they logged ``committed``. Returns the
-    documents appended (empty on a rerun after success).
+    appended, and only then are they logged ``committed``. The collection keeps each
+    document's file, so files whose documents were appended just before a stop are
+    only logged. Returns the documents appended (empty on a rerun after success).
     """
     log_df = spark.read.parquet(log_path)
-    done = log_df.filter(F.col("status") == "committed").select("file_path").distinct()
-    pending_lines = lines.join(done, "file_path", "left_anti")
+    committed = log_df.filter(F.col("status") == "committed").select("file_path")
+    collection.ensure_doc_table(spark, table, location, with_origin=True)
+    stored = spark.table(table).select("file_path").distinct() if "file_path" in spark.table(table).columns else committed.limit(0)
+    pending_lines = lines.join(committed, "file_path", "left_anti")
     pending = pending_lines.select("file_path").distinct().checkpoint(eager=True)
     run_id = (log_df.agg(F.max("run_id")).first()[0] or 0) + 1
 
@@ -210,14 +210,12 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, log_path: str, table: s
             F.current_timestamp().alias("logged_at"),
         ).write.mode("append").parquet(log_path)
 
-    docs = month_docs(lines.join(pending, "file_path", "left_semi"))
+    docs = rec.post_docs(rec.parse_posts(pending_lines.join(stored, "file_path", "left_anti"))).checkpoint()
     if pending.limit(1).count() > 0:
         log_status("started")
-        ingest_into(spark, docs, table, location)
+        collection.append_docs(docs, table)
         log_status("committed")
-    else:
-        collection.ensure_doc_table(spark, table, location)
-    return docs
+    return docs.select(*rec.DOC_COLUMNS)
 
 
 def latest_docs_per_post(lines: DataFrame) -> DataFrame:
@@ -242,10 +240,9 @@ def latest_docs_per_post(lines: DataFrame) -> DataFrame:
 def merge_into(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
     """Merge the archive's documents into a collection by post id; reruns never duplicate a post.
 
-    The merged collection is written as a complete new version, and the table
-    is switched to it only after the write succeeded.
+    Only the days that the archive's posts belong to, or belonged to in the collection, are rewritten.
     """
-    return collection.merge_docs_by_post(spark, table, latest_docs_per_post(lines), session.work_path(spark, "docs-version"))
+    return collection.merge_docs_by_post(spark, table, latest_docs_per_post(lines), session.work_path(spark, "merge-staging"))
 
 
 def purge_deleted(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
@@ -261,4 +258,4 @@ def append_and_refresh_postings(spark: SparkSession, lines: DataFrame, table: st
     collection.append_docs(batch, table)
     days = [r["ttimes"] for r in batch.select("ttimes").distinct().collect()]
     stores.refresh_postings_days(spark, collection.scan_docs(spark, table), days, postings_path)
-    return spark.read.parquet(postings_path).select("term", "ttimes", "text_hash")
+    return stores.read_postings(spark, postings_path)

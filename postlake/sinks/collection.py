@@ -74,16 +74,9 @@ def append_docs(docs: DataFrame, name: str) -> None:
     _by_day(docs, table.columns).write.mode("append").format("parquet").partitionBy("ttimes").saveAsTable(name)
 
 
-def write_collection(docs: DataFrame, path: str) -> None:
+def write_collection(docs: DataFrame, path: str, columns: Sequence[str] = DOC_COLUMNS) -> None:
     """Write documents as a new day-partitioned Parquet folder (fails if it exists)."""
-    _by_day(docs).write.mode("errorifexists").partitionBy("ttimes").parquet(path)
-
-
-def point_table_at(spark: SparkSession, name: str, location: str) -> None:
-    """Switch a table to a complete new version folder and register its day folders."""
-    spark.sql(f"ALTER TABLE {_q(name)} SET LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {_q(name)} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(name)
+    _by_day(docs, columns).write.mode("errorifexists").partitionBy("ttimes").parquet(path)
 
 
 def merge_by_post(current: DataFrame, new_docs: DataFrame) -> DataFrame:
@@ -94,16 +87,67 @@ def merge_by_post(current: DataFrame, new_docs: DataFrame) -> DataFrame:
     document; new documents with a null post id are added.
     """
     new_ids = new_docs.filter(F.col("post_id").isNotNull()).select("post_id")
-    kept = current.join(new_ids, "post_id", "left_anti").select(*DOC_COLUMNS)
-    return kept.unionByName(new_docs.select(*DOC_COLUMNS))
+    kept = current.join(new_ids, "post_id", "left_anti").select(*current.columns)
+    return kept.unionByName(new_docs, allowMissingColumns=True)
+
+
+def merge_docs_by_post(spark: SparkSession, name: str, new_docs: DataFrame, staging_path: str) -> DataFrame:
+    """Merge into the named collection; only days with a new or a replaced document are rewritten."""
+    new_docs = new_docs.select(*DOC_COLUMNS).checkpoint()
+    docs = spark.table(name)
+    replaced = docs.join(new_docs.select("post_id"), "post_id", "left_semi")
+    days = _days(replaced.select("ttimes").unionByName(new_docs.select("ttimes")))
+    if days:
+        rewrite_days(spark, name, merge_by_post(docs.filter(F.col("ttimes").isin(days)), new_docs), days, staging_path)
+    return scan_docs(spark, name)
 
 
-def merge_docs_by_post(spark: SparkSession, name: str, new_docs: DataFrame, version_path: str) -> DataFrame:
-    """Merge into the named collection, writing a complete new version before switching to it."""
-    merged = merge_by_post(scan_docs(spark, name), new_docs)
-    write_collection(merged, version_path)
-    point_table_at(spark, name, version_path)
-    return scan_docs(spark, name)
+def _days(rows: DataFrame) -> list:
+    """The distinct days of some rows."""
+    return [r["ttimes"] for r in rows.select("ttimes").distinct().collect()]
+
+
+def rewrite_days(spark: SparkSession, name: str, rows: DataFrame, days: Sequence, staging_path: str) -> None:
+    """Replace the given days of a table with ``rows``, which may be read from those days.
+
+    All new rows are first written to ``staging_path``, where they stay in case a stop
+    comes while the days are replaced.
+    """
+    columns = spark.table(name).columns
+    write_collection(rows, staging_path, columns)
+    staged = spark.read.schema(rows.select(*columns).schema).parquet(staging_path)
+    _overwrite_days(spark, name, staged, days)
+
+
+def days_to_repair(spark: SparkSession, name: str, small_file: int = 16 << 20) -> list:
+    """Days with a document that was appended again, or with several files of under ``small_file`` bytes on average.
+
+    Documents are compared by a hash here; should two be taken for equal by chance, their day is merely
+    looked at more closely.
+    """
+    docs = spark.table(name)
+    again = docs.filter("post_id is not null").groupBy("ttimes", "post_id", F.xxhash64("usr_id", "ttext", "ts_ms")).count().filter("count > 1")
+    files = docs.select("ttimes", "_metadata.file_path", "_metadata.file_size").distinct()
+    scattered = files.groupBy("ttimes").agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
+    return _days(again.select("ttimes").unionByName(scattered.filter((F.col("files") > 1) & (F.col("bytes") < small_file * F.col("files"))).select("ttimes")))
+
+
+def without_reappended(docs: DataFrame) -> DataFrame:
+    """One of each group of documents equal in all columns. Those without a post id all stay.
+
+    Without an id, a document that was appended again can't be told from a text that its user wrote twice.
+    """
+    known = docs.filter("post_id is not null").dropDuplicates(DOC_COLUMNS)
+    return known.unionByName(docs.filter("post_id is null"))
+
+
+def repair_docs(spark: SparkSession, name: str, staging_path: str, small_file: int = 16 << 20) -> list:
+    """Drop documents that were appended again and merge each day's small files; returns the days rewritten."""
+    days = days_to_repair(spark, name, small_file)
+    if days:
+        docs = spark.table(name).filter(F.col("ttimes").isin(days))
+        rewrite_days(spark, name, without_reappended(docs), days, staging_path)
+    return days
 
 
 def purge_posts(spark: SparkSession, name: str, deleted_ids: DataFrame, staging_path: str) -> list:
@@ -113,17 +157,12 @@ def purge_posts(spark: SparkSession, name: str, deleted_ids: DataFrame, staging_
     day). Their surviving rows are staged, then written over exactly those day
     folders with dynamic partition overwrite. Returns the rewritten days.
     """
-    docs = scan_docs(spark, name)
+    docs = spark.table(name)
     ids = deleted_ids.select("post_id").filter(F.col("post_id").isNotNull()).distinct().checkpoint()
-    days = [r["ttimes"] for r in docs.join(ids, "post_id", "left_semi").select("ttimes").distinct().collect()]
-    if not days:
-        return []
-    affected = docs.filter(F.col("ttimes").isin(days))
-    survivors = affected.join(ids, "post_id", "left_anti")
-    survivors = survivors.select(*DOC_COLUMNS)
-    survivors.write.mode("errorifexists").partitionBy("ttimes").parquet(staging_path)
-    staged = spark.read.schema(survivors.schema).parquet(staging_path).select(*DOC_COLUMNS)
-    _overwrite_days(spark, name, staged, days)
+    days = _days(docs.join(ids, "post_id", "left_semi"))
+    if days:
+        survivors = docs.filter(F.col("ttimes").isin(days)).join(ids, "post_id", "left_anti")
+        rewrite_days(spark, name, survivors, days, staging_path)
     return days
 
 
@@ -144,13 +183,13 @@ def _overwrite_days(spark: SparkSession, name: str, rows: DataFrame, days: Seque
     no rows is first emptied, so that its files are gone too, then dropped.
     """
     loc = table_location(spark, name)
-    rows.select(*DOC_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "ttimes"
-    ).parquet(loc)
-    present = {r["ttimes"] for r in rows.select("ttimes").distinct().collect()}
+    _by_day(rows, rows.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ttimes").parquet(loc)
+    present = set(_days(rows))
     for d in days:
-        if d not in present:
-            columns = [c.split() for c in DOC_SCHEMA_DDL.split(", ") if not c.startswith("ttimes ")]
+        if d in present:
+            spark.sql(f"ALTER TABLE {_q(name)} ADD IF NOT EXISTS PARTITION (ttimes = DATE '{d.isoformat()}')")
+        else:
+            columns = [c for c in spark.table(name).dtypes if c[0] != "ttimes"]
             nothing = ", ".join(f"CAST(NULL AS {kind}) AS {c}" for c, kind in columns)
             spark.sql(f"INSERT OVERWRITE {_q(name)} PARTITION (ttimes = DATE '{d.isoformat()}') SELECT {nothing} WHERE false")
             spark.sql(f"ALTER TABLE {_q(name)} DROP IF EXISTS PARTITION (ttimes = DATE '{d.isoformat()}')")

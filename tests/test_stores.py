@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import json
+import os
 import uuid
 
 import pytest
@@ -125,6 +127,82 @@ def test_evolving_appends_merge_fields(spark, tmp_path):
     assert got == {1: (201603010000, "5", 1, None, None), 2: (201603010100, "gusty", 2, None, None), 3: (None, "7", None, 12, 1.5)}
 
 
+def test_evolving_fields_of_any_name(spark, tmp_path):
+    path = str(tmp_path / "idx")
+    # made-up records: names with blanks, quotes and backslashes, names that differ in case, the id's own name
+    bodies = ['{"wind speed":5,"it\'s":1,"a\\\\b":2,"":3}', '{"Wind":7,"wind":"w","probe_id":9}', '{"Wind":null}', "no json", "[1]", None]
+    records = spark.createDataFrame(list(enumerate(bodies)), "probe_id bigint, body string")
+    stores.append_evolving(records.filter("probe_id = 0"), path)
+    stores.append_evolving(records.filter("probe_id > 0"), path)
+    fields = ["wind speed", "it's", "a\\b", "", "Wind", "wind"]
+    got = {r["probe_id"]: tuple(r)[1:] for r in stores.read_evolving(spark, path, dict.fromkeys(fields, "string")).collect()}
+    nothing = (None,) * 6
+    assert got == {0: ("5", "1", "2", "3", None, None), 1: (None, None, None, None, "7", "w"), 2: nothing, 3: nothing, 4: nothing, 5: nothing}
+    assert {r["field"]: r["records"] for r in stores.evolving_fields(spark, path).collect()} == {**dict.fromkeys(fields, 1), "Wind": 2, "probe_id": 1}
+
+
+def test_postings_of_texts_without_tokens(spark, tmp_path):
+    docs = spark.createDataFrame([(None, dt.date(2016, 2, 1)), ("... !", dt.date(2016, 2, 1))], "ttext string, ttimes date")
+    stores.write_postings(search.build_postings(docs), str(tmp_path / "none"))
+    assert stores.read_postings(spark, str(tmp_path / "none")).collect() == []
+
+
+def day_files(loc):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(loc) for f in names if f.startswith("part-")}
+
+
+def made_collection(spark, tmp_path, rows, parts=1):
+    """A collection of made-up documents given as (user, text, day of February, post, ms)."""
+    name, loc = _name(), str(tmp_path / "made")
+    made_docs(spark, rows).repartition(parts).write.partitionBy("ttimes").parquet(loc)
+    collection.ensure_doc_table(spark, name, loc)
+    return name, loc
+
+
+def test_merge_leaves_files_of_other_days_alone(spark, tmp_path):
+    name, loc = made_collection(spark, tmp_path, [(1, "a", 1, 10, 5), (1, "b", 2, 11, 5), (1, "c", 3, 12, 5), (1, "d", 3, None, 5)])
+    before = day_files(loc)
+    new = spark.createDataFrame([(1, "B", dt.date(2016, 2, 4), 11, 6), (2, "e", dt.date(2016, 2, 3), 13, 6)], collection.DOC_SCHEMA_DDL)
+    merged = collection.merge_docs_by_post(spark, name, new, str(tmp_path / "staging"))
+    got = sorted((r["ttext"], r["ttimes"].day) for r in merged.collect())
+    assert got == [("B", 4), ("a", 1), ("c", 3), ("d", 3), ("e", 3)]
+    assert {p for p, t in day_files(loc).items() if before.get(p) == t} == {p for p in before if "02-01" in p}
+
+
+def test_repair_drops_reappended_documents_and_merges_files(spark, tmp_path):
+    a, b = (1, "a", 1, 10, 5), (None, None, 1, 11, None)
+    rows = [a, a, a, b, b, (1, "A", 1, 10, 5), (1, "x", 1, None, 5), (1, "x", 1, None, 5), (2, "y", 2, 12, 5), (3, "z", 3, 13, 1), (3, "z", 3, 14, 1)]
+    name, loc = made_collection(spark, tmp_path, rows[:-3])
+    collection.append_docs(made_docs(spark, rows[-3:]), name)
+    collection.append_docs(made_docs(spark, [(3, "more", 3, 15, 1)]), name)
+    before = day_files(loc)
+    days = collection.repair_docs(spark, name, str(tmp_path / "staging"))
+    assert [d.day for d in sorted(days)] == [1, 3]
+    want = sorted(map(repr, (tuple(r) for r in made_docs(spark, [a, b, *rows[5:], (3, "more", 3, 15, 1)]).collect())))
+    stored = lambda: sorted(repr(tuple(r)) for r in collection.scan_docs(spark, name).collect())
+    after = day_files(loc)
+    assert stored() == want and len(after) == 3
+    assert [p for p in after if p in before] == [p for p in before if "02-02" in p]
+    assert collection.repair_docs(spark, name, str(tmp_path / "again")) == [] and stored() == want
+
+
+def made_docs(spark, rows):
+    return spark.createDataFrame([(u, t, dt.date(2016, 2, d), p, m) for u, t, d, p, m in rows], collection.DOC_SCHEMA_DDL)
+
+
+def test_resume_after_a_stop_between_append_and_log(spark, small_dir, tmp_path):
+    log = str(tmp_path / "log")
+    tables.read_table(spark, small_dir, tables.INGEST_LOG).write.parquet(log)
+    before = str(tmp_path / "before")
+    spark.read.parquet(log).write.parquet(before)
+    lines = tables.archive_lines(spark, small_dir)
+    name, loc = _name(), str(tmp_path / "docs")
+    n = store_jobs.resume_ingest(spark, lines, log, name, loc).count()
+    # the log of a run that stopped before it could write its last rows
+    assert store_jobs.resume_ingest(spark, lines, before, name, loc).count() == 0
+    assert collection.scan_docs(spark, name).count() == n
+
+
 def test_resume_ingest_skips_committed_files(spark, small_dir, tmp_path):
     log = str(tmp_path / "log")
     tables.read_table(spark, small_dir, tables.INGEST_LOG).write.parquet(log)
