@@ -170,3 +170,18 @@ def thread_roots(posts: DataFrame) -> DataFrame:
         ends = ends.join(around, "root", "left").select("post_id", "root", (F.col("depth") + F.coalesce("around", F.lit(0))).alias("depth"))
     missing = links.select(F.col("post_id").alias("root"), "missing_parent")
     return ends.join(missing, "root").select("post_id", "root", F.col("depth").cast("int").alias("depth"), "missing_parent")
+
+
+def reply_depths(posts: DataFrame) -> DataFrame:
+    """Threads and posts per day of the thread's first post and depth of the thread.
+
+    ``posts`` has ``post_id, reply_to, ttimes``. A thread is as deep as its longest chain of
+    replies. ``cut`` counts threads whose first post answers one outside the set. Posts whose chain
+    runs into a cycle belong to no thread.
+    """
+    threads = thread_roots(posts).groupBy("root", "missing_parent").agg(F.max("depth").alias("depth"), F.count(F.lit(1)).alias("posts"))
+    first = posts.select(F.col("post_id").alias("root"), "reply_to", F.col("ttimes").alias("day"))
+    threads = threads.join(first, "root").filter("reply_to is null or missing_parent")
+    return threads.groupBy("day", "depth").agg(
+        F.count(F.lit(1)).alias("threads"), F.sum("posts").alias("posts"), F.count_if("missing_parent").alias("cut")
+    )

@@ -43,18 +43,19 @@ def post_extras() -> dict[str, Column]:
 DEDUPE_COLUMNS = ["post_id", "file_path", "line_no", "usr_id", "ttext", "ttimes", "ts_ms", "retweet_count", "favorite_count", "versions"]
 
 
-def dedupe_post_versions(records: DataFrame, extras: bool = False) -> DataFrame:
+def dedupe_post_versions(records: DataFrame, extras: bool | dict[str, Column] = False) -> DataFrame:
     """One row per post id: the complete-post line last in (file_path, line_no) order.
 
     ``versions`` counts the lines of the post id (exact repeats and
     redeliveries with other counts). A ``max_by`` aggregate keeps one candidate
     per task and post before the shuffle, so a post delivered many times costs
     one row per task. With ``extras`` the report fields of ``post_extras`` of
-    the chosen line are kept too.
+    the chosen line are kept too, or the fields given by name.
     """
-    extra = post_extras() if extras else {
+    extra = post_extras() if extras is True else {
         "retweet_count": get_long(REC, at("retweet_count")),
         "favorite_count": get_long(REC, at("favorite_count")),
+        **(extras or {}),
     }
     doc_cols = post_doc_columns(with_post_id=False)
     base = records.filter(is_complete_post(REC) & F.col("post_id").isNotNull()).select(
@@ -164,6 +165,19 @@ def hashtag_counts_per_day(deduped: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_pairs_per_day(deduped: DataFrame) -> DataFrame:
+    """Posts per day that use two hashtags together, for every pair of different lower-cased tags.
+
+    Pairs are formed within a post and counted where they arise, so a tag that most posts
+    use stays spread out over its partners.
+    """
+    lower = F.transform(F.filter("hashtags", lambda t: t.isNotNull()), F.lower)
+    tags = deduped.select("ttimes", F.array_sort(F.array_distinct(lower)).alias("tags")).filter(F.size("tags") > 1)
+    first = tags.select("ttimes", "tags", F.posexplode("tags").alias("i", "tag_a"))
+    rest = F.slice("tags", F.col("i") + 2, F.size("tags"))
+    return first.select("ttimes", "tag_a", F.explode(rest).alias("tag_b")).groupBy("ttimes", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def geo_posts_per_place(deduped: DataFrame) -> DataFrame:
     """Geotagged posts per day and place country code, with the mean point of those with coordinates."""
     g = deduped.filter(F.col("country_code").isNotNull()).select(

@@ -17,6 +17,7 @@ from postlake.functions import text as ftext
 from postlake.functions import time as ftime
 from postlake.operators import aggregates as agg
 from postlake.operators import graph as graph_ops
+from postlake.operators import histories
 from postlake.operators import language as lang_ops
 from postlake.operators import neardup as neardup_ops
 from postlake.operators import quality, reports, search, sketches
@@ -437,6 +438,44 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_ops.thread_roots(posts)
 
 
+# ---- histories ---------------------------------------------------------------------------------
+
+
+def _tracked(spark: SparkSession, data_dir: str, extras: bool | dict = True) -> DataFrame:
+    """The current version of each post of the topic archive."""
+    return reports.dedupe_post_versions(rec.parse_posts(tables.archive_lines(spark, data_dir, name=tables.TRACK)), extras)
+
+
+def reply_depth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep reply threads go: threads and posts per day and depth."""
+    return graph_ops.reply_depths(_tracked(spark, data_dir).select("post_id", "reply_to", "ttimes").checkpoint())
+
+
+def hashtag_cooccurrence_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of hashtags used together in a post, per day."""
+    return reports.hashtag_pairs_per_day(_tracked(spark, data_dir))
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name, screen name and location each user had from when to when."""
+    return histories.profile_history(_tracked(spark, data_dir, histories.profile_fields()))
+
+
+def follower_growth_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's followers on every day, also on days without a post."""
+    return histories.follower_growth(_tracked(spark, data_dir, histories.profile_fields()))
+
+
+def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, by how many users and how fast each original post was reposted."""
+    return histories.repost_cascades(reports.dedupe_post_versions(_records(spark, data_dir), histories.repost_fields()))
+
+
+def closest_contacts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten accounts with which each account exchanges most posts."""
+    return histories.closest_contacts(reports.dedupe_post_versions(_records(spark, data_dir), histories.address_fields()))
+
+
 # ---- models ------------------------------------------------------------------------------------
 
 

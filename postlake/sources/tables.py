@@ -1,7 +1,8 @@
 """Named Parquet tables of a data folder.
 
 A data folder holds one Parquet dataset per table, ``<folder>/<name>.parquet``:
-the archive's lines (``feed_lines``), the object listing (``bucket_listing``),
+the archive's lines (``feed_lines``), those of a second archive that follows topics
+(``track_lines``), the object listing (``bucket_listing``),
 the ingest log, the document collection (``doc_index``), the key-value
 snapshot (``kv_hash``), stored search requests and ad hoc index records.
 """
@@ -13,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 LINES = "feed_lines"
+TRACK = "track_lines"
 LISTING = "bucket_listing"
 INGEST_LOG = "ingest_log"
 DOCS = "doc_index"
@@ -32,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def archive_lines(spark: SparkSession, data_dir: str, glob: str | None = None, partitions: int | None = None) -> DataFrame:
+def archive_lines(spark: SparkSession, data_dir: str, glob: str | None = None, partitions: int | None = None, name: str = LINES) -> DataFrame:
     """Lines of the archive (``file_path, line_no, value``), optionally only files matching a glob.
 
     The glob uses the archive's object keys (``YYYY/MM/DD/HH/mm.json``); ``*``
@@ -41,7 +43,7 @@ def archive_lines(spark: SparkSession, data_dir: str, glob: str | None = None, p
     of ``partitions`` (or set ``spark.postlake.archive.partitions`` for all jobs of a
     session): the lines are then dealt out to so many tasks first, which costs a shuffle.
     """
-    lines = read_table(spark, data_dir, LINES)
+    lines = read_table(spark, data_dir, name)
     if glob is not None:
         from postlake.sources.archive import glob_to_regex
 
