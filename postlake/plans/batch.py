@@ -288,10 +288,9 @@ def match_any_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.match_any_field(probes, PROBE_TEXT).select("probe_id", "body")
 
 
-def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25-hit search answered through postings built from the collection in the same plan."""
-    docs = _collection(spark, data_dir)
-    return search.search_postings(spark, docs, search.build_postings(docs), DOC_SEARCH_TEXT, DOC_SEARCH_SINCE)
+def search_postings(spark: SparkSession, data_dir: str, postings: DataFrame) -> DataFrame:
+    """The 25-hit search answered from the stored postings of the collection (see ``store_jobs.build_postings``)."""
+    return search.search_postings(spark, _collection(spark, data_dir), postings, DOC_SEARCH_TEXT, DOC_SEARCH_SINCE)
 
 
 # ---- reports ------------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from postlake.operators import aggregates as agg
 from postlake.operators import quality, reports
 from postlake.operators import records as rec
 from postlake.operators import search
-from postlake.sinks import collection, stores
+from postlake.sinks import collection, search_index, stores
 from postlake.sources import tables
 
 log = logging.getLogger(__name__)
@@ -149,6 +149,14 @@ def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.read_postings(spark, out)
 
 
+def search_published_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each user's first post of every day as a search index and answer all stored requests from it."""
+    docs = ingest_first_docs_per_user_day(spark, data_dir)
+    index = session.work_path(spark, "search-index")
+    search_index.publish(docs, index)
+    return search_index.answer_requests(spark, index, tables.read_table(spark, data_dir, tables.REQUESTS))
+
+
 def upsert_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set ``retweet_min`` to each author's smallest reposter id; write a new hash snapshot."""
     mins = agg.min_retweeter(rec.retweet_edges(rec.parse_posts(tables.archive_lines(spark, data_dir))))
