@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.ordered import stored_in_order, sum_before
+from postlake.operators.ordered import stored_in_order, sum_before
 from postlake.session import work_path
 
 
