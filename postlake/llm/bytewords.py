@@ -56,14 +56,16 @@ class Words:
         return out[:-1].tobytes()
 
 
-def split(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash the words of the texts ``data[bounds[i]:bounds[i + 1]]``."""
+def split(data: np.ndarray, bounds: np.ndarray, lower: bool = False, cuts: np.ndarray | None = None) -> Words:
+    """Find and hash the words of the texts ``data[bounds[i]:bounds[i + 1]]``; words are also cut at ``cuts``."""
     data = np.concatenate([_LOWER[data] if lower else data, np.zeros(8, np.uint8)])
     size = int(bounds[-1])
     word = _WORD[data[: size + 1]]
     word[size] = False
     edge = np.zeros(size + 1, bool)
     edge[bounds] = True
+    if cuts is not None:
+        edge[cuts] = True
     before = np.zeros(size + 1, bool)
     before[1:] = word[:-1]
     starts = np.flatnonzero(word & (edge | ~before))
@@ -100,7 +102,7 @@ def runs(hashes: np.ndarray, k: int) -> np.ndarray:
     return h
 
 
-def pieces(texts: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def pieces(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts of about ``most`` bytes at the most.
 
     Yields the index of the run's first text, its bytes and the bounds of its

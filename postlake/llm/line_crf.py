@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -216,10 +217,10 @@ def with_scores(docs: DataFrame, model: LineCrf) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.scores(words) for _, words in split_batch(batch.column("text"))]
+            scores = [model.scores(words) for _, words in split_batch(pc.struct_field(batch.column("document"), "text"))]
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["document", "score"])
 
-    rows = docs.select(F.struct("*").alias("document"), "text")
+    rows = docs.select(F.struct("*").alias("document"))
     return rows.mapInArrow(run, rows.select("document", F.lit(0.0).alias("score")).schema)
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.token_memo import blank_free_ids
+from postlake.llm.token_memo import blank_free
 from postlake.session import work_path
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -36,8 +36,8 @@ def document_lengths(docs: DataFrame, tokenizer: str, end_tokens: int = 1) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = [len(ids) // 4 + end_tokens for ids in blank_free_ids(tokenizer, batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64())], ["doc_id", "n_tokens"])
+            n = [t.lengths + end_tokens for t in blank_free(tokenizer).tokens(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(n) if n else [], pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")
 
@@ -99,15 +99,16 @@ def packed(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES, attenti
     capacities = tuple(sorted(capacities))
     longest = capacities[-1]
     path = work_path(lengths.sparkSession, "lengths")
-    lengths.select("doc_id", "n_tokens").write.parquet(path)
-    lengths = lengths.sparkSession.read.schema("doc_id long, n_tokens long").parquet(path).filter("n_tokens > 0")
+    # numbered, so that documents without an id are dealt out too
+    lengths.select("doc_id", "n_tokens", F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    lengths = lengths.sparkSession.read.schema("doc_id long, n_tokens long, row long").parquet(path).filter("n_tokens > 0")
     total = lengths.agg(F.sum("n_tokens")).first()[0] or 0
     groups = max(1, math.ceil(total / group))
-    pieces = lengths.select("doc_id", "n_tokens", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))).alias("piece_start")).select(
+    pieces = lengths.select("doc_id", "n_tokens", "row", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))).alias("piece_start")).select(
         "doc_id",
         "piece_start",
         F.least(F.col("n_tokens") - F.col("piece_start"), F.lit(longest)).alias("piece_tokens"),
-        F.pmod(F.xxhash64("doc_id", "piece_start"), F.lit(groups)).alias("part"),
+        F.pmod(F.xxhash64("row", "piece_start"), F.lit(groups)).alias("part"),
     )
 
     def fill(table: pa.Table) -> pa.Table:

@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,8 +213,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, places = batch.column("text").to_pylist(), batch.column("places")
-            for first, words in split_batch(batch.column("text")):
+            column, places = pc.struct_field(batch.column("document"), "text"), batch.column("places")
+            texts = column.to_pylist()
+            for first, words in split_batch(column):
                 for i, n in enumerate(np.diff(words.offsets).tolist()):
                     if places[first + i].is_valid:
                         gone = _removed(n, places[first + i], window)
@@ -223,7 +225,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                         texts[first + i] = b"".join(words.data[begins[k] : begins[k + 1]].tobytes() for k in np.flatnonzero(~gone).tolist()).decode().rstrip()
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(texts, pa.string())], ["document", "kept"])
 
-    found = repeated_windows(docs, window)
-    schema = found.select("document", F.col("text").alias("kept")).schema
+    found = repeated_windows(docs, window).select("document", "places")
+    schema = found.select("document", F.col("document.text").alias("kept")).schema
     kept = found.mapInArrow(run, schema)
     return kept.select(*[F.col("kept").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])

@@ -9,10 +9,16 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+
+from postlake.llm.bytewords import pieces, split
 
 LIMIT = 1_500_000
 #: Latin letters, then punctuation: one match of the split pattern, or two.
@@ -69,15 +75,87 @@ def memo(path: str, lead: str = "") -> WordIds:
     return WordIds(path, lead)
 
 
-def blank_free_ids(path: str, texts: Iterable[str | None], group: int = 200) -> Iterator[bytes]:
-    """Ids of each text, as little-endian 32-bit numbers, by a tokenizer that drops white space.
+def _ascii(characters: str) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[[ord(c) for c in characters]] = True
+    return table
+
+
+_LETTER, _SYMBOL = _ascii(string.ascii_letters), _ascii(string.punctuation.replace("'", ""))
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+
+
+@dataclass
+class TextTokens:
+    """Tokens of some texts in order, as little-endian 32-bit numbers, and how many each text has."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
 
-    Such a tokenizer has no token across a space or line break, so a text may be
-    cut at any of them. Null counts as empty.
+
+class BlankFree:
+    """A tokenizer that drops white space, takes letters as lower case and splits them from symbols.
+
+    No token of it reaches across a blank, nor from a letter to a symbol, so a text may be cut there.
+    Only an apostrophe may belong to the letters after it, and a special token's string, in
+    whatever case, is kept whole. Pieces are told apart by 64-bit hashes (see ``bytewords``).
     """
-    ids, texts = memo(path), list(texts)
-    for k in range(0, len(texts), group):
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts[k : k + group]]
-        ids.learn(set().union(*cut))
-        for words in cut:
-            yield b"".join([ids[w] for w in words])
+
+    def __init__(self, path: str):
+        self.tokenizer = load(path)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.slots: dict[int, int] = {}
+        self.begins, self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4")
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        """Encode new words; those of letters only a hundred at a time, as each ends where its last token does."""
+        plain = [i for i, w in enumerate(words) if _PLAIN_WORD.fullmatch(w)]
+        rest = sorted(set(range(len(words))).difference(plain))
+        together, _ = self._encoded([" ".join([words[i] for i in plain[k : k + 100]]) for k in range(0, len(plain), 100)])
+        ends = np.flatnonzero(self.last[together]) + 1
+        others, sizes = self._encoded([words[i] for i in rest])
+        sizes = np.concatenate([np.diff(ends, prepend=0), sizes])
+        self.slots.update(zip([hashes[i] for i in plain + rest], range(len(self.sizes), len(self.sizes) + len(sizes)), strict=True))
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, together, others])
+
+    def tokens(self, texts: pa.Array) -> Iterator[TextTokens]:
+        """Tokens of a string column, some texts at a time; null counts as empty."""
+        for _, data, bounds in pieces(texts):
+            lower = data.tobytes().lower()
+            if any(s in lower for s in self.special):
+                words = [data[a:b].tobytes().decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+                yield TextTokens(*self._encoded(words))
+                continue
+            letter, symbol = _LETTER[data], _SYMBOL[data]
+            cuts = np.flatnonzero(letter[:-1] & symbol[1:] | symbol[:-1] & letter[1:]) + 1
+            words = split(data, bounds, lower=True, cuts=cuts)
+            hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            if len(self.slots) > LIMIT:
+                self._forget()
+            hashes = hashes.tolist()
+            new = [i for i, h in enumerate(hashes) if h not in self.slots]
+            if new:
+                at = first[new]
+                spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
+                self._learn([hashes[i] for i in new], [lower[a:b].decode() for a, b in spans])
+            slots = np.fromiter(map(self.slots.__getitem__, hashes), np.int64, len(hashes))[which]
+            n = self.sizes[slots]
+            ends = np.concatenate([[0], np.cumsum(n)])
+            yield TextTokens(self.ids[np.repeat(self.begins[slots] - ends[:-1], n) + np.arange(ends[-1])], np.diff(ends[words.offsets]))
+
+
+@lru_cache(4)
+def blank_free(path: str) -> BlankFree:
+    return BlankFree(path)

@@ -24,9 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.token_memo import blank_free_ids
+from postlake.llm.token_memo import blank_free
 
-BLOCK = 1 << 20  # a block ends with the document that reaches this many ids
+BLOCK = 1 << 20  # a block ends with the texts, encoded together, that reach this many ids
 STEP = 512  # bits between two kept counts
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 SCHEMA = "part int, start long, n long, doc_ids array<long>, lengths array<long>, planes array<binary>, counts array<binary>"
@@ -122,30 +122,32 @@ class WaveletMatrix:
 def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1, digits: int = 16, block: int = BLOCK) -> None:
     """Encode every text, end it with ``end_id`` and write the ids to the table at ``path``.
 
-    ``tokenizer`` is a file of the ``tokenizers`` library that drops white space,
-    readable on every executor; its ids must have ``digits`` binary digits at the most.
+    ``tokenizer`` is a file of the ``tokenizers`` library, of the kind that
+    ``token_memo.BlankFree`` describes, readable on every executor; its ids must have ``digits`` binary digits at the most.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        doc_ids, ids, held = [], [], 0
-        end = np.array([end_id], "<u4").tobytes()
+        doc_ids, lengths, ids, held = [], [], [], 0
 
         def row() -> pa.RecordBatch:
-            matrix = WaveletMatrix.of(np.frombuffer(b"".join(ids), "<u4"), digits)
-            values = {"part": part, "start": start, "n": matrix.n, "doc_ids": list(doc_ids), "lengths": [len(x) // 4 for x in ids]}
+            matrix = WaveletMatrix.of(np.concatenate(ids), digits)
+            values = {"part": part, "start": start, "n": matrix.n, "doc_ids": doc_ids, "lengths": np.concatenate(lengths)}
             values |= {"planes": [p.tobytes() for p in matrix.planes], "counts": [c.tobytes() for c in matrix.counts]}
             return pa.RecordBatch.from_pylist([values], BLOCKS)
 
         for batch in batches:
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), blank_free_ids(tokenizer, batch.column("text").to_pylist()), strict=True):
-                doc_ids.append(doc_id)
-                ids.append(found + end)
-                held += len(ids[-1]) // 4
+            first = 0
+            for found in blank_free(tokenizer).tokens(batch.column("text")):
+                doc_ids += batch.column("doc_id").slice(first, len(found.lengths)).to_pylist()
+                first += len(found.lengths)
+                ids.append(np.insert(found.ids, np.cumsum(found.lengths), end_id))
+                lengths.append(found.lengths + 1)
+                held += len(ids[-1])
                 if held >= block:
                     yield row()
                     start += held
-                    doc_ids, ids, held = [], [], 0
+                    doc_ids, lengths, ids, held = [], [], [], 0
         if ids:
             yield row()
 

@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -37,6 +38,19 @@ def test_word_cuts_and_splices_count_as_the_library(folder, texts):
     assert [token_counts.spliced_count(path, t, chunk=300, overlap=80) for t in texts] == true
 
 
+def test_pieces_have_the_library_s_ids(folder, texts):
+    path = f"{folder}/word_bpe_49k.json"
+    odd = ["A.b'S", "x'.'s", "<|EndOfText|>", "a<|endoftext|>b", "=\u0338 a=\u0338", "a\u0301,B\u0301", "Σας.ΣΑΣ", "İ.i", "ß,ẞ", "e\u2026.a", "it's,it'S", "1a2,3"]
+    texts = [*odd, None, *texts[:600], *odd]
+    found = list(token_memo.blank_free(path).tokens(pa.array(texts)))
+    want = [e.ids for e in token_memo.load(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert np.concatenate([t.lengths for t in found]).tolist() == list(map(len, want))
+    assert np.concatenate([t.ids for t in found]).tolist() == sum(want, [])
+    plain = [t for t in texts if "<|" not in (t or "").lower()]  # none of these is encoded whole
+    ids = [t.ids for t in token_memo.blank_free(path).tokens(pa.array(plain))]
+    assert np.concatenate(ids).tolist() == sum((w for w, t in zip(want, texts, strict=True) if "<|" not in (t or "").lower()), [])
+
+
 def test_token_counts(spark, folder):
     rows = [(1, "é b" * 300), (2, None), (3, ""), (3, "twice"), (None, "no id")]
     got = {tuple(r) for r in token_counts.token_counts(spark.createDataFrame(rows, DOCS), f"{folder}/byte_bpe_50k.json", limit=2, chunk=200).collect()}
