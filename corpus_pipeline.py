@@ -1,17 +1,19 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a table that is written as
-Parquet before the next stage reads it, so a failed run can go on from the last
-stage that ended. All but the last keep the columns of ``documents``.
+Parquet before the next stage reads it, so a failed run can go on after the last
+finished stage. All but the last keep the columns of ``documents``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.llm import jaccard_join, line_crf, quality_rules, substring_dedup
 from postlake.llm.queries import pack_documents
-from postlake.session import work_path
+from postlake.session import matching_paths, work_path
 from postlake.sources.tables import read_table
 
 
@@ -49,12 +51,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's table stays in the shared checkpoint folder."""
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``.
+
+    Each stage's table stays in ``folder``, by default a new one in the shared checkpoint folder. A run
+    that failed goes on after its last finished stage when it is started again with the same ``folder``.
+    """
     docs = read_table(spark, data_dir, "documents")
-    path = work_path(spark, "corpus")
+    folder = folder or work_path(spark, "corpus")
     for name, stage in STAGES:
-        out = stage(spark, docs, data_dir)
-        out.write.parquet(f"{path}/{name}")
-        docs = spark.read.schema(out.schema).parquet(f"{path}/{name}")
+        finished = matching_paths(spark, f"{folder}/{name}-*/_SUCCESS")
+        path = finished[0].removesuffix("/_SUCCESS") if finished else f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+        if not finished:
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -370,6 +370,7 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     stars = led.groupBy("set_id").agg(F.max_by("lead", F.struct("count", "lead")).alias("b")).withColumnRenamed("set_id", "a")
     compared = _compared(stars, sets, percent).checkpoint()
     links = compared.filter("similar").select("a", "b").union(sure).checkpoint()
+    release_finished_shuffles(spark)
 
     # what the lists hold beyond the components found so far
     labelled = large.join(_components(links), "set_id", "left").select("key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
@@ -377,6 +378,7 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     rest = labelled.join(open_keys, "key").checkpoint()
     # sets compared with something else than what most others in their lists come from are compared with that
     again = _compared(_usual_sources(rest, _members(rest, compared)), sets, percent).checkpoint()
+    release_finished_shuffles(spark)
     links = links.union(again.filter("similar").select("a", "b"))
     again = again.filter("outside is not null")
     members = _members(rest, again.union(compared.join(again.select("a"), "a", "left_anti").select(again.columns))).checkpoint()
@@ -412,7 +414,7 @@ def one_of_each(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> Da
     path = work_path(spark, "numbered")
     # ids may repeat or be missing, so rows are told apart by a number, which is stored to last
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
-    numbered.write.parquet(path)
+    numbered.write.option("compression", "zstd").parquet(path)
     stored = spark.read.schema(numbered.schema).parquet(path)
     gone = _grouped(stored.select("row", "document.doc_id", "document.text"), k, percent).filter("row != first.row").select("row")
     return stored.join(gone, "row", "left_anti").select("document.*")
