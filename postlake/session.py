@@ -63,6 +63,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that a glob names, in order."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def remove_work(spark: SparkSession, path: str) -> None:
     """Delete a folder that :func:`work_path` named and this run has filled."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
