@@ -20,7 +20,7 @@ from postlake.operators import graph as graph_ops
 from postlake.operators import histories
 from postlake.operators import language as lang_ops
 from postlake.operators import neardup as neardup_ops
-from postlake.operators import quality, reports, search, sketches
+from postlake.operators import quality, relevance, reports, search, sketches
 from postlake.operators import records as rec
 from postlake.sources import archive, tables
 
@@ -282,6 +282,16 @@ def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_hit_counts(tables.read_table(spark, data_dir, tables.REQUESTS), _collection(spark, data_dir))
 
 
+def rank_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 most relevant documents for every stored search request, best first."""
+    return relevance.rank_search_hits(tables.read_table(spark, data_dir, tables.REQUESTS), _collection(spark, data_dir))
+
+
+def suggest_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar word in use for every searched word that no document has."""
+    return relevance.suggest_search_terms(tables.read_table(spark, data_dir, tables.REQUESTS), _collection(spark, data_dir))
+
+
 def match_any_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten probes of an ad hoc index whose values share a token with the configured word."""
     probes = tables.read_table(spark, data_dir, tables.PROBES).filter(F.col("index_name") == PROBE_INDEX)
