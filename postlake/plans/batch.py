@@ -20,7 +20,7 @@ from postlake.operators import graph as graph_ops
 from postlake.operators import histories
 from postlake.operators import language as lang_ops
 from postlake.operators import neardup as neardup_ops
-from postlake.operators import quality, relevance, reports, search, sketches
+from postlake.operators import quality, relevance, reports, search, sketches, topics
 from postlake.operators import records as rec
 from postlake.sources import archive, tables
 
@@ -517,6 +517,24 @@ def doc_language_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.join(pred, "_row").select("post_id", "lang")
 
 
+def topic_model_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each original post's topic with its weight and heaviest words; the topics are learned from nine posts in ten.
+
+    The model's perplexity over the tenth (ids divisible by 10) is logged. Reposts repeat their original and are left out.
+    """
+    import logging
+
+    posts = _deduped(spark, data_dir).filter("not is_repost").select("post_id", "usr_id", "ttimes", "ttext").checkpoint()
+    held = F.col("post_id") % HOLD_OUT_MOD == 0
+    model = topics.train(posts.filter(~held))
+    if model is None:
+        return posts.select("post_id", "usr_id", "ttimes", F.lit(None).cast("int").alias("topic"), F.lit(None).cast("double").alias("weight"), F.lit(None).cast("array<string>").alias("words"))
+    logging.getLogger(__name__).info("topic model: perplexity %.1f over held-out posts", topics.perplexity(posts.filter(held), model))
+    # one row for each topic
+    found = topics.assign(posts, model).join(F.broadcast(topics.topic_words(model)), "topic", "left")
+    return found.select("post_id", "usr_id", "ttimes", "topic", "weight", "words")
+
+
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy groups over the stored documents and the archive's documents together."""
     stored = _collection(spark, data_dir).select(F.lit("doc_index").alias("source"), "post_id", "usr_id", "ttext", "ttimes")

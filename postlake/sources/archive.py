@@ -11,14 +11,18 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+LISTING_TASKS = 10_000
+
 
 def glob_to_regex(glob: str) -> str:
     """Translate an object-key glob (``*``, ``?``, ``[...]``, ``{a,b}``) into an anchored regex.
@@ -186,22 +190,44 @@ def profile_schema(spark: SparkSession, records: DataFrame, col: str = "record")
     return spark.createDataFrame(out, "path string, type string, nullable boolean, records bigint")
 
 
-def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+def file_manifest(spark: SparkSession, root: str, depth: int = 3) -> DataFrame:
     """Every object under ``root`` with its path relative to the root and its byte length.
 
-    Uses the file system's recursive listing (the same listing any file scan
-    starts with), so empty objects and partial uploads are included. Nothing is
-    read from inside the objects.
+    The first ``depth`` levels of folders, down to the days of an archive, are listed on the
+    driver; tasks list what each of those folders holds. Listings include empty objects and partial
+    uploads, and nothing is read from inside the objects. Tasks use Arrow's file systems
+    (local disks, HDFS, S3, Google Cloud Storage, Azure).
     """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root_path = jvm.org.apache.hadoop.fs.Path(_root_uri(root))
-    fs = root_path.getFileSystem(conf)
-    it = fs.listFiles(root_path, True)
-    base = fs.makeQualified(root_path).toUri().getPath().rstrip("/") + "/"
-    rows = []
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath().toUri().getPath()
-        rows.append((p[len(base):] if p.startswith(base) else p, int(st.getLen())))
-    return spark.createDataFrame(rows, "path string, length bigint")
+    top = jvm.org.apache.hadoop.fs.Path(_root_uri(root))
+    hadoop = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    top = hadoop.makeQualified(top)
+    base = top.toUri().getPath().rstrip("/") + "/"
+    level, found = [top], []
+    for _ in range(depth):
+        inside = [status for folder in level for status in hadoop.listStatus(folder)]
+        found += [(s.getPath().toUri().getPath().removeprefix(base), s.getLen()) for s in inside if s.isFile()]
+        level = [s.getPath() for s in inside if s.isDirectory()]
+    schema = "path string, length bigint"
+    above = spark.createDataFrame(found, schema)
+    if not level:
+        return above
+    folders = [(_arrow_uri(p), p.toUri().getPath().removeprefix(base)) for p in level]
+    below = spark.createDataFrame(folders, "folder string, path string").repartition(min(len(level), LISTING_TASKS), "folder")
+    return above.union(below.mapInArrow(_objects_below, schema))
+
+
+def _arrow_uri(path) -> str:
+    """The location as Arrow reads it: a plain path on local disks."""
+    uri = path.toUri()
+    return uri.getPath() if uri.getScheme() == "file" else uri.toString()
+
+
+def _objects_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (r for batch in batches for r in batch.to_pylist()):
+        store, folder = (fs.LocalFileSystem(), row["folder"]) if row["folder"].startswith("/") else fs.FileSystem.from_uri(row["folder"])
+        files = [f for f in store.get_file_info(fs.FileSelector(folder, recursive=True)) if f.is_file]
+        # checksums that Hadoop keeps beside local files are no objects of the archive
+        files = [f for f in files if not (f.base_name.startswith(".") and f.extension == "crc")]
+        paths = [row["path"] + f.path[len(folder.rstrip("/")) :] for f in files]
+        yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array([f.size for f in files], pa.int64())], ["path", "length"])

@@ -30,7 +30,7 @@ from postlake.operators import aggregates as agg
 from postlake.operators import records as rec
 from postlake.operators import search
 from postlake.operators.quality import quarantine_bad_lines
-from postlake.operators.reports import arrival_lag
+from postlake.operators.reports import arrival_lag, dedupe_post_versions
 from postlake.plans.archive_load import split_file_lines
 from postlake.session import remove_work, work_path
 from postlake.sinks import keyed, stores
@@ -203,6 +203,51 @@ def read_deduped(spark: SparkSession, out: str) -> DataFrame:
     return keyed.read_batches(spark, out, DOC_LINES_SCHEMA).drop(keyed.BATCH)
 
 
+POST_CHANGES_SCHEMA = (
+    "post_id bigint, deleted boolean, file_path string, line_no bigint, usr_id bigint, ttext string, ttimes date, ts_ms bigint, "
+    "retweet_count bigint, favorite_count bigint"
+)
+
+
+def current_posts(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep a table of the posts that stand: each in its newest version, none that a delete notice names.
+
+    A micro-batch writes one row for each post that it touches: the post's newest line in it, or a mark
+    if a notice deletes it. Marks stay, so a notice may come before its post. The query itself holds no state.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = rec.parse_posts(batch).persist()  # both steps read it
+        try:
+            versions = dedupe_post_versions(records).drop("versions").withColumn("deleted", F.lit(False))
+            marks = rec.deleted_post_ids(records).distinct().withColumn("deleted", F.lit(True))
+            keyed.write_batch(_standing(versions.unionByName(marks, allowMissingColumns=True)), out, batch_id)
+        finally:
+            records.unpersist()
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """One row per post: a mark if there is one, else the line last in (file_path, line_no)."""
+    columns = [c for c in changes.columns if c not in ("post_id", keyed.BATCH)]
+    newest = changes.groupBy("post_id").agg(F.max_by(F.struct(*columns), F.struct("deleted", "file_path", "line_no")).alias("row"))
+    return newest.select("post_id", *[F.col("row")[c].alias(c) for c in columns])
+
+
+def read_current_posts(spark: SparkSession, out: str) -> DataFrame:
+    """The posts that stand after the last finished micro-batch."""
+    return _standing(keyed.read_batches(spark, out, POST_CHANGES_SCHEMA)).filter("not deleted").drop("deleted", "file_path", "line_no")
+
+
+def compact_current_posts(spark: SparkSession, out: str, target: str) -> None:
+    """Write the table's posts and marks, one row each, as the start of a new table at ``target``.
+
+    Stop the stream first and let it go on with ``target`` and its old checkpoint.
+    """
+    keyed.start_from(_standing(keyed.read_batches(spark, out, POST_CHANGES_SCHEMA)), target)
+
+
 def late_arrival_alerts(lines: DataFrame, out: str, checkpoint: str, late_ms: int = 3_600_000) -> StreamingQuery:
     """Flag archive files with posts that arrive more than ``late_ms`` after their own time.
 

@@ -1,4 +1,4 @@
-"""Object-key globs used to choose archive files."""
+"""Object-key globs used to choose archive files, and listings of what an archive holds."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from postlake.sources.archive import archive_glob, glob_to_regex
+from postlake.sources.archive import archive_glob, file_manifest, glob_to_regex
 
 
 @pytest.mark.parametrize(
@@ -36,3 +36,15 @@ def test_archive_glob():
     assert archive_glob("/a", 2016, 3, 1, 7) == "/a/2016/03/01/07/*.json"
     with pytest.raises(ValueError):
         archive_glob("/a", 2016, 3, None, 7)
+
+
+def test_manifest_lists_objects_at_every_depth(spark, tmp_path):
+    sizes = {"top.json": 3, "2016/03/note": 1, "2016/03/01/00/00.json": 0, "2016/03/01/00/a+b c%20.json": 7, "2016/03/02/x/y/z.json": 2, "2016/03/02/.hidden": 4}
+    for name, n in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * n)
+    (tmp_path / "2016/03/01/00/.00.json.crc").write_bytes(b"checksum")
+    (tmp_path / "2016/04/01").mkdir(parents=True)
+    for depth in (1, 3, 9):
+        got = file_manifest(spark, str(tmp_path), depth).collect()
+        assert sorted(map(tuple, got)) == sorted(sizes.items())

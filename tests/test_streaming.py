@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postlake.operators import aggregates as agg
 from postlake.operators import quality, search
 from postlake.operators import records as rec
+from postlake.operators.reports import dedupe_post_versions
 from postlake.plans import store_jobs
 from postlake.sources import tables
 from postlake.streaming import jobs
@@ -194,3 +195,39 @@ def test_late_files_are_flagged_once_with_counts_over_all_lines(spark, small_dir
         jobs.drain(jobs.late_arrival_alerts(jobs.line_stream(spark, source), out, state))
     assert want and {r["file_path"]: (r["late_lines"], r["max_lag_ms"]) for r in jobs.read_late_files(spark, out).collect()} == want
     assert sorted(r["file_path"] for r in jobs.read_late_alerts(spark, out).collect()) == sorted(want)
+
+
+POST = '{"id": %d, "text": "%s", "timestamp_ms": "1456790400000", "created_at": "x", "user": {"id": 7}, "retweet_count": %d}'
+NOTICE = '{"delete": {"status": {"id": %d, "user_id": 7}}}'
+
+
+def test_current_posts_equal_the_batch_result(spark, small_dir, landing, tmp_path):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_twice(spark, landing, lambda s: jobs.current_posts(s, out, ck))
+    records = rec.parse_posts(tables.archive_lines(spark, small_dir))
+    want = dedupe_post_versions(records).join(rec.deleted_post_ids(records).distinct(), "post_id", "left_anti")
+    got = jobs.read_current_posts(spark, out)
+    assert got.columns == ["post_id", "usr_id", "ttext", "ttimes", "ts_ms", "retweet_count", "favorite_count"]
+    assert got.count() > 0 and _sorted(got.collect()) == _sorted(want.select(*got.columns).collect())
+
+
+def test_a_delete_is_final_whenever_it_comes(spark, tmp_path):
+    # made-up posts, one list for each file
+    files = [
+        [POST % (1, "old", 1), POST % (2, "goes", 0), NOTICE % 3, "{broken"],
+        [NOTICE % 2, POST % (3, "too late", 0), POST % (1, "new", 2)],
+        [POST % (2, "again", 5), POST % (4, "first", 0), POST % (4, "second", 1), NOTICE % 99, NOTICE % 3],
+        [POST % (3, "and again", 6), POST % (5, "gone at once", 0), NOTICE % 5],
+    ]
+    source, out, ck = (str(tmp_path / name) for name in ("in", "out", "ck"))
+    os.makedirs(source)
+    for k, lines in enumerate(files):
+        table = pa.table({"file_path": [f"f{k}"] * len(lines), "line_no": pa.array(range(len(lines)), pa.int64()), "value": lines})
+        pq.write_table(table, f"{source}/f{k}.parquet")
+        os.utime(f"{source}/f{k}.parquet", (1_600_000_000 + k,) * 2)
+        if k == 1:
+            jobs.drain(jobs.current_posts(jobs.line_stream(spark, source), out, ck))
+            jobs.compact_current_posts(spark, out, f"{out}-compact")
+    jobs.drain(jobs.current_posts(jobs.line_stream(spark, source), f"{out}-compact", ck))
+    got = {(r["post_id"], r["ttext"], r["retweet_count"]) for r in jobs.read_current_posts(spark, f"{out}-compact").collect()}
+    assert got == {(1, "new", 2), (4, "second", 1)}
