@@ -24,7 +24,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether it passes the quality rules."""
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return quality_rules.judged(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(columns)
+    return quality_rules.judged(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).select(columns)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

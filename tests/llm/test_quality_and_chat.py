@@ -47,6 +47,22 @@ def test_passing_rows_keep_their_columns(spark):
     assert [tuple(r) for r in quality_rules.passing(docs).collect()] == [(1, good, "x")]
 
 
+def test_stop_words_count_only_where_the_language_has_a_list(spark):
+    text = " ".join(f"slovo{i}" for i in range(60))
+    tags = ["cs", "en", "en-GB", "EN", None, "", "zh-Hant"]
+    docs = spark.createDataFrame([(k, text, t) for k, t in enumerate(tags)], "doc_id long, text string, lang string")
+    kept = lambda df: {tags[r["doc_id"]] for r in df.collect()}
+    assert kept(quality_rules.passing(docs)) == {"cs", "zh-Hant"}
+    assert kept(quality_rules.passing(docs, stop_words={"cs": ["není"]})) == {"en", "en-GB", "EN", "zh-Hant"}
+    assert kept(quality_rules.passing(docs, stop_words={"cs": ["slovo7"]})) == set(tags)
+    assert kept(quality_rules.passing(docs.drop("lang"))) == set()
+
+
+def test_rules_on_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert quality_rules.passing(docs).collect() == [] and quality_rules.passing(docs).columns == docs.columns
+
+
 def test_chat_round_trip(spark):
     control = ["</s>", "<\\/s>", "<\\\\/s>", "[INST]", "<|end|>", "<|end|>\n", "<|turn|>user\n", "<", "\\", "\n", "é😀", "$1", ""]
     rng = random.Random(6)
