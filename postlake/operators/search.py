@@ -2,7 +2,7 @@
 
 A document matches a text when the two share at least one token (see
 ``postlake.functions.text``); a start day keeps documents dated on or after it.
-Both are filters, so there is no relevance score: hits come back in a stated
+Both are filters without a score (``relevance`` ranks hits by one): hits come back in a stated
 total order (day, post id, user id, text; ascending, nulls last) and are cut at
 a size.
 
