@@ -167,7 +167,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, text: str = "text")
     prefixes = spark.read.schema("row long, prefix long").parquet(path)
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), prefixes.count() * (window - PREFIX) // 2 // PER_BUCKET)
 
-    several = prefixes.groupBy("prefix").count().filter("count > 1").select("prefix")
+    # stored first, so that the join may split the rows of a common prefix over many tasks
+    prefixes.groupBy("prefix").count().filter("count > 1").select("prefix").write.parquet(f"{path}-several")
+    several = spark.read.schema("prefix long").parquet(f"{path}-several")
     prefixes.join(several, "prefix").groupBy("row").agg(F.collect_set("prefix").alias("prefixes")).write.parquet(f"{path}-repeated")
     release_finished_shuffles(spark)
     marked = spark.read.schema("row long, prefixes array<long>").parquet(f"{path}-repeated")
