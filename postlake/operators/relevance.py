@@ -10,52 +10,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.text import distinct_tokens, tokenize
-from postlake.operators.search import FORM_SIZE, HIT_FIELDS, HIT_ORDER, order_columns, usable_requests
-
-SATURATION, LENGTH_SHARE = 1.2, 0.75
-DECIMALS = 6
+from postlake.operators.search import FORM_SIZE, HIT_FIELDS, in_hit_order, usable_requests
+from postlake.operators.search_blocks import best_hits
 
 
 def rank_search_hits(requests: DataFrame, docs: DataFrame, size: int = FORM_SIZE) -> DataFrame:
     """The ``size`` most relevant documents for every usable request, ``rank`` 1 first.
 
     Statistics cover all documents with a token. A request travels with the weights of all its
-    words, so a hit is scored in the row in which it is found, and only each task's best hits are
-    shuffled. Equal scores are listed in the order of hits; repeated documents are hits of their own.
+    words and meets the documents block by block (see ``search_blocks``); only the best hits of
+    each block are shuffled. Equal scores are listed in the order of hits; repeated documents are hits of their own.
     """
-    docs = docs.select(*HIT_ORDER, tokenize("ttext").alias("tokens"))
-    length = F.when(F.size("tokens") > 0, F.size("tokens"))
-    n_docs, mean_length = docs.agg(F.count(length), F.avg(length)).first()
+    docs = in_hit_order(docs)
+    texts = docs.select("place", "ttimes", tokenize("ttext").alias("tokens")).filter(F.size("tokens") > 0)
+    n_docs, mean_length = texts.agg(F.count(F.lit(1)), F.avg(F.size("tokens"))).first()
 
     usable = usable_requests(requests).select("request_id", "since", F.explode("q_tokens").alias("token"))
-    held = docs.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    held = texts.select(F.explode(F.array_distinct("tokens")).alias("token"))
     held = held.join(usable.select("token").distinct(), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     rarity = F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighted = usable.join(held, "token").groupBy("request_id", "since").agg(
         # in a fixed order, so that sums don't depend on the order of words
         F.array_sort(F.collect_set(F.struct("token", rarity.alias("rarity")))).alias("words")
-    )
-    weighted = weighted.select("*", F.explode("words.token").alias("token"))
-
-    matches = docs.select("*", F.explode(F.array_distinct("tokens")).alias("token")).join(weighted, "token").filter("ttimes >= since")
-    # found by several words, a hit counts where its first one is met
-    first = F.get(F.filter("words", lambda w: F.array_contains("tokens", w["token"])), 0)["token"]
-    hits = matches.filter((F.size("words") == 1) | (first == F.col("token")))
-    hits = hits.withColumn("score", F.round(_score(F.size("tokens") / F.lit(mean_length)), DECIMALS))
-    best = Window.partitionBy("request_id").orderBy(F.desc("score"), *order_columns())
-    ranked = hits.select("request_id", "score", *HIT_ORDER, F.row_number().over(best).alias("rank")).filter(F.col("rank") <= size)
-    return ranked.select("request_id", "rank", "score", *HIT_FIELDS)
-
-
-def _score(relative_length: Column) -> Column:
-    """Sum over ``words`` of their rarity times their saturated number of occurrences in ``tokens``."""
-    damping = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * relative_length)
-
-    def gain(total: Column, word: Column) -> Column:
-        times = F.size(F.filter("tokens", lambda t: t == word["token"]))
-        return total + word["rarity"] * (SATURATION + 1) * times / (times + damping)
+    ).checkpoint()
 
-    return F.aggregate("words", F.lit(0.0), gain)
+    hits = best_hits(weighted, texts.filter("ttimes is not null"), size, mean_length or 1.0)
+    best = Window.partitionBy("request_id").orderBy(F.desc("score"), "place")
+    ranked = hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= size)
+    return ranked.join(docs, "place").select("request_id", "rank", "score", *HIT_FIELDS)
 
 
 def suggest_search_terms(requests: DataFrame, docs: DataFrame) -> DataFrame:

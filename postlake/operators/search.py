@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.text import distinct_tokens, text_hash, tokenize
+from postlake.operators.ordered import sorted_by
 
 HIT_ORDER = ("ttimes", "post_id", "usr_id", "ttext")
 HIT_FIELDS = ("usr_id", "ttext", "ttimes")
@@ -153,6 +154,11 @@ def request_matches(requests: DataFrame, docs: DataFrame, keep: Sequence[str] =
     return doc_tokens.join(req_tokens, "token").filter(F.col("ttimes") >= F.col("since")).drop("token", "since")
 
 
+def in_hit_order(docs: DataFrame) -> DataFrame:
+    """The documents' hit fields, stored with ``place``: a number that grows in the order of hits, another for each row."""
+    return sorted_by(docs.select(*HIT_ORDER), *order_columns()).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+
+
 def batch_search_requests(requests: DataFrame, docs: DataFrame, size: int = FORM_SIZE) -> DataFrame:
     """Answer every usable request: up to ``size`` hits each, with a 1-based ``rank``.
 

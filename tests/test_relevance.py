@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from postlake.functions.text import tokenize
-from postlake.operators import relevance, search
+from postlake.operators import relevance, search, search_blocks
 from postlake.sources import tables
 
 REQUESTS = "request_id bigint, search_text string, search_date string"
@@ -110,3 +110,9 @@ def test_ties_go_to_the_more_frequent_then_the_first_term(spark):
     requests = spark.createDataFrame([(1, "RAIN rxin", None), (2, "maim", None), (3, "xx", None), (4, "rxin", None)], REQUESTS)
     got = {r["word"]: tuple(r)[1:] for r in relevance.suggest_search_terms(requests, docs).collect()}
     assert got == {"rxin": (2, "ruin", 1, 2), "maim": (1, "main", 1, 1), "xx": (1, None, None, None)}
+
+
+def test_hits_from_several_blocks(spark, stored, monkeypatch):
+    monkeypatch.setattr(search_blocks, "BLOCK_DOCS", 50)
+    monkeypatch.setattr(search_blocks, "BLOCK_SEARCHES", 20)
+    test_most_relevant_hits_come_first(stored)
