@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import distinct_tokens, text_hash, tokenize
 from postlake.operators.ordered import sorted_by
+from postlake.operators.search_blocks import count_hits
 
 HIT_ORDER = ("ttimes", "post_id", "usr_id", "ttext")
 HIT_FIELDS = ("usr_id", "ttext", "ttimes")
@@ -179,16 +180,12 @@ def batch_search_requests(requests: DataFrame, docs: DataFrame, size: int = FORM
 def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Per stored request, the number of matching documents with no limit (0 if unusable).
 
-    Of the words that a document shares with a request only the request's first one counts, so
-    each match is counted once, where it is found, and only counts are shuffled.
+    Requests meet the documents block by block (see ``search_blocks``), and only counts are shuffled.
     """
-    usable = usable_requests(requests)
-    words = usable.select("request_id", "since", "q_tokens", F.explode("q_tokens").alias("token"))
-    doc_words = docs.select("ttimes", distinct_tokens("ttext").alias("d_tokens"))
-    doc_words = doc_words.select("ttimes", "d_tokens", F.explode("d_tokens").alias("token"))
-    m = doc_words.join(words, "token").filter(F.col("ttimes") >= F.col("since"))
-    m = m.filter((F.size("q_tokens") == 1) | (F.get(F.array_intersect("q_tokens", "d_tokens"), 0) == F.col("token")))
-    counts = m.groupBy("request_id").agg(F.count(F.lit(1)).alias("hits"))
+    word = lambda t: F.struct(t.alias("token"), F.lit(0.0).alias("rarity"))
+    words = usable_requests(requests).select("request_id", "since", F.transform("q_tokens", word).alias("words"))
+    texts = docs.select(F.monotonically_increasing_id().alias("place"), "ttimes", distinct_tokens("ttext").alias("tokens"))
+    counts = count_hits(words, texts.filter((F.size("tokens") > 0) & F.col("ttimes").isNotNull())).groupBy("request_id").agg(F.sum("hits").alias("hits"))
     return requests.select("request_id").join(counts, "request_id", "left").select(
         "request_id", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")
     )

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from postlake.operators import search
+from postlake.operators import search, search_blocks
 from postlake.plans import store_jobs
 from postlake.sinks import search_index
 from postlake.sources import tables
@@ -71,3 +71,9 @@ def test_hits_are_counted_once(spark, folder):
     want = {r["request_id"]: r["count"] for r in matches.collect()}
     got = {r["request_id"]: r["hits"] for r in search.search_hit_counts(requests, docs).collect()}
     assert want and got == {r["request_id"]: want.get(r["request_id"], 0) for r in requests.collect()}
+
+
+def test_hits_of_several_blocks_add_up(spark, folder, monkeypatch):
+    monkeypatch.setattr(search_blocks, "BLOCK_DOCS", 50)
+    monkeypatch.setattr(search_blocks, "BLOCK_SEARCHES", 20)
+    test_hits_are_counted_once(spark, folder)
