@@ -12,9 +12,8 @@ Three ways to answer a search are provided:
 * ``build_postings`` / ``search_postings`` precompute ``(term, day, text hash)``
   rows, partitioned by day and sorted by term, so a search reads only the
   row groups holding its terms and then re-checks the few candidate texts.
-* ``batch_search_requests`` answers many stored requests in one job: request
-  tokens are joined to document tokens, and the per-request top hits are cut
-  with a ranked window that Spark limits map-side before the shuffle.
+* ``batch_search_requests`` answers many stored requests in one job: each word's
+  first hits from each day on are listed once, and requests join these lists.
 """
 
 from __future__ import annotations
@@ -163,18 +162,27 @@ def in_hit_order(docs: DataFrame) -> DataFrame:
 def batch_search_requests(requests: DataFrame, docs: DataFrame, size: int = FORM_SIZE) -> DataFrame:
     """Answer every usable request: up to ``size`` hits each, with a 1-based ``rank``.
 
-    Ranking uses ``dense_rank`` over the hit order plus the row identity, so the
-    several rows of one document matching through several tokens share a rank
-    and are dropped after the cut. Spark applies the rank limit per task before
-    the shuffle, so a request matching most documents still ships only its top
-    candidates.
+    The first hits of a word on each day are listed once, then joined to those of the next days up to
+    ``size``. The list of a word's first day on or after a request's day holds all that the
+    word can add to the answer, so a request reads ``size`` documents a word, however many match.
     """
-    m = request_matches(requests, docs)
-    w = Window.partitionBy("request_id").orderBy(*order_columns(HIT_ORDER), F.asc("_row"))
-    ranked = m.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= size)
-    return ranked.dropDuplicates(["request_id", "_row"]).select(
-        "request_id", F.col("rank").cast("int").alias("rank"), *HIT_FIELDS
-    )
+    docs = in_hit_order(docs)
+    words = usable_requests(requests).select("request_id", "since", F.explode("q_tokens").alias("token"))
+    held = docs.filter("ttimes is not null").select("place", "ttimes", F.explode(distinct_tokens("ttext")).alias("token"))
+    held = held.join(words.select("token").distinct(), "token", "left_semi")
+    first = Window.partitionBy("token", "ttimes").orderBy("place")
+    days = held.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= size)
+    days = days.groupBy("token", "ttimes").agg(F.array_sort(F.collect_list("place")).alias("places"))
+    # each day has a hit, so ``size`` days are enough
+    by_day = Window.partitionBy("token").orderBy("ttimes")
+    following = F.flatten(F.collect_list("places").over(by_day.rowsBetween(0, size - 1)))
+    days = days.select("token", "ttimes", F.slice(F.array_sort(following), 1, size).alias("places"), F.lag("ttimes").over(by_day).alias("before"))
+
+    hits = words.join(days, "token").filter("ttimes >= since and (before is null or before < since)").select("request_id", F.explode("places").alias("place"))
+    # a document found by several words has one rank
+    rank = F.dense_rank().over(Window.partitionBy("request_id").orderBy("place")).alias("rank")
+    hits = hits.select("request_id", "place", rank).filter(F.col("rank") <= size).distinct()
+    return hits.join(docs, "place").select("request_id", "rank", *HIT_FIELDS)
 
 
 def search_hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ def test_batch_search_plan(spark, small_dir):
     plan = _plan(batch.batch_search_requests(spark, small_dir))
     assert "BroadcastHashJoin" in plan
     assert "WindowGroupLimit" in plan
+    assert "WindowGroupLimit [token" in plan  # a word's hits are cut before they meet the requests
 
 
 def test_reports_parse_once(spark, small_dir):
