@@ -4,9 +4,9 @@ Each text becomes a set of word shingles (``SHINGLE`` consecutive tokens, or
 the whole token list when shorter). ``NUM_HASHES`` MinHash values are computed
 with built-in 64-bit hashes salted by the hash index. The signature is cut into
 ``BANDS`` bands; two texts that agree on every value of some band share a
-bucket. Documents are then linked to their buckets and grouped by connected
-components over that document-bucket graph, so no list of document pairs is
-ever built, even for a bucket holding thousands of exact copies.
+bucket. Documents are then linked to the smallest document of each of their buckets
+and grouped by connected components over these links, so no list of all document
+pairs is ever built, even for a bucket holding thousands of exact copies.
 
 With 8 bands of 4 values, two texts with Jaccard similarity s share a bucket
 with probability ``1 - (1 - s^4)^8``: about 0.98 at s = 0.8 and 0.05 at s = 0.3.
@@ -65,18 +65,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             F.array(*[F.xxhash64(F.lit(b), F.slice("mh", b * ROWS_PER_BAND + 1, ROWS_PER_BAND)) for b in range(BANDS)])
         ).alias("bucket"),
     )
-    # bucket nodes live in the negative id space, documents in the non-negative one
-    bucket_node = -(F.abs(F.col("bucket") % F.lit(2**62)) + 1)
-    links = bands.select(F.col("doc").alias("src"), bucket_node.alias("dst"))
-    shared = links.groupBy("dst").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") > 1).select("dst")
-    links = links.join(shared, "dst", "left_semi")
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint(eager=True)
-    nodes = both.select(F.col("src").alias("user_id")).distinct()
-    comp = connected_components(nodes, both)
-    docs_comp = comp.filter(F.col("user_id") >= 0)
-    groups = docs_comp.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return (
-        docs_comp.join(groups, "component")
-        .filter(F.col("group_size") > 1)
-        .select(F.col("user_id").alias(id_col), "group_id", "group_size")
-    )
+    # each bucket's smallest document stands for it: one link for all buckets that two documents share so
+    leaders = bands.groupBy("bucket").agg(F.min("doc").alias("dst"), F.count(F.lit(1)).alias("k")).filter(F.col("k") > 1)
+    links = bands.join(leaders, "bucket").filter(F.col("doc") != F.col("dst")).select(F.col("doc").alias("src"), "dst").distinct().checkpoint()
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    comp = connected_components(both.select(F.col("src").alias("user_id")).distinct(), both)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").select(F.col("user_id").alias(id_col), F.col("component").alias("group_id"), "group_size")

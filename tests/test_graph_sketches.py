@@ -191,3 +191,13 @@ def test_top_terms_bounds_on_archive(spark, data_root):
             assert t not in got
     for t, e in got.items():
         assert exact[t] - n / 2000 <= e <= exact[t]
+
+
+def test_copies_are_linked_once(spark, monkeypatch):
+    counts = []
+    find = neardup.connected_components
+    monkeypatch.setattr(neardup, "connected_components", lambda nodes, links: counts.append(links.count()) or find(nodes, links))
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("the same few words again and again").alias("ttext"))
+    got = neardup.near_duplicate_groups(docs).collect()
+    assert {(r["group_id"], r["group_size"]) for r in got} == {(0, 50)} and len(got) == 50
+    assert counts == [2 * 49]
