@@ -231,3 +231,18 @@ def test_a_delete_is_final_whenever_it_comes(spark, tmp_path):
     jobs.drain(jobs.current_posts(jobs.line_stream(spark, source), f"{out}-compact", ck))
     got = {(r["post_id"], r["ttext"], r["retweet_count"]) for r in jobs.read_current_posts(spark, f"{out}-compact").collect()}
     assert got == {(1, "new", 2), (4, "second", 1)}
+
+
+def test_alerts_of_a_post_that_comes_again(spark, tmp_path):
+    import json
+
+    # posts made up for the test: one comes again as it was, then with another text
+    post = lambda text: json.dumps({"id": 7, "timestamp_ms": "1457000000000", "text": text, "user": {"id": 1}, "created_at": "x"})
+    source, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(source)
+    requests = spark.createDataFrame([(1, "rain or sun", "2016-01-01"), (2, "snow", "2016-01-01"), (3, "snow", "2017-01-01")], "request_id bigint, search_text string, search_date string")
+    for n, text in enumerate(["rain today", "rain today", "sun and snow"]):
+        pq.write_table(pa.table({"file_path": [f"f{n}"], "line_no": pa.array([1], pa.int64()), "value": [post(text)]}), f"{source}/{n}.parquet")
+        jobs.drain(jobs.search_alerts(jobs.line_stream(spark, source), requests, out, ck))
+    assert sorted(map(tuple, jobs.read_alerts(spark, out).collect())) == [(1, 7, "f0"), (2, 7, "f2")]
+    assert spark.read.format("statestore").load(ck).count() == 1  # the post, not its matches
