@@ -110,14 +110,15 @@ class BlankFree:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.begins, self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4")
+        # sorted by hash; a dictionary would take several times the memory, and worker processes keep theirs between tasks
+        self.hashes, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.ids = np.empty(0, "<u4")
 
     def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode new words; those of letters only a hundred at a time, as each ends where its last token does."""
         plain = [i for i, w in enumerate(words) if _PLAIN_WORD.fullmatch(w)]
         rest = sorted(set(range(len(words))).difference(plain))
@@ -125,9 +126,12 @@ class BlankFree:
         ends = np.flatnonzero(self.last[together]) + 1
         others, sizes = self._encoded([words[i] for i in rest])
         sizes = np.concatenate([np.diff(ends, prepend=0), sizes])
-        self.slots.update(zip([hashes[i] for i in plain + rest], range(len(self.sizes), len(self.sizes) + len(sizes)), strict=True))
-        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
+        hashes, begins = hashes[plain + rest], len(self.ids) + np.cumsum(sizes) - sizes
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.begins = np.insert(self.begins, at, begins[order])
+        self.sizes = np.insert(self.sizes, at, sizes[order])
         self.ids = np.concatenate([self.ids, together, others])
 
     def tokens(self, texts: pa.Array) -> Iterator[TextTokens]:
@@ -142,15 +146,16 @@ class BlankFree:
             cuts = np.flatnonzero(letter[:-1] & symbol[1:] | symbol[:-1] & letter[1:]) + 1
             words = split(data, bounds, lower=True, cuts=cuts)
             hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            if len(self.slots) > LIMIT:
+            if len(self.hashes) > LIMIT:
                 self._forget()
-            hashes = hashes.tolist()
-            new = [i for i, h in enumerate(hashes) if h not in self.slots]
-            if new:
+            slots = np.searchsorted(self.hashes, hashes)
+            new = np.flatnonzero(np.searchsorted(self.hashes, hashes, "right") == slots)
+            if len(new):
                 at = first[new]
                 spans = zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)
-                self._learn([hashes[i] for i in new], [lower[a:b].decode() for a, b in spans])
-            slots = np.fromiter(map(self.slots.__getitem__, hashes), np.int64, len(hashes))[which]
+                self._learn(hashes[new], [lower[a:b].decode() for a, b in spans])
+                slots = np.searchsorted(self.hashes, hashes)
+            slots = slots[which]
             n = self.sizes[slots]
             ends = np.concatenate([[0], np.cumsum(n)])
             yield TextTokens(self.ids[np.repeat(self.begins[slots] - ends[:-1], n) + np.arange(ends[-1])], np.diff(ends[words.offsets]))

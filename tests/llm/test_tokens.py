@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -51,6 +52,21 @@ def test_pieces_have_the_library_s_ids(folder, texts):
     assert np.concatenate(ids).tolist() == sum((w for w, t in zip(want, texts, strict=True) if "<|" not in (t or "").lower()), [])
 
 
+def test_remembered_words_take_little_memory(folder):
+    path = f"{folder}/word_bpe_49k.json"
+    # made-up words, all different
+    texts = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{i}" for i in range(k, k + 5000)) for k in range(0, 100_000, 5000)]
+    known = token_memo.BlankFree(path)
+    tracemalloc.start()
+    try:
+        for _ in known.tokens(pa.array(texts)):
+            pass
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 100 * 100_000
+
+
 def test_token_counts(spark, folder):
     rows = [(1, "é b" * 300), (2, None), (3, ""), (3, "twice"), (None, "no id")]
     got = {tuple(r) for r in token_counts.token_counts(spark.createDataFrame(rows, DOCS), f"{folder}/byte_bpe_50k.json", limit=2, chunk=200).collect()}
