@@ -23,6 +23,20 @@ ORIGIN = ["file_path", "line_no"]
 BAD_LINE_SCHEMA = "file_path string, line_no bigint, reason string, value string"
 
 
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """What an ingest needs of each line: its ``kind`` (doc, bad or other) and the document's columns.
+
+    Bad lines have their ``reason`` and ``value``; of other lines the raw text is dropped.
+    Further columns of ``lines`` stay.
+    """
+    reason = rec.bad_line_reason(rec.REC)
+    kind = F.when(rec.is_complete_post(rec.REC), F.lit("doc")).when(reason.isNotNull(), F.lit("bad")).otherwise(F.lit("other"))
+    kept = [c for c in lines.columns if c != "value"]
+    return rec.parse_posts(lines, keep_value=True).select(
+        *kept, kind.alias("kind"), reason.alias("reason"), F.when(reason.isNotNull(), F.col("value")).alias("value"), *rec.post_doc_columns()
+    )
+
+
 def split_file_lines(lines: DataFrame, staging_path: str) -> tuple[DataFrame, DataFrame]:
     """Documents and bad lines of text files, each with ``file_path`` and ``line_no``.
 
@@ -31,18 +45,13 @@ def split_file_lines(lines: DataFrame, staging_path: str) -> tuple[DataFrame, Da
     documents nor bad lines but keep their place in the count, as empty lines do.
     """
     placed = lines.select("file_path", "block", F.monotonically_increasing_id().alias("place"), "value")
-    reason = rec.bad_line_reason(rec.REC)
-    kind = F.when(rec.is_complete_post(rec.REC), F.lit("doc")).when(reason.isNotNull(), F.lit("bad")).otherwise(F.lit("other"))
-    is_doc = F.col("kind") == "doc"
-    parsed = rec.parse_posts(placed, keep_value=True).select(
-        "file_path", "block", "place", kind.alias("kind"), reason.alias("reason"), F.when(reason.isNotNull(), F.col("value")).alias("value"), *rec.post_doc_columns()
-    )
+    parsed = classified_lines(placed)
     parsed.write.mode("errorifexists").partitionBy("kind").parquet(staging_path)
     staged = lines.sparkSession.read.schema(parsed.schema).parquet(staging_path)
     blocks = staged.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     blocks = blocks.select("file_path", "block", (sum_before("n", "block", within=("file_path",)) - F.col("first") + 1).alias("shift"))
     numbered = lambda rows: rows.join(blocks, ["file_path", "block"]).withColumn("line_no", F.col("place") + F.col("shift"))
-    docs = numbered(staged.filter(is_doc)).select(*ORIGIN, *rec.DOC_COLUMNS)
+    docs = numbered(staged.filter(F.col("kind") == "doc")).select(*ORIGIN, *rec.DOC_COLUMNS)
     return docs, numbered(staged.filter(F.col("kind") == "bad")).select(*ORIGIN, "reason", "value")
 
 

@@ -31,7 +31,7 @@ from postlake.operators import records as rec
 from postlake.operators import search
 from postlake.operators.quality import quarantine_bad_lines
 from postlake.operators.reports import arrival_lag, dedupe_post_versions
-from postlake.plans.archive_load import split_file_lines
+from postlake.plans.archive_load import classified_lines, split_file_lines
 from postlake.session import remove_work, work_path
 from postlake.sinks import keyed, stores
 from postlake.sources import archive
@@ -91,24 +91,25 @@ def quarantine(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
 def ingest_with_quarantine(lines: DataFrame, docs_out: str, quarantine_out: str, checkpoint: str) -> StreamingQuery:
     """Ingest good lines and quarantine bad ones from one parse per micro-batch.
 
-    Each micro-batch is parsed once and kept while two writes take what they
-    need: documents (partitioned by batch and day) and bad lines with their
+    Each micro-batch is parsed once. Its documents and bad lines, not the whole
+    records, are kept while two writes take what they need: documents
+    (partitioned by batch and day) and bad lines with their
     reason (partitioned by batch). A replayed batch overwrites only its own
     batch partitions, so every line lands exactly once even across restarts,
     and a bad line never stops the stream.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = rec.parse_posts(batch, keep_value=True).persist()
+        parsed = classified_lines(batch).persist()
         try:
-            docs = rec.post_docs(recs, keep=()).withColumn("batch_id", F.lit(batch_id))
-            bad = quarantine_bad_lines(recs).withColumn("batch_id", F.lit(batch_id))
+            docs = parsed.filter("kind = 'doc'").select(*rec.DOC_COLUMNS, F.lit(batch_id).alias("batch_id"))
+            bad = parsed.filter("kind = 'bad'").select("file_path", "line_no", "reason", "value", F.lit(batch_id).alias("batch_id"))
             (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id", "ttimes").parquet(docs_out))
             (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(quarantine_out))
         finally:
-            recs.unpersist()
+            parsed.unpersist()
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
 

@@ -164,6 +164,27 @@ def test_ingest_with_quarantine_one_parse(spark, small_dir, landing, tmp_path):
     assert _sorted(spark.read.parquet(bad).select("file_path", "line_no", "reason", "value").collect()) == _sorted(exp_bad.collect())
 
 
+def test_ingest_with_quarantine_keeps_no_whole_records(spark, tmp_path, monkeypatch):
+    # made-up lines: a post with much that no document needs, and one without a user
+    post = '{"id": 1, "timestamp_ms": "1456790400000", "text": "hi", "user": {"id": 2}, "more": "' + "x" * 5000 + '"}'
+    rows = [("a.json", 1, post), ("a.json", 2, '{"id": 3}')]
+    spark.createDataFrame(rows, jobs.LINES_SCHEMA).write.parquet(str(tmp_path / "in"))
+    kept = []
+    frame = type(spark.range(0))
+    persist = frame.persist
+
+    def measured(df, *args):
+        kept.extend(df.select(F.length(F.to_json(F.struct("*")))).collect())
+        return persist(df, *args)
+
+    monkeypatch.setattr(frame, "persist", measured)
+    docs, bad = str(tmp_path / "docs"), str(tmp_path / "bad")
+    jobs.drain(jobs.ingest_with_quarantine(jobs.line_stream(spark, str(tmp_path / "in"), 9), docs, bad, str(tmp_path / "ck")))
+    assert len(kept) == 2 and all(r[0] < 1000 for r in kept)
+    assert [tuple(r) for r in spark.read.parquet(docs).select("usr_id", "ttext", "post_id").collect()] == [(2, "hi", 1)]
+    assert [tuple(r) for r in spark.read.parquet(bad).select("file_path", "line_no", "reason", "value").collect()] == [("a.json", 2, "no_user", '{"id": 3}')]
+
+
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     from postlake.sinks import keyed
 
