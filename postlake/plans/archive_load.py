@@ -46,7 +46,7 @@ def split_file_lines(lines: DataFrame, staging_path: str) -> tuple[DataFrame, Da
     """
     placed = lines.select("file_path", "block", F.monotonically_increasing_id().alias("place"), "value")
     parsed = classified_lines(placed)
-    parsed.write.mode("errorifexists").partitionBy("kind").parquet(staging_path)
+    parsed.write.mode("errorifexists").option("compression", "zstd").partitionBy("kind").parquet(staging_path)
     staged = lines.sparkSession.read.schema(parsed.schema).parquet(staging_path)
     blocks = staged.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     blocks = blocks.select("file_path", "block", (sum_before("n", "block", within=("file_path",)) - F.col("first") + 1).alias("shift"))
