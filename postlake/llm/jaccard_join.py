@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from postlake.llm.bytewords import Words, mix, runs, split_batch
 from postlake.operators.graph import connected_components
-from postlake.session import release_finished_shuffles, work_path
+from postlake.session import checkpointed, release_finished_shuffles, work_path
 
 SHINGLE, PERCENT = 5, 80
 SLOTS, SLICES = 1 << 20, 16  # counters of shingles, and the rows that hold them
@@ -310,7 +310,7 @@ def _shared(size: Column, percent: int) -> Column:
 
 def _components(links: DataFrame) -> DataFrame:
     """``set_id, component`` of all linked sets."""
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a")).distinct().checkpoint()
+    both = checkpointed(links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a")).distinct())
     return connected_components(both.select(F.col("src").alias("user_id")), both).toDF("set_id", "component")
 
 
@@ -368,20 +368,20 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     led = large.join(leads.select("key", F.col("lead.set_id").alias("lead"), F.col("lead.size").alias("lead_size")), "key")
     led = led.filter("set_id != lead").filter(fits("size", "lead_size")).groupBy("set_id", "lead").count()
     stars = led.groupBy("set_id").agg(F.max_by("lead", F.struct("count", "lead")).alias("b")).withColumnRenamed("set_id", "a")
-    compared = _compared(stars, sets, percent).checkpoint()
-    links = compared.filter("similar").select("a", "b").union(sure).checkpoint()
+    compared = checkpointed(_compared(stars, sets, percent))
+    links = checkpointed(compared.filter("similar").select("a", "b").union(sure))
     release_finished_shuffles(spark)
 
     # what the lists hold beyond the components found so far
     labelled = large.join(_components(links), "set_id", "left").select("key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
     open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-    rest = labelled.join(open_keys, "key").checkpoint()
+    rest = checkpointed(labelled.join(open_keys, "key"))
     # sets compared with something else than what most others in their lists come from are compared with that
-    again = _compared(_usual_sources(rest, _members(rest, compared)), sets, percent).checkpoint()
+    again = checkpointed(_compared(_usual_sources(rest, _members(rest, compared)), sets, percent))
     release_finished_shuffles(spark)
     links = links.union(again.filter("similar").select("a", "b"))
     again = again.filter("outside is not null")
-    members = _members(rest, again.union(compared.join(again.select("a"), "a", "left_anti").select(again.columns))).checkpoint()
+    members = checkpointed(_members(rest, again.union(compared.join(again.select("a"), "a", "left_anti").select(again.columns))))
     others = _compared(_other_sources(rest, members, percent), sets, percent).filter("similar").select("a", "b")
     found = _components(links.union(_same_source(members, percent)).union(others))
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.session import checkpointed
+
 
 def repost_graph_edges(edges: DataFrame) -> DataFrame:
     """Undirected edge list ``(src, dst)`` of the repost graph, both directions, ids non-null."""
@@ -47,17 +49,16 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     needs few rounds. The loop ends when a round changes nothing.
     Returns ``user_id, component``.
     """
-    labels = nodes.select("user_id", F.col("user_id").alias("component")).distinct().checkpoint()
+    labels = checkpointed(nodes.select("user_id", F.col("user_id").alias("component")).distinct())
     while True:
         seen = links.join(labels.withColumnRenamed("user_id", "src"), "src").groupBy(F.col("dst").alias("user_id")).agg(F.min("component").alias("seen"))
         own = labels.join(seen, "user_id", "left").select("user_id", F.col("component").alias("old"), F.least("component", "seen").alias("new"))
         handed = own.filter("new < old").select(F.col("old").alias("user_id"), F.lit(None).cast("bigint").alias("old"), "new")
         lowered = own.unionByName(handed).groupBy("user_id").agg(F.max("old").alias("old"), F.min("new").alias("new"))
         target = lowered.select(F.col("user_id").alias("at"), F.col("new").alias("next"))
-        labels = (
+        labels = checkpointed(
             lowered.join(target, F.col("new") == F.col("at"), "left")
             .select("user_id", F.least("new", "next").alias("component"), (F.least("new", "next") < F.col("old")).alias("changed"))
-            .checkpoint()
         )
         if labels.filter("changed").isEmpty():
             return labels.select("user_id", "component")

@@ -201,3 +201,18 @@ def test_copies_are_linked_once(spark, monkeypatch):
     got = neardup.near_duplicate_groups(docs).collect()
     assert {(r["group_id"], r["group_size"]) for r in got} == {(0, 50)} and len(got) == 50
     assert counts == [2 * 49]
+
+
+def test_components_of_few_nodes_are_stored_in_few_files(spark):
+    few, settings = spark.sparkContext.defaultParallelism, {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        links = spark.createDataFrame([(a, b) for i in range(40) for a, b in ((i, i + 40), (i + 40, i))], "src bigint, dst bigint")
+        found = graph.connected_components(links.select(F.col("src").alias("user_id")), links)
+        assert found.rdd.getNumPartitions() <= few
+        assert {tuple(r) for r in found.collect()} == {(i, i % 40) for i in range(80)}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
