@@ -310,7 +310,8 @@ def _shared(size: Column, percent: int) -> Column:
 
 def _components(links: DataFrame) -> DataFrame:
     """``set_id, component`` of all linked sets."""
-    both = checkpointed(links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a")).distinct())
+    way = lambda src, dst: F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    both = checkpointed(links.select(F.inline(F.array(way("a", "b"), way("b", "a")))).distinct())
     return connected_components(both.select(F.col("src").alias("user_id")), both).toDF("set_id", "component")
 
 
@@ -377,13 +378,16 @@ def _grouped(docs: DataFrame, k: int, percent: int) -> DataFrame:
     open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     rest = checkpointed(labelled.join(open_keys, "key"))
     # sets compared with something else than what most others in their lists come from are compared with that
-    again = checkpointed(_compared(_usual_sources(rest, _members(rest, compared)), sets, percent))
+    sources = checkpointed(_members(rest, compared).select("set_id", "source"))
+    again = checkpointed(_compared(_usual_sources(rest, sources), sets, percent))
     release_finished_shuffles(spark)
     links = links.union(again.filter("similar").select("a", "b"))
     again = again.filter("outside is not null")
     members = checkpointed(_members(rest, again.union(compared.join(again.select("a"), "a", "left_anti").select(again.columns))))
-    others = _compared(_other_sources(rest, members, percent), sets, percent).filter("similar").select("a", "b")
-    found = _components(links.union(_same_source(members, percent)).union(others))
+    near = checkpointed(_same_source(members, percent))
+    others = checkpointed(_other_sources(rest, members, percent))
+    others = _compared(others, sets, percent).filter("similar").select("a", "b")
+    found = _components(links.union(near).union(others))
 
     named = firsts.join(found, "set_id")
     lowest = named.groupBy("component").agg(F.min("first").alias("lowest"))

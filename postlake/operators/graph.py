@@ -53,8 +53,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         seen = links.join(labels.withColumnRenamed("user_id", "src"), "src").groupBy(F.col("dst").alias("user_id")).agg(F.min("component").alias("seen"))
         own = labels.join(seen, "user_id", "left").select("user_id", F.col("component").alias("old"), F.least("component", "seen").alias("new"))
-        handed = own.filter("new < old").select(F.col("old").alias("user_id"), F.lit(None).cast("bigint").alias("old"), "new")
-        lowered = own.unionByName(handed).groupBy("user_id").agg(F.max("old").alias("old"), F.min("new").alias("new"))
+        kept = F.struct("user_id", "old", "new")
+        handed = F.struct(F.col("old").alias("user_id"), F.lit(None).cast(labels.schema["component"].dataType).alias("old"), "new")
+        both = own.select(F.inline(F.when(F.col("new") < F.col("old"), F.array(kept, handed)).otherwise(F.array(kept))))
+        # stored, as the next join reads it twice
+        lowered = checkpointed(both.groupBy("user_id").agg(F.max("old").alias("old"), F.min("new").alias("new")))
         target = lowered.select(F.col("user_id").alias("at"), F.col("new").alias("next"))
         labels = checkpointed(
             lowered.join(target, F.col("new") == F.col("at"), "left")

@@ -86,6 +86,14 @@ def test_jaccard_join_links_through_a_document_without_id(spark):
     assert got == {1: 1, None: 1, 2: 1, 3: 3}
 
 
+def test_jaccard_join_compares_sets_once(spark, monkeypatch):
+    plans, store = [], jaccard_join.checkpointed
+    monkeypatch.setattr(jaccard_join, "checkpointed", lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or store(rows))
+    rows = edited_copies(n=60)
+    assert Counter(map(tuple, jaccard_join.joined(spark.createDataFrame(rows, DOCS)).collect())) == similar(rows)
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
+
+
 def test_jaccard_join_of_nothing(spark):
     assert jaccard_join.joined(spark.createDataFrame([], DOCS)).collect() == []
 

@@ -216,3 +216,12 @@ def test_components_of_few_nodes_are_stored_in_few_files(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_a_round_of_components_reads_the_links_once(spark, monkeypatch):
+    tables, store = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda rows: tables.append(rows._jdf.queryExecution().optimizedPlan().collectLeaves().size()) or store(rows))
+    links = spark.createDataFrame([(a, b) for i in range(20) for a, b in ((i, i + 1), (i + 1, i))], "src bigint, dst bigint")
+    found = graph.connected_components(links.select(F.col("src").alias("user_id")), links)
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(21)}
+    assert max(tables) <= 3  # the links, and the labels of both their ends
